@@ -1,0 +1,13 @@
+"""Default reporting clocks.
+
+Reports are relative to an explicit "now" (``as_of``).  The jobs default to
+the moment the bundled warehouse snapshot was last synced, and log-level
+checks to the end of the job-log period, so reruns give the same answer.
+Pass ``as_of`` explicitly when running against live tables.
+"""
+
+# Last sync of the warehouse fact table snapshot.
+WAREHOUSE_AS_OF = "2025-03-17 06:00:00"
+
+# End of the period covered by the job log and the audit trail.
+LOG_END_AS_OF = "2025-04-07 00:00:00"
