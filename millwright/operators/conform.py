@@ -23,7 +23,6 @@ from millwright.functions.cleaning import (
 )
 from millwright.schemas import (
     DOWNTIME_CATEGORIES,
-    JOB_BUSINESS_COLUMNS,
     PLANNED_CATEGORIES,
     TIME_COLUMNS,
 )
@@ -40,6 +39,23 @@ EXPORT_DURATION_COLUMNS = ("jobduration", "run_time") + tuple(
 )
 
 
+# Columns of a conformed job-log row: its log id, then the fact columns.
+CONFORMED_COLUMNS = (
+    "log_id",
+    "machine_id",
+    "job_number",
+    "start_time",
+    "end_time",
+    "state",
+    "part_number",
+    "emp_id",
+    "operator_name",
+    "op_number",
+    "parts_produced",
+    "job_duration",
+) + TIME_COLUMNS
+
+
 def distinct_log(joblog: DataFrame) -> DataFrame:
     """One row per ``log_id`` (a re-delivered row is an exact copy)."""
     return joblog.dropDuplicates(["log_id"])
@@ -90,7 +106,7 @@ def conform_rows(rows: DataFrame) -> DataFrame:
 def conform_jobs(joblog: DataFrame) -> DataFrame:
     """Accepted distinct rows of the job log as typed fact columns."""
     c = conform_rows(distinct_log(joblog))
-    return c.filter(F.col("reject_reason").isNull()).select("log_id", *JOB_BUSINESS_COLUMNS)
+    return c.filter(F.col("reject_reason").isNull()).select(*CONFORMED_COLUMNS)
 
 
 def reject_jobs(joblog: DataFrame) -> DataFrame:

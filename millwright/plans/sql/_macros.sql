@@ -12,3 +12,44 @@ CREATE OR REPLACE MACRO secs(a, b) AS date_sub('second', a, b);
 CREATE OR REPLACE MACRO eff(r, d) AS CASE WHEN d > 0 THEN r / d ELSE 0.0 END;
 CREATE OR REPLACE MACRO r1(x) AS floor(x * 10 + 0.5) / 10;
 CREATE OR REPLACE MACRO r2(x) AS floor(x * 100 + 0.5) / 100;
+CREATE OR REPLACE MACRO trunc_num(s) AS
+  CASE WHEN regexp_full_match(strip_ws(s), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+       THEN TRY_CAST(trunc(TRY_CAST(strip_ws(s) AS DOUBLE)) AS BIGINT) END;
+CREATE OR REPLACE MACRO int_part(p) AS
+  CASE WHEN regexp_full_match(p, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(strip_ws(p) AS BIGINT) END;
+CREATE OR REPLACE MACRO parse_dur(s) AS
+  CASE WHEN s IS NULL OR strip_ws(s) = '' THEN NULL
+       WHEN regexp_full_match(s, '[0-9]+') THEN TRY_CAST(s AS BIGINT)
+       WHEN contains(s, ':') THEN
+         CASE len(string_split(s, ':'))
+           WHEN 3 THEN int_part(string_split(s, ':')[1]) * 3600 + int_part(string_split(s, ':')[2]) * 60
+                       + int_part(string_split(s, ':')[3])
+           WHEN 2 THEN int_part(string_split(s, ':')[1]) * 60 + int_part(string_split(s, ':')[2]) END
+       ELSE trunc_num(s) END;
+CREATE OR REPLACE MACRO dt_re() AS
+  '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(\.([0-9]{1,6}))?$';
+CREATE OR REPLACE MACRO parse_ts(s) AS
+  CASE WHEN regexp_matches(s, dt_re()) AND CAST(regexp_extract(s, dt_re(), 6) AS INTEGER) < 60
+       THEN TRY_CAST(regexp_extract(s, dt_re(), 1) || '-' || lpad(regexp_extract(s, dt_re(), 2), 2, '0')
+                     || '-' || lpad(regexp_extract(s, dt_re(), 3), 2, '0')
+                     || ' ' || lpad(regexp_extract(s, dt_re(), 4), 2, '0')
+                     || ':' || lpad(regexp_extract(s, dt_re(), 5), 2, '0')
+                     || ':' || lpad(regexp_extract(s, dt_re(), 6), 2, '0')
+                     || '.' || rpad(regexp_extract(s, dt_re(), 8), 6, '0') AS TIMESTAMP)
+       WHEN regexp_full_match(s, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+       THEN CAST(TRY_CAST(regexp_extract(s, '^([0-9]{4})', 1) || '-'
+                          || lpad(regexp_extract(s, '^[0-9]{4}-([0-9]{1,2})', 1), 2, '0') || '-'
+                          || lpad(regexp_extract(s, '-([0-9]{1,2})$', 1), 2, '0') AS DATE) AS TIMESTAMP) END;
+CREATE OR REPLACE MACRO conformed_log() AS TABLE
+  SELECT log_id, clean_machine(machine) AS machine_id, job_number, start_time, fix_end(end_time) AS end_time,
+         norm_state(state) AS state, part_number, emp_id, operator_name, op_number,
+         coalesce(parts_produced, 0) AS parts_produced, secs(start_time, fix_end(end_time)) AS job_duration,
+         coalesce(running_time, 0) AS running_time, coalesce(setup_time, 0) AS setup_time,
+         coalesce(waiting_setup_time, 0) AS waiting_setup_time, coalesce(not_feeding_time, 0) AS not_feeding_time,
+         coalesce(adjustment_time, 0) AS adjustment_time, coalesce(dressing_time, 0) AS dressing_time,
+         coalesce(tooling_time, 0) AS tooling_time, coalesce(engineering_time, 0) AS engineering_time,
+         coalesce(maintenance_time, 0) AS maintenance_time, coalesce(buy_in_time, 0) AS buy_in_time,
+         coalesce(break_shift_change_time, 0) AS break_shift_change_time, coalesce(idle_time, 0) AS idle_time
+  FROM (SELECT DISTINCT ON (log_id) * FROM joblog);
+CREATE OR REPLACE MACRO accepted_log() AS TABLE
+  SELECT * FROM conformed_log() WHERE machine_id IS NOT NULL AND start_time IS NOT NULL AND state IS NOT NULL;
