@@ -158,7 +158,9 @@ def normalize_states(joblog: DataFrame, export: DataFrame) -> DataFrame:
     return raw.select("raw_state", normalize_state("raw_state").alias("state"))
 
 
-def downtime_rows(jobs: DataFrame, id_col: str, duration_col: str = "job_duration") -> DataFrame:
+def downtime_rows(
+    jobs: DataFrame, id_col: str, duration_col: str = "job_duration", carry=()
+) -> DataFrame:
     """One row per job and downtime category with a positive duration.
 
     ``percentage_of_job`` is 100 x duration / job duration (0 when the job
@@ -168,6 +170,7 @@ def downtime_rows(jobs: DataFrame, id_col: str, duration_col: str = "job_duratio
     stacked = jobs.select(
         id_col,
         duration_col,
+        *carry,
         F.inline(
             F.array(
                 *[
@@ -184,6 +187,7 @@ def downtime_rows(jobs: DataFrame, id_col: str, duration_col: str = "job_duratio
         "duration",
         F.when(d > 0, 100.0 * F.col("duration") / d).otherwise(F.lit(0.0)).alias("percentage_of_job"),
         F.col("downtime_type").isin(*PLANNED_CATEGORIES).alias("is_planned"),
+        *carry,
     )
 
 
