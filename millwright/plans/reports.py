@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright.operators import audit as AU
 from millwright.operators import rawlog as RL
 from millwright.operators import reports as R
-from millwright.plans.clock import WAREHOUSE_AS_OF
+from millwright.plans.clock import LOG_END_AS_OF, WAREHOUSE_AS_OF
 from millwright.sources.tables import read_table
 
 
@@ -119,3 +120,18 @@ def recent_efficiency(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return RL.duplicate_deliveries(_log(spark, root), read_table(spark, root, "joblog_export"))
+
+
+# ----------------------------------------------------------------- audit trail
+
+
+def recent_syncs(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    return AU.recent_syncs(read_table(spark, root, "sync_logs"), n)
+
+
+def sync_totals(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    return AU.sync_totals(read_table(spark, root, "sync_logs"), n)
+
+
+def sync_log_checks(spark: SparkSession, root: str, as_of=LOG_END_AS_OF) -> DataFrame:
+    return AU.sync_log_checks(read_table(spark, root, "sync_logs"), as_of)

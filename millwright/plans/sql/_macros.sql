@@ -53,3 +53,29 @@ CREATE OR REPLACE MACRO conformed_log() AS TABLE
   FROM (SELECT DISTINCT ON (log_id) * FROM joblog);
 CREATE OR REPLACE MACRO accepted_log() AS TABLE
   SELECT * FROM conformed_log() WHERE machine_id IS NOT NULL AND start_time IS NOT NULL AND state IS NOT NULL;
+CREATE OR REPLACE MACRO service_rows() AS TABLE
+  SELECT id, machine_id, job_number, start_time,
+         coalesce(job_duration, 0)::DOUBLE AS job_duration, coalesce(running_time, 0)::DOUBLE AS running_time,
+         coalesce(setup_time, 0)::DOUBLE AS setup_time, coalesce(idle_time, 0)::DOUBLE AS idle_time,
+         coalesce(maintenance_time, 0)::DOUBLE AS maintenance_time,
+         coalesce(parts_produced, 0)::DOUBLE AS parts_produced,
+         eff(coalesce(running_time, 0)::DOUBLE, coalesce(job_duration, 0)::DOUBLE) AS efficiency
+  FROM job_records;
+CREATE OR REPLACE MACRO ratio1(v, d) AS CASE WHEN d + 1 = 0 THEN 0.0 ELSE v / (d + 1) END;
+CREATE OR REPLACE MACRO service_frame() AS TABLE
+  SELECT *, CAST(hour(start_time) AS INTEGER) AS hour, CAST(isodow(start_time) - 1 AS INTEGER) AS day_of_week,
+         CAST(month(start_time) AS INTEGER) AS month,
+         ratio1(setup_time, job_duration) AS setup_ratio, ratio1(idle_time, job_duration) AS idle_ratio,
+         ratio1(maintenance_time, job_duration) AS maintenance_ratio,
+         avg(maintenance_time) OVER w AS maintenance_time_ma7, avg(efficiency) OVER w AS efficiency_ma7,
+         avg(setup_time) OVER w AS setup_time_ma7
+  FROM service_rows()
+  WINDOW w AS (PARTITION BY machine_id ORDER BY start_time, job_number NULLS FIRST, id
+               ROWS BETWEEN 6 PRECEDING AND CURRENT ROW);
+CREATE OR REPLACE MACRO newest_jobs() AS TABLE
+  SELECT *, coalesce(maintenance_time, 0) AS m,
+         eff(coalesce(running_time, 0)::DOUBLE, coalesce(job_duration, 0)::DOUBLE) AS e,
+         row_number() OVER (PARTITION BY machine_id ORDER BY start_time DESC, job_number DESC NULLS LAST, id DESC) AS rn
+  FROM job_records;
+CREATE OR REPLACE MACRO band(p) AS CASE WHEN p > 3600 THEN 'HIGH' WHEN p > 1800 THEN 'MEDIUM' ELSE 'LOW' END;
+CREATE OR REPLACE MACRO band_days(p) AS CASE WHEN p > 3600 THEN 7 WHEN p > 1800 THEN 14 ELSE 30 END;
