@@ -74,12 +74,13 @@ def _reject_reason():
     )
 
 
-def conform_rows(rows: DataFrame) -> DataFrame:
+def conform_rows(rows: DataFrame, carry=()) -> DataFrame:
     """Raw job-log rows to fact columns plus ``log_id`` and ``reject_reason``.
 
     Machine ids are cleaned, states normalised, placeholder end times
     removed, the duration recomputed from the timestamps (the source's own
-    duration is ignored) and missing counts and times set to 0.
+    duration is ignored) and missing counts and times set to 0.  Columns
+    named in ``carry`` pass through unchanged.
     """
     end = repair_end_time("end_time")
     z = {c: F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("parts_produced",) + TIME_COLUMNS}
@@ -99,6 +100,7 @@ def conform_rows(rows: DataFrame) -> DataFrame:
         *[z[c] for c in TIME_COLUMNS],
         F.col("machine").alias("_raw_machine"),
         F.col("state").alias("_raw_state"),
+        *carry,
     )
     return out.withColumn("reject_reason", _reject_reason())
 

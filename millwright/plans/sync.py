@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.cleaning import clean_machine_id
@@ -57,9 +57,7 @@ def merge_batch(
     """
     spark = wh.spark
     load_time = ts_literal(audit.start_time)
-    conformed = C.conform_rows(rows)
-    if weight_col is not None:
-        conformed = conformed.join(rows.select("log_id", weight_col), "log_id")
+    conformed = C.conform_rows(rows, carry=(weight_col,) if weight_col else ())
     # Conform once into a written table; every later step reads that copy.
     conformed = spark.read.parquet(wh.stage("conformed", conformed))
     weight = F.lit(1) if weight_col is None else F.col(weight_col)
@@ -321,3 +319,114 @@ def sync_all_stages(spark: SparkSession, root: str, warehouse: str | None = None
         "status string, overall string"
     )
     return spark.createDataFrame(rows, schema)
+
+
+# ---------------------------------------------------------------- backfill
+
+
+def copy_positions(joblog: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
+    """Per ``log_id``: its stored copies and the 0-based position of its
+    first copy when all stored rows are ordered by ``log_id``.
+
+    A distributed prefix sum: running sums inside ``log_id`` ranges, plus
+    the totals of all earlier ranges (one small row per range).
+    """
+    counts = joblog.groupBy("log_id").agg(F.count(F.lit(1)).alias("copies"))
+    counts = counts.withColumn("_b", F.floor(F.col("log_id") / bucket_width))
+    within = Window.partitionBy("_b").orderBy("log_id").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_in", F.coalesce(F.sum("copies").over(within), F.lit(0)))
+    per_range = counts.groupBy("_b").agg(F.sum("copies").alias("_bn"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_range.select("_b", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_prev"))
+    return counts.join(prefix, "_b").select("log_id", "copies", (F.col("_prev") + F.col("_in")).alias("first_pos"))
+
+
+def batch_plan(joblog: DataFrame, batch_size: int) -> DataFrame:
+    """(log_id, batch_no, _copies): how many stored copies of each row fall
+    into each batch of ``batch_size`` rows taken in ``log_id`` order."""
+    pos = copy_positions(joblog)
+    start, end = F.col("first_pos"), F.col("first_pos") + F.col("copies")
+    spans = pos.select(
+        "log_id",
+        start.alias("_s"),
+        end.alias("_e"),
+        F.explode(F.sequence(F.floor(start / batch_size), F.floor((end - 1) / batch_size))).alias("batch_no"),
+    )
+    lo = F.greatest(F.col("_s"), F.col("batch_no") * batch_size)
+    hi = F.least(F.col("_e"), (F.col("batch_no") + 1) * batch_size)
+    return spans.select("log_id", F.col("batch_no").cast("long"), (hi - lo).cast("long").alias("_copies"))
+
+
+def backfill(
+    wh: Warehouse, joblog: DataFrame, batch_size: int = 5000, run_name: str = "backfill"
+) -> DataFrame:
+    """Drain the whole job log in batches of at most ``batch_size`` stored
+    rows by increasing ``log_id``, merging each batch and logging one audit
+    row per batch.  A rerun with the same ``run_name`` resumes after the
+    last completed batch.  Returns one row of totals.
+    """
+    spark = wh.spark
+    plan_path = wh.path(f"_backfill/{run_name}/plan")
+    if not wh.exists(f"_backfill/{run_name}/plan"):
+        batch_plan(joblog, batch_size).write.mode("errorifexists").parquet(plan_path)
+    plan = spark.read.parquet(plan_path)
+    total_rows = plan.agg(F.coalesce(F.sum("_copies"), F.lit(0))).collect()[0][0]
+    n_batches = int(total_rows) // batch_size + 1
+    prefix = f"{run_name}:"
+    done = {
+        r["sync_id"]
+        for r in wh.read("sync_logs")
+        .filter(F.col("sync_id").startswith(prefix) & (F.col("status") == "completed"))
+        .select("sync_id")
+        .collect()
+    }
+    ranges = {
+        r["batch_no"]: (r["lo"], r["hi"])
+        for r in plan.groupBy("batch_no").agg(F.min("log_id").alias("lo"), F.max("log_id").alias("hi")).collect()
+    }
+    for k in range(n_batches):
+        sync_id = f"{prefix}{k:06d}"
+        if sync_id in done:
+            continue
+        audit = SyncAudit("jobs", "joblog", sync_id=sync_id)
+        lo, hi = ranges.get(k, (0, -1))
+        rows = (
+            joblog.filter(F.col("log_id").between(lo, hi))
+            .dropDuplicates(["log_id"])
+            .join(plan.filter(F.col("batch_no") == k).select("log_id", "_copies"), "log_id")
+        )
+        try:
+            merge_batch(wh, rows, audit, weight_col="_copies")
+            audit.finish()
+        except Exception as exc:
+            audit.finish(error=f"{type(exc).__name__}: {exc}"[:2000])
+            wh.log_sync(audit)
+            raise
+        wh.log_sync(audit)
+    logs = wh.read("sync_logs").filter(F.col("sync_id").startswith(prefix))
+    return logs.agg(
+        F.lit(n_batches).cast("long").alias("batches"),
+        F.coalesce(F.sum("records_processed"), F.lit(0)).cast("long").alias("processed"),
+        F.coalesce(F.sum("records_inserted"), F.lit(0)).cast("long").alias("inserted"),
+        F.coalesce(F.sum("records_updated"), F.lit(0)).cast("long").alias("updated"),
+        F.coalesce(F.sum("records_failed"), F.lit(0)).cast("long").alias("failed"),
+    )
+
+
+def backlog_backfill(
+    spark: SparkSession, root: str, warehouse: str | None = None, batch_size: int = 5000
+) -> DataFrame:
+    """Drain the job-log backlog into the warehouse (seeded from ``root``'s
+    fact table) in bounded batches and total the counters."""
+    wh = _seeded_warehouse(spark, root, warehouse)
+    return backfill(wh, read_table(spark, root, "joblog"), batch_size)
+
+
+def downtime_upsert(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the downtime rows of every fact row (all treated as touched)."""
+    wh = _seeded_warehouse(spark, root, warehouse)
+    load_time = ts_literal(SyncAudit("downtime", "job_records").start_time)
+    facts = wh.facts()
+    existing = wh.read("downtime_records")
+    wh.publish_months("downtime_records", M.replace_downtime(existing, facts, load_time))
+    return wh.read("downtime_records").select("job_id", "downtime_type", "duration", "percentage_of_job", "is_planned")
