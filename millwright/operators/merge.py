@@ -189,3 +189,17 @@ def merge_dimension(
     action = F.when(in_b & in_t, F.lit(UPDATE)).when(in_b, F.lit(INSERT))
     rows = j.select(*out, action.alias("_action"))
     return rows.drop("_action"), rows.filter(F.col("_action").isNotNull()).select(key, "_action")
+
+
+def merge_latest(state: DataFrame, batch: DataFrame, key, version_col: str) -> DataFrame:
+    """Keep, per key, the row with the greatest ``version_col`` among the
+    stored state and the incoming batch.
+
+    Replaying a batch, or receiving an older version late, never replaces a
+    newer row.  ``max_by`` is a partial aggregate, so no key's rows are
+    gathered before the shuffle.
+    """
+    cols = [c for c in state.columns if c not in key]
+    both = state.select(*key, *cols).unionByName(batch.select(*key, *cols))
+    g = both.groupBy(*key).agg(F.max_by(F.struct(*cols), version_col).alias("_w"))
+    return g.select(*key, *[F.col(f"_w.{c}").alias(c) for c in cols])

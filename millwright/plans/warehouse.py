@@ -85,6 +85,24 @@ class Warehouse:
             .parquet(self.path(name))
         )
 
+    def publish_state(self, name: str, rows: DataFrame) -> None:
+        """Replace the months of a month-partitioned table of any schema."""
+        staged = self._staging(name)
+        rows.write.mode("errorifexists").partitionBy("start_month").parquet(staged)
+        (
+            self.spark.read.parquet(staged)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("start_month")
+            .parquet(self.path(name))
+        )
+
+    def read_state(self, name: str, schema: T.StructType) -> DataFrame:
+        """A month-partitioned table of any schema; empty when absent."""
+        if not self.exists(name):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
     def replace_table(self, name: str, rows: DataFrame) -> None:
         """Rewrite a small unpartitioned table (a dimension) through staging."""
         staged = self._staging(name)
