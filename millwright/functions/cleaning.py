@@ -23,8 +23,6 @@ TRUE_FLAGS = ("true", "1", "yes", "on")
 _OUTER_WS = r"(?U)^\s+|\s+$"
 # An optionally signed decimal number with an optional exponent.
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# An optionally signed integer with optional surrounding white space.
-_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 _DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
 _DATETIME = (
     r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) "
@@ -95,25 +93,23 @@ def truncated_number(col) -> Column:
 def parse_duration(col) -> Column:
     """Seconds from duration text.
 
-    Blank gives NULL; all digits is the integer; ``H:M:S`` or ``M:S`` of
-    integer parts is summed without range checks; otherwise a decimal
-    number truncated toward zero; anything else NULL.
+    An integer text (ASCII digits, optional sign and surrounding spaces) is
+    itself; ``H:M:S`` or ``M:S`` of integer parts is summed without range
+    checks; otherwise a decimal number truncated toward zero; blank or
+    anything else is NULL.  ANSI ``try_cast`` to long accepts exactly the
+    integer forms and rejects decimals and exponents.
     """
     c = _c(col)
     parts = F.split(c, ":")
     n = F.size(parts)
 
     def part(i):
-        p = F.get(parts, i)
-        return F.when(p.rlike(_INTEGER), F.trim(p).try_cast("long"))
+        return F.get(parts, i).try_cast("long")
 
     hms = part(0) * 3600 + part(1) * 60 + part(2)
     ms = part(0) * 60 + part(1)
-    return (
-        F.when(c.isNull() | (strip_ws(c) == ""), F.lit(None).cast("long"))
-        .when(c.rlike(r"^[0-9]+$"), c.try_cast("long"))
-        .when(c.contains(":"), F.when(n == 3, hms).when(n == 2, ms))
-        .otherwise(truncated_number(c))
+    return F.when(c.contains(":"), F.when(n == 3, hms).when(n == 2, ms)).otherwise(
+        F.coalesce(c.try_cast("long"), truncated_number(c))
     )
 
 
@@ -121,32 +117,16 @@ def parse_timestamp(col) -> Column:
     """Timestamp from ``y-M-d H:m:s`` (optionally with a 1-6 digit fraction)
     or from a date alone; any other text, or an impossible date, is NULL."""
     c = _c(col)
+    p = F.split(c, "[-: .]")
 
-    def g(pattern, i):
-        return F.regexp_extract(c, pattern, i)
-
-    frac = F.rpad(g(_DATETIME, 8), 6, "0")
-    secs = F.concat(g(_DATETIME, 6), F.lit("."), frac).cast("decimal(16,6)")
-    full = F.try_make_timestamp_ntz(
-        g(_DATETIME, 1).cast("int"),
-        g(_DATETIME, 2).cast("int"),
-        g(_DATETIME, 3).cast("int"),
-        g(_DATETIME, 4).cast("int"),
-        g(_DATETIME, 5).cast("int"),
-        secs,
-    )
-    day = F.try_make_timestamp_ntz(
-        g(_DATE, 1).cast("int"),
-        g(_DATE, 2).cast("int"),
-        g(_DATE, 3).cast("int"),
-        F.lit(0),
-        F.lit(0),
-        F.lit(0).cast("decimal(16,6)"),
-    )
-    return (
-        F.when(c.rlike(_DATETIME) & (g(_DATETIME, 6).cast("int") < 60), full)
-        .when(c.rlike(_DATE), day)
-    )
+    def num(i):
+        return F.get(p, i).try_cast("int")
+
+    frac = F.rpad(F.coalesce(F.get(p, 6), F.lit("")), 6, "0")
+    secs = F.concat(F.get(p, 5), F.lit("."), frac).cast("decimal(16,6)")
+    full = F.try_make_timestamp_ntz(num(0), num(1), num(2), num(3), num(4), secs)
+    day = F.try_make_timestamp_ntz(num(0), num(1), num(2), F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"))
+    return F.when(c.rlike(_DATETIME) & (num(5) < 60), full).when(c.rlike(_DATE), day)
 
 
 def is_planned(category_col) -> Column:
