@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +21,15 @@ def _union(parts):
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table; a folder without data files (an empty table) reads
+    as no rows."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], T.StructType([]))
+
+
 def table_inventory(spark: SparkSession, root: str, names=SOURCE_AND_WAREHOUSE_TABLES) -> DataFrame:
     """Per table: exact stored row count, bytes of its files, comment ('')."""
     parts = []
@@ -27,7 +37,7 @@ def table_inventory(spark: SparkSession, root: str, names=SOURCE_AND_WAREHOUSE_T
         path = table_path(spark, root, name)
         size = stored_bytes(spark, path)
         parts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+            _read(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"),
                 "row_count",
                 F.lit(size).cast("long").alias("size_bytes"),
@@ -81,7 +91,7 @@ def table_audit(spark: SparkSession, root: str, expected=EXPECTED_WAREHOUSE_TABL
             )
         else:
             parts.append(
-                spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+                _read(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(
                     F.lit(name).alias("table_name"), F.lit(True).alias("present"), "row_count"
                 )
             )
