@@ -346,3 +346,71 @@ def maintenance_quantiles_approx(job_records: DataFrame, accuracy: int = 10000)
         F.col("_q")[1].cast("long").alias("p80"),
         F.col("_q")[2].cast("long").alias("p95"),
     )
+
+
+def machine_period_rollup(job_records: DataFrame, period: str = "week") -> DataFrame:
+    """Per machine and ``period`` ('hour', 'day', 'week' or 'month'): the
+    daily rollup's totals over that period, keyed by the period's start."""
+    if period not in ("hour", "day", "week", "month"):
+        raise ValueError(f"unsupported period {period!r}")
+
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0))
+
+    downtime = F.greatest(sum((z(c) for c in DOWNTIME_CATEGORIES), F.lit(0)), F.lit(0))
+    rows = job_records.select(
+        "machine_id",
+        F.date_trunc(period, "start_time").alias("period_start"),
+        z("running_time").alias("_run"),
+        downtime.alias("_down"),
+        z("maintenance_time").alias("_maint"),
+        z("parts_produced").alias("_parts"),
+        efficiency(z("running_time")).alias("_eff"),
+    )
+    g = rows.groupBy("machine_id", "period_start").agg(
+        F.count(F.lit(1)).alias("total_jobs"),
+        F.sum("_run").cast("long").alias("running_seconds"),
+        F.sum("_down").cast("long").alias("downtime_seconds"),
+        F.sum("_maint").cast("long").alias("maintenance_seconds"),
+        F.count_if(F.col("_maint") > 0).alias("maintenance_jobs"),
+        F.sum("_parts").cast("long").alias("parts_produced"),
+        F.avg("_eff").alias("_eavg"),
+    )
+    return g.select(
+        "machine_id",
+        "period_start",
+        "total_jobs",
+        "running_seconds",
+        "downtime_seconds",
+        "maintenance_seconds",
+        "maintenance_jobs",
+        "parts_produced",
+        r2(100 * F.col("_eavg")).alias("efficiency_percent"),
+    )
+
+
+def downtime_period_breakdown(job_records: DataFrame, period: str = "month") -> DataFrame:
+    """Per machine and period: planned and unplanned downtime seconds and the
+    planned share of all downtime (NULL categories count as 0)."""
+    if period not in ("day", "week", "month"):
+        raise ValueError(f"unsupported period {period!r}")
+
+    def total(cols):
+        return sum((F.coalesce(F.col(c), F.lit(0)) for c in cols), F.lit(0))
+
+    planned = total(PLANNED_CATEGORIES)
+    unplanned = total([c for c in DOWNTIME_CATEGORIES if c not in PLANNED_CATEGORIES])
+    g = job_records.groupBy("machine_id", F.date_trunc(period, "start_time").alias("period_start")).agg(
+        F.count(F.lit(1)).alias("total_jobs"),
+        F.sum(planned).cast("long").alias("planned_seconds"),
+        F.sum(unplanned).cast("long").alias("unplanned_seconds"),
+    )
+    all_down = F.col("planned_seconds") + F.col("unplanned_seconds")
+    return g.select(
+        "machine_id",
+        "period_start",
+        "total_jobs",
+        "planned_seconds",
+        "unplanned_seconds",
+        F.try_divide(100.0 * F.col("planned_seconds"), F.nullif(all_down, F.lit(0))).alias("planned_share_percent"),
+    )

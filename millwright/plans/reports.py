@@ -135,3 +135,11 @@ def sync_totals(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 def sync_log_checks(spark: SparkSession, root: str, as_of=LOG_END_AS_OF) -> DataFrame:
     return AU.sync_log_checks(read_table(spark, root, "sync_logs"), as_of)
+
+
+def machine_period_rollup(spark: SparkSession, root: str, period: str = "week") -> DataFrame:
+    return R.machine_period_rollup(_facts(spark, root), period)
+
+
+def downtime_period_breakdown(spark: SparkSession, root: str, period: str = "month") -> DataFrame:
+    return R.downtime_period_breakdown(_facts(spark, root), period)
