@@ -87,7 +87,7 @@ def merge_batch(
         merged = M.merged_rows(staged)
         counts = M.action_counts(M.batch_actions(staged)).collect()[0]
 
-        wh.store_facts(merged.drop("_touched"))
+        wh.store_facts(merged.drop("_touched"), staged_input=True)
         touched = merged.filter("_touched").select(*FACT_COLUMNS)
         old_downtime = wh.read("downtime_records").filter(F.col("start_month").isin(months))
         wh.publish_months("downtime_records", M.replace_downtime(old_downtime, touched, load_time))
@@ -380,16 +380,13 @@ def backfill(
         .select("sync_id")
         .collect()
     }
-    ranges = {
-        r["batch_no"]: (r["lo"], r["hi"])
-        for r in plan.groupBy("batch_no").agg(F.min("log_id").alias("lo"), F.max("log_id").alias("hi")).collect()
-    }
     for k in range(n_batches):
         sync_id = f"{prefix}{k:06d}"
         if sync_id in done:
             continue
         audit = SyncAudit("jobs", "joblog", sync_id=sync_id)
-        lo, hi = ranges.get(k, (0, -1))
+        bounds = plan.filter(F.col("batch_no") == k).agg(F.min("log_id"), F.max("log_id")).collect()[0]
+        lo, hi = (bounds[0], bounds[1]) if bounds[0] is not None else (0, -1)
         rows = (
             joblog.filter(F.col("log_id").between(lo, hi))
             .dropDuplicates(["log_id"])

@@ -72,13 +72,21 @@ class Warehouse:
     def _staging(self, name: str) -> str:
         return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
 
-    def publish_months(self, name: str, rows: DataFrame) -> None:
-        """Replace the months present in ``rows``; other months stay untouched."""
-        staged = self._staging(name)
-        rows.write.mode("errorifexists").partitionBy("start_month").parquet(staged)
+    def publish_months(self, name: str, rows: DataFrame, staged_input: bool = False) -> None:
+        """Replace the months present in ``rows``; other months stay untouched.
+
+        Rows are first written to staging so the publish never reads the
+        table it overwrites; ``staged_input`` says ``rows`` already come from
+        a staged copy, which is then published directly.
+        """
+        if staged_input:
+            source = rows
+        else:
+            staged = self._staging(name)
+            rows.write.mode("errorifexists").partitionBy("start_month").parquet(staged)
+            source = self.spark.read.schema(self.schema(name)).parquet(staged)
         (
-            self.spark.read.schema(self.schema(name))
-            .parquet(staged)
+            source.select(*self.schema(name).fieldNames())
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("start_month")
@@ -114,9 +122,13 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame) -> None:
         rows.select(*self.schema(name).fieldNames()).write.mode("append").parquet(self.path(name))
 
-    def store_facts(self, rows: DataFrame) -> None:
+    def store_facts(self, rows: DataFrame, staged_input: bool = False) -> None:
         """Store fact rows partitioned by start month, replacing only their months."""
-        self.publish_months("job_records", rows.select(*FACT_COLUMNS).withColumn("start_month", start_month()))
+        self.publish_months(
+            "job_records",
+            rows.select(*FACT_COLUMNS).withColumn("start_month", start_month()),
+            staged_input=staged_input,
+        )
 
     def stage(self, name: str, rows: DataFrame) -> str:
         """Write ``rows`` to a new staging folder and return its path.

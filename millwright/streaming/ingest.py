@@ -89,7 +89,7 @@ def merge_export_batch(wh: Warehouse, lines: DataFrame, sync_id: str, state_name
         target = wh.read("job_records").filter(F.col("start_month").isin(months))
         resolved = spark.read.parquet(wh.stage("resolved_jobs", M.resolve_jobs(target, batch, load_time)))
         counts = M.action_counts(M.batch_actions(resolved)).collect()[0]
-        wh.store_facts(M.merged_rows(resolved).drop("_touched"))
+        wh.store_facts(M.merged_rows(resolved).drop("_touched"), staged_input=True)
         audit.inserted = int(counts["inserted_keys"])
         audit.failed = int(counts["failed_rows"])
     audit.processed = int(total)
