@@ -119,3 +119,54 @@ def test_dimension_syncs(spark, tmp_path):
     assert again.inserted == 0
     ops = sync.sync_operators(wh, read_table(spark, root, "joblog"))
     assert ops.processed == ops.inserted + ops.updated and ops.failed == 0
+
+
+LATEST_SQL = """
+SELECT * FROM accepted_log()
+QUALIFY row_number() OVER (PARTITION BY job_number, machine_id, start_time ORDER BY log_id DESC) = 1
+"""
+
+
+def _expected_business(con, sql):
+    from millwright.plans import sql as reference
+
+    con.execute(reference.macros())
+    df = con.execute(sql).df()
+    return sorted(rows_of(df[list(JOB_BUSINESS_COLUMNS)]), key=repr)
+
+
+def test_full_load_matches_latest_versions(spark, tmp_path):
+    from tests.conftest import duck_for
+
+    root = data_root("sf0.01")
+    facts = sync.full_job_load(spark, root, warehouse=str(tmp_path / "wh"))
+    assert business(facts) == _expected_business(duck_for(root), LATEST_SQL)
+
+
+def test_incremental_sync_matches_merge_semantics(spark, tmp_path):
+    from tests.conftest import duck_for
+
+    root = data_root("sf0.01")
+    facts = sync.incremental_job_sync(spark, root, warehouse=str(tmp_path / "wh"))
+    expected_sql = f"""
+    WITH b AS ({LATEST_SQL.replace("accepted_log()",
+        "accepted_log() WHERE start_time >= (SELECT max(start_time) FROM job_records)")}),
+    n AS (SELECT job_number, machine_id, start_time, count(*) AS n FROM job_records GROUP BY ALL),
+    bn AS (SELECT b.*, n.n FROM b LEFT JOIN n ON b.job_number IS NOT DISTINCT FROM n.job_number
+           AND b.machine_id = n.machine_id AND b.start_time = n.start_time),
+    kept AS (
+      SELECT t.* FROM job_records t
+      WHERE NOT EXISTS (SELECT 1 FROM bn WHERE bn.n = 1 AND bn.job_number IS NOT DISTINCT FROM t.job_number
+                        AND bn.machine_id = t.machine_id AND bn.start_time = t.start_time)
+    )
+    SELECT machine_id, job_number, part_number, state, start_time, end_time, emp_id, operator_name, op_number,
+           parts_produced, job_duration, running_time, setup_time, waiting_setup_time, not_feeding_time,
+           adjustment_time, dressing_time, tooling_time, engineering_time, maintenance_time, buy_in_time,
+           break_shift_change_time, idle_time FROM kept
+    UNION ALL
+    SELECT machine_id, job_number, part_number, state, start_time, end_time, emp_id, operator_name, op_number,
+           parts_produced, job_duration, running_time, setup_time, waiting_setup_time, not_feeding_time,
+           adjustment_time, dressing_time, tooling_time, engineering_time, maintenance_time, buy_in_time,
+           break_shift_change_time, idle_time FROM bn WHERE n IS NULL OR n = 1
+    """
+    assert business(facts) == _expected_business(duck_for(root), expected_sql)
