@@ -85,6 +85,11 @@ def random_forest(
         maxDepth=max_depth,
         featureSubsetStrategy="all",
         seed=seed,
+        # keep each row's node id between levels instead of re-walking the
+        # trees: same trees, far fewer passes for deep forests; the cache is
+        # checkpointed every 10 levels when a checkpoint folder is set
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
     return Pipeline(stages=[assembler, forest])
 
