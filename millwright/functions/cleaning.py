@@ -77,10 +77,6 @@ def text_flag(col) -> Column:
     return F.lower(_c(col)).isin(*TRUE_FLAGS)
 
 
-def is_decimal_text(col) -> Column:
-    return strip_ws(col).rlike(_DECIMAL)
-
-
 def truncated_number(col) -> Column:
     """Decimal text (trimmed) to a long truncated toward zero, else NULL.
 

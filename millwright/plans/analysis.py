@@ -299,7 +299,9 @@ def script_full_analysis(spark: SparkSession, root: str, train_model: bool = Tru
         "report": RL.maintenance_report(log),
         "priority": RL.priority_machines(log),
         "forecasts": ML.relative_risk(log).join(busiest.select("machine", "rank"), "machine"),
-        "anomalies": detect_anomalies_script(spark, root),
+        "anomalies": P.anomaly_summary(
+            detect_anomalies_script(spark, root).withColumnRenamed("machine", "machine_id")
+        ),
     }
     if train_model:
         out["model"] = train_script_model(spark, root)
@@ -311,8 +313,8 @@ def script_full_analysis_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _long_form(parts: dict[str, DataFrame]) -> DataFrame:
-    """Stack named results as (section, row_number, column, value) text rows,
-    computed on the executors."""
+    """Stack named results (each a summary of bounded size) as
+    (section, row, column, value) text rows."""
     out = None
     for name, df in parts.items():
         cols = df.columns
