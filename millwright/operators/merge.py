@@ -32,6 +32,19 @@ def start_month(col="start_time") -> Column:
     return F.trunc(F.col(col), "month")
 
 
+def start_day(col="start_time") -> Column:
+    return F.to_date(F.col(col))
+
+
+# Partition columns of the month- and day-partitioned warehouse tables.
+PARTITION_COLS = ("start_month", "start_day")
+
+
+def with_partitions(df: DataFrame, col: str = "start_time") -> DataFrame:
+    """Add the partition columns (first day of the month, and the day)."""
+    return df.withColumn("start_month", start_month(col)).withColumn("start_day", start_day(col))
+
+
 def latest_per_key(rows: DataFrame, order_col: str = "log_id", weight_col: str | None = None) -> DataFrame:
     """One row per job key: the row with the greatest ``order_col`` wins.
 
@@ -50,7 +63,7 @@ def latest_per_key(rows: DataFrame, order_col: str = "log_id", weight_col: str |
 def resolve_jobs(target: DataFrame, batch: DataFrame, load_time: Column) -> DataFrame:
     """Upsert ``batch`` (one row per key, with ``_versions``) into ``target``.
 
-    ``target`` holds the fact rows that can match (the months the batch
+    ``target`` holds the fact rows that can match (the days the batch
     touches).  The result has one row per resulting fact row (``_kind`` =
     'row', ``_touched`` when inserted or overwritten), and every batch key's
     row carries its ``_action`` and ``_versions``, so a caller can stage it
@@ -124,8 +137,8 @@ def action_counts(actions: DataFrame) -> DataFrame:
 
 def job_downtime(rows: DataFrame, load_time: Column) -> DataFrame:
     """Downtime rows of fact rows, keyed by job id and category."""
-    jobs = rows.withColumn("job_id", F.col("id")).withColumn("start_month", start_month())
-    d = downtime_rows(jobs, "job_id", carry=("start_month",))
+    jobs = with_partitions(rows.withColumn("job_id", F.col("id")))
+    d = downtime_rows(jobs, "job_id", carry=PARTITION_COLS)
     return d.select(
         key_id("job_id", "downtime_type").alias("id"),
         "job_id",
@@ -134,12 +147,12 @@ def job_downtime(rows: DataFrame, load_time: Column) -> DataFrame:
         "percentage_of_job",
         "is_planned",
         load_time.alias("created_at"),
-        "start_month",
+        *PARTITION_COLS,
     )
 
 
 def replace_downtime(existing: DataFrame, touched_rows: DataFrame, load_time: Column) -> DataFrame:
-    """Downtime of the affected months with every touched job's rows replaced.
+    """Downtime of the affected days with every touched job's rows replaced.
 
     A category corrected to 0 loses its row, because all old rows of a
     touched job are dropped before its new rows are added.

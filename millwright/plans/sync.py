@@ -2,7 +2,7 @@
 
 A job sync reads the batch with a pushed-down start-time filter, conforms
 it, quarantines rejects, reduces the batch to one row per job key, merges
-it into the months it touches, replaces the downtime rows of every touched
+it into the days it touches, replaces the downtime rows of every touched
 job, inserts placeholder machines and operators first seen, and appends one
 audit row.  The merge result is staged as a written table before anything
 is published, so retries after an executor loss recompute nothing that was
@@ -64,9 +64,9 @@ def merge_batch(
     rejected = F.col("reject_reason").isNotNull()
     stats = conformed.agg(
         F.coalesce(F.sum(F.when(rejected, weight)), F.lit(0)).alias("rejected"),
-        F.collect_set(F.when(~rejected, M.start_month())).alias("months"),
+        F.collect_set(F.when(~rejected, M.start_day())).alias("days"),
     ).collect()[0]
-    n_rejected, months = stats["rejected"], sorted(stats["months"])
+    n_rejected, days = stats["rejected"], sorted(stats["days"])
     wh.quarantine(
         conformed.filter(rejected).select(
             "log_id",
@@ -79,8 +79,8 @@ def merge_batch(
 
     accepted = conformed.filter(F.col("reject_reason").isNull())
     latest = M.latest_per_key(accepted, "log_id", weight_col)
-    if months:
-        target = wh.read("job_records").filter(F.col("start_month").isin(months))
+    if days:
+        target = wh.read("job_records").filter(F.col("start_day").isin(days))
         resolved = M.resolve_jobs(target, latest, load_time)
         staged_path = wh.stage("resolved_jobs", resolved)
         staged = spark.read.parquet(staged_path)
@@ -89,8 +89,8 @@ def merge_batch(
 
         wh.store_facts(merged.drop("_touched"), staged_input=True)
         touched = merged.filter("_touched").select(*FACT_COLUMNS)
-        old_downtime = wh.read("downtime_records").filter(F.col("start_month").isin(months))
-        wh.publish_months("downtime_records", M.replace_downtime(old_downtime, touched, load_time))
+        old_downtime = wh.read("downtime_records").filter(F.col("start_day").isin(days))
+        wh.publish_partitions("downtime_records", M.replace_downtime(old_downtime, touched, load_time))
 
         # placeholder dimensions for ids first seen in this batch
         machines = D.infer_machines(touched, wh.read("machines"))
@@ -184,7 +184,7 @@ def warehouse_write(spark: SparkSession, root: str, warehouse: str | None = None
     """Create the typed tables and store ``root``'s fact rows by start month."""
     wh = open_warehouse(spark, warehouse)
     wh.store_facts(read_table(spark, root, "job_records"))
-    return wh.read("job_records")
+    return wh.read("job_records").drop("start_day")
 
 
 # ------------------------------------------------------------- dimensions
@@ -425,5 +425,5 @@ def downtime_upsert(spark: SparkSession, root: str, warehouse: str | None = None
     load_time = ts_literal(SyncAudit("downtime", "job_records").start_time)
     facts = wh.facts()
     existing = wh.read("downtime_records")
-    wh.publish_months("downtime_records", M.replace_downtime(existing, facts, load_time))
+    wh.publish_partitions("downtime_records", M.replace_downtime(existing, facts, load_time))
     return wh.read("downtime_records").select("job_id", "downtime_type", "duration", "percentage_of_job", "is_planned")

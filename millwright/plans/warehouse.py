@@ -1,8 +1,8 @@
 """The analytics warehouse: typed Parquet tables under one folder.
 
 ``job_records`` and ``downtime_records`` are partitioned by ``start_month``
-so time-bounded reports prune whole months and a sync rewrites only the
-months its batch touches.  Writes go to a staging folder first and are then
+and ``start_day``, so time-bounded reports prune whole months and days and a
+sync rewrites only the days its batch touches.  Writes go to a staging folder first and are then
 published with dynamic partition overwrite, so a job never overwrites the
 files it is reading.  Publishing is not atomic across months or tables;
 the audit row is written last, and one writer is assumed.
@@ -17,17 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millwright.operators.merge import start_month
+from millwright.operators.merge import PARTITION_COLS, with_partitions
 from millwright.schemas import FACT_COLUMNS, REJECTS_SCHEMA, SYNC_LOGS_SCHEMA, WAREHOUSE_SCHEMAS
 from millwright.sources.tables import path_exists
 
-PARTITIONED = {"job_records": "start_month", "downtime_records": "start_month"}
+PARTITIONED = {"job_records": PARTITION_COLS, "downtime_records": PARTITION_COLS}
 
 
-def _with_month(schema: T.StructType) -> T.StructType:
-    if "start_month" in schema.fieldNames():
-        return schema
-    return T.StructType(schema.fields + [T.StructField("start_month", T.DateType(), True)])
+def _with_partitions(schema: T.StructType) -> T.StructType:
+    extra = [T.StructField(c, T.DateType(), True) for c in PARTITION_COLS if c not in schema.fieldNames()]
+    return T.StructType(schema.fields + extra)
 
 
 class Warehouse:
@@ -42,7 +41,7 @@ class Warehouse:
 
     def schema(self, name: str) -> T.StructType:
         s = WAREHOUSE_SCHEMAS[name]
-        return _with_month(s) if name in PARTITIONED else s
+        return _with_partitions(s) if name in PARTITIONED else s
 
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
@@ -55,7 +54,7 @@ class Warehouse:
                 empty = self.spark.createDataFrame([], self.schema(name))
                 w = empty.write.mode("errorifexists")
                 if name in PARTITIONED:
-                    w = w.partitionBy(PARTITIONED[name])
+                    w = w.partitionBy(*PARTITIONED[name])
                 w.parquet(self.path(name))
                 made.append(name)
         return made
@@ -64,7 +63,7 @@ class Warehouse:
         return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
 
     def facts(self) -> DataFrame:
-        """``job_records`` without its partition column."""
+        """``job_records`` without its partition columns."""
         return self.read("job_records").select(*FACT_COLUMNS)
 
     # ----------------------------------------------------------------- writes
@@ -72,8 +71,8 @@ class Warehouse:
     def _staging(self, name: str) -> str:
         return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
 
-    def publish_months(self, name: str, rows: DataFrame, staged_input: bool = False) -> None:
-        """Replace the months present in ``rows``; other months stay untouched.
+    def publish_partitions(self, name: str, rows: DataFrame, staged_input: bool = False) -> None:
+        """Replace the days present in ``rows``; other days stay untouched.
 
         Rows are first written to staging so the publish never reads the
         table it overwrites; ``staged_input`` says ``rows`` already come from
@@ -83,30 +82,30 @@ class Warehouse:
             source = rows
         else:
             staged = self._staging(name)
-            rows.write.mode("errorifexists").partitionBy("start_month").parquet(staged)
+            rows.write.mode("errorifexists").partitionBy(*PARTITION_COLS).parquet(staged)
             source = self.spark.read.schema(self.schema(name)).parquet(staged)
         (
             source.select(*self.schema(name).fieldNames())
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("start_month")
+            .partitionBy(*PARTITION_COLS)
             .parquet(self.path(name))
         )
 
     def publish_state(self, name: str, rows: DataFrame) -> None:
-        """Replace the months of a month-partitioned table of any schema."""
+        """Replace the days of a day-partitioned table of any schema."""
         staged = self._staging(name)
-        rows.write.mode("errorifexists").partitionBy("start_month").parquet(staged)
+        rows.write.mode("errorifexists").partitionBy(*PARTITION_COLS).parquet(staged)
         (
             self.spark.read.parquet(staged)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("start_month")
+            .partitionBy(*PARTITION_COLS)
             .parquet(self.path(name))
         )
 
     def read_state(self, name: str, schema: T.StructType) -> DataFrame:
-        """A month-partitioned table of any schema; empty when absent."""
+        """A day-partitioned table of any schema; empty when absent."""
         if not self.exists(name):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
@@ -123,10 +122,10 @@ class Warehouse:
         rows.select(*self.schema(name).fieldNames()).write.mode("append").parquet(self.path(name))
 
     def store_facts(self, rows: DataFrame, staged_input: bool = False) -> None:
-        """Store fact rows partitioned by start month, replacing only their months."""
-        self.publish_months(
+        """Store fact rows partitioned by start month and day, replacing only their days."""
+        self.publish_partitions(
             "job_records",
-            rows.select(*FACT_COLUMNS).withColumn("start_month", start_month()),
+            with_partitions(rows.select(*FACT_COLUMNS)),
             staged_input=staged_input,
         )
 

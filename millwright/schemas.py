@@ -155,6 +155,7 @@ DOWNTIME_SCHEMA = _struct(
         ("is_planned", _B),
         ("created_at", _TS),
         ("start_month", T.DateType()),
+        ("start_day", T.DateType()),
     ]
 )
 

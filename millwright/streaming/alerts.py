@@ -70,11 +70,11 @@ def update_alerts(wh: Warehouse, batch: DataFrame, sync_id: str, as_of, days: in
     conformed = C.conform_rows(C.distinct_log(batch))
     accepted = conformed.filter(F.col("reject_reason").isNull()).drop(
         "reject_reason", "_raw_machine", "_raw_state"
-    ).withColumn("start_month", M.start_month())
-    accepted = spark.read.parquet(wh.stage("alert_batch", accepted))
-    months = sorted(r[0] for r in accepted.select("start_month").distinct().collect())
-    if months:
-        state = wh.read_state("alert_facts", accepted.schema).filter(F.col("start_month").isin(months))
+    )
+    accepted = spark.read.parquet(wh.stage("alert_batch", M.with_partitions(accepted)))
+    days = sorted(r[0] for r in accepted.select("start_day").distinct().collect())
+    if days:
+        state = wh.read_state("alert_facts", accepted.schema).filter(F.col("start_day").isin(days))
         newest = M.merge_latest(state, accepted, list(JOB_KEY), "log_id")
         wh.publish_state("alert_facts", spark.read.parquet(wh.stage("alert_facts", newest)))
         touched = accepted.select("machine_id").distinct()

@@ -57,7 +57,7 @@ def _run(query_builder, checkpoint: str, name: str, available_now: bool):
 
 def export_state_schema(spark: SparkSession) -> T.StructType:
     empty = spark.createDataFrame([], EXPORT_SCHEMA)
-    rows = C.conform_export_lines(empty).withColumn("start_month", M.start_month())
+    rows = M.with_partitions(C.conform_export_lines(empty))
     return rows.schema
 
 
@@ -69,15 +69,13 @@ def merge_export_batch(wh: Warehouse, lines: DataFrame, sync_id: str, state_name
         return
     audit = SyncAudit("jobs", "joblog_export", sync_id=sync_id)
     load_time = ts_literal(audit.start_time)
-    conformed = C.conform_export_lines(C.distinct_lines(lines)).withColumn("start_month", M.start_month())
+    conformed = M.with_partitions(C.conform_export_lines(C.distinct_lines(lines)))
     conformed = spark.read.parquet(wh.stage("export_batch", conformed))
-    months = sorted(
-        r[0] for r in conformed.select("start_month").distinct().collect() if r[0] is not None
-    )
+    days = sorted(r[0] for r in conformed.select("start_day").distinct().collect() if r[0] is not None)
     total = lines.select("line_id").distinct().count()
-    if months:
+    if days:
         schema = conformed.schema
-        state = wh.read_state(state_name, schema).filter(F.col("start_month").isin(months))
+        state = wh.read_state(state_name, schema).filter(F.col("start_day").isin(days))
         newest = M.merge_latest(state, conformed, list(JOB_KEY), "line_id")
         staged = spark.read.parquet(wh.stage(state_name, newest))
         wh.publish_state(state_name, staged)
@@ -86,7 +84,7 @@ def merge_export_batch(wh: Warehouse, lines: DataFrame, sync_id: str, state_name
         same = [staged[c].eqNullSafe(batch_keys[f"_b_{c}"]) for c in (*JOB_KEY, "line_id")]
         winners = staged.join(batch_keys, same, "left_semi")
         batch = winners.select(*JOB_BUSINESS_COLUMNS, F.lit(1).cast("long").alias("_versions"))
-        target = wh.read("job_records").filter(F.col("start_month").isin(months))
+        target = wh.read("job_records").filter(F.col("start_day").isin(days))
         resolved = spark.read.parquet(wh.stage("resolved_jobs", M.resolve_jobs(target, batch, load_time)))
         counts = M.action_counts(M.batch_actions(resolved)).collect()[0]
         wh.store_facts(M.merged_rows(resolved).drop("_touched"), staged_input=True)
