@@ -72,9 +72,9 @@ def update_alerts(wh: Warehouse, batch: DataFrame, sync_id: str, as_of, days: in
         "reject_reason", "_raw_machine", "_raw_state"
     )
     accepted = spark.read.parquet(wh.stage("alert_batch", M.with_partitions(accepted)))
-    days = sorted(r[0] for r in accepted.select("start_day").distinct().collect())
-    if days:
-        state = wh.read_state("alert_facts", accepted.schema).filter(F.col("start_day").isin(days))
+    touched_days = sorted(r[0] for r in accepted.select("start_day").distinct().collect())
+    if touched_days:
+        state = wh.read_state("alert_facts", accepted.schema).filter(F.col("start_day").isin(touched_days))
         newest = M.merge_latest(state, accepted, list(JOB_KEY), "log_id")
         wh.publish_state("alert_facts", spark.read.parquet(wh.stage("alert_facts", newest)))
         touched = accepted.select("machine_id").distinct()
