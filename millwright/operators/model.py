@@ -224,3 +224,20 @@ def relative_risk(joblog: DataFrame, window: int = 7, recent: int = 10) -> DataF
     return per.crossJoin(F.broadcast(fleet)).select(
         "machine", "predicted_maintenance", level.alias("risk_level"), "fleet_mean", "recent_efficiency"
     )
+
+
+def model_latest(job_records: DataFrame, fitted: PipelineModel, frame: DataFrame, history: int = 100) -> DataFrame:
+    """``baseline_latest`` with ``predicted`` replaced by a fitted model's
+    prediction for each machine's newest feature row (``frame`` is the
+    service feature frame of ``job_records``)."""
+    newest = newest_rows(frame, 1).drop("_rank")
+    scored = fitted.transform(newest).select("machine_id", F.col("prediction").alias("_model"))
+    stats = baseline_latest(job_records, history=history)
+    return stats.join(scored, "machine_id", "left").select(
+        "machine_id",
+        F.coalesce(F.col("_model"), F.col("predicted")).alias("predicted"),
+        "newest_eff",
+        "mean_seconds",
+        "max_seconds",
+        "frequency_percent",
+    )

@@ -142,6 +142,11 @@ def train_maintenance_model(spark: SparkSession, root: str, num_trees: int = 100
     )
 
 
+def fit_maintenance_model(spark: SparkSession, root: str, num_trees: int = 100, max_depth: int = 10):
+    """The fitted service forest, for ``model=`` of the prediction jobs."""
+    return _fit_service_model(spark, root, num_trees, max_depth)[0]
+
+
 def feature_importance(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
     model, _ = _fit_service_model(spark, root)
     return ML.feature_importance(model, FE.SERVICE_FEATURES, top, spark)
@@ -172,9 +177,19 @@ def train_script_model(spark: SparkSession, root: str, num_trees: int = 100, max
     )
 
 
-def predict_risk(spark: SparkSession, root: str, machine_ids=None) -> DataFrame:
-    """Risk band of every machine's predicted maintenance (baseline)."""
-    return ML.predict_risk(ML.baseline_latest(_facts(spark, root)), machine_ids)
+def _latest(spark, root, model):
+    """Per-machine prediction inputs: the baseline, or ``model``'s prediction
+    for the newest feature row when a fitted model is given."""
+    facts = _facts(spark, root)
+    if model is None:
+        return ML.baseline_latest(facts)
+    return ML.model_latest(facts, model, FE.service_frame(facts))
+
+
+def predict_risk(spark: SparkSession, root: str, machine_ids=None, model=None) -> DataFrame:
+    """Risk band of every machine's predicted maintenance (baseline, or the
+    given fitted model)."""
+    return ML.predict_risk(_latest(spark, root, model), machine_ids)
 
 
 def predict_relative_risk(spark: SparkSession, root: str) -> DataFrame:
@@ -182,17 +197,16 @@ def predict_relative_risk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def maintenance_schedule(
-    spark: SparkSession, root: str, as_of=WAREHOUSE_AS_OF, days_ahead: int = 30
+    spark: SparkSession, root: str, as_of=WAREHOUSE_AS_OF, days_ahead: int = 30, model=None
 ) -> DataFrame:
     """Next service date of every machine, with efficiency and history."""
-    return ML.maintenance_schedule(ML.baseline_latest(_facts(spark, root)), as_of, days_ahead)
+    return ML.maintenance_schedule(_latest(spark, root, model), as_of, days_ahead)
 
 
-def alert_schedule(spark: SparkSession, root: str, as_of=WAREHOUSE_AS_OF) -> DataFrame:
+def alert_schedule(spark: SparkSession, root: str, as_of=WAREHOUSE_AS_OF, model=None) -> DataFrame:
     """Alerted machines joined with their proposed service dates."""
-    facts = _facts(spark, root)
-    alerts = R.maintenance_alerts(facts, as_of).select("machine_id", "alert_level")
-    plan = ML.maintenance_schedule(ML.baseline_latest(facts), as_of)
+    alerts = R.maintenance_alerts(_facts(spark, root), as_of).select("machine_id", "alert_level")
+    plan = ML.maintenance_schedule(_latest(spark, root, model), as_of)
     return alerts.join(plan, "machine_id").select(
         "machine_id", "alert_level", "priority", "days_until_maintenance", "next_maintenance_date"
     )

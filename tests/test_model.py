@@ -53,3 +53,17 @@ def test_isolation_forest_is_repeatable_across_partitionings(spark):
     a = {r["id"]: r["anomaly_score"] for r in anomaly.isolation_forest(df.repartition(2), ["a", "b"], "id").collect()}
     b = {r["id"]: r["anomaly_score"] for r in anomaly.isolation_forest(df.repartition(7), ["a", "b"], "id").collect()}
     assert a == b
+
+
+def test_prediction_jobs_accept_a_fitted_forest(spark):
+    from millwright.plans import analysis
+    from tests.conftest import data_root
+
+    root = data_root("sf0.001")
+    fitted = analysis.fit_maintenance_model(spark, root, num_trees=5, max_depth=4)
+    risk = analysis.predict_risk(spark, root, model=fitted).collect()
+    base = analysis.predict_risk(spark, root).collect()
+    assert {r["machine_id"] for r in risk} == {r["machine_id"] for r in base}
+    assert all(r["risk_level"] in ("HIGH", "MEDIUM", "LOW") for r in risk)
+    plan = analysis.maintenance_schedule(spark, root, model=fitted).collect()
+    assert all(1 <= r["days_until_maintenance"] <= 30 for r in plan)
