@@ -40,8 +40,15 @@ def adopt_facts(wh: Warehouse, facts: DataFrame) -> None:
 
 
 def high_water_mark(wh: Warehouse, lookback: int = 0):
-    """Latest start time in the fact table minus ``lookback`` seconds, or None."""
-    row = wh.read("job_records").agg(F.max("start_time")).collect()[0][0]
+    """Latest start time in the fact table minus ``lookback`` seconds, or None.
+
+    The newest day partition is found from the folder listing, so only that
+    day's files are read.
+    """
+    day = wh.latest_day()
+    if day is None:
+        return None
+    row = wh.read("job_records").filter(F.col("start_day") == F.lit(day)).agg(F.max("start_time")).collect()[0][0]
     if row is None:
         return None
     return row - dt.timedelta(seconds=lookback)

@@ -62,6 +62,29 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
 
+    def latest_day(self, name: str = "job_records"):
+        """The newest ``start_day`` partition, found by listing folders only."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return None
+
+        def values(folder, column):
+            found = []
+            for status in fs.listStatus(folder):
+                name_ = status.getPath().getName()
+                if status.isDirectory() and name_.startswith(column + "="):
+                    found.append((name_.split("=", 1)[1], status.getPath()))
+            return sorted(found)
+
+        for _, month_path in reversed(values(path, "start_month")):
+            days = [d for d in values(month_path, "start_day") if d[0] != "__HIVE_DEFAULT_PARTITION__"]
+            for day, day_path in reversed(days):
+                if any(f.getPath().getName().endswith(".parquet") for f in fs.listStatus(day_path)):
+                    return dt.date.fromisoformat(day)
+        return None
+
     def facts(self) -> DataFrame:
         """``job_records`` without its partition columns."""
         return self.read("job_records").select(*FACT_COLUMNS)
