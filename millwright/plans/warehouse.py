@@ -29,6 +29,13 @@ def _with_partitions(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + extra)
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Group rows of a day before a partitioned write.  The rebalance hint
+    lets adaptive execution coalesce small days into few files and split a
+    large day over several tasks, instead of one file per task and day."""
+    return rows.hint("rebalance", *PARTITION_COLS)
+
+
 class Warehouse:
     """Typed warehouse tables stored under ``root``."""
 
@@ -105,10 +112,10 @@ class Warehouse:
             source = rows
         else:
             staged = self._staging(name)
-            rows.write.mode("errorifexists").partitionBy(*PARTITION_COLS).parquet(staged)
+            _by_day(rows).write.mode("errorifexists").partitionBy(*PARTITION_COLS).parquet(staged)
             source = self.spark.read.schema(self.schema(name)).parquet(staged)
         (
-            source.select(*self.schema(name).fieldNames())
+            _by_day(source.select(*self.schema(name).fieldNames()))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITION_COLS)
@@ -118,9 +125,9 @@ class Warehouse:
     def publish_state(self, name: str, rows: DataFrame) -> None:
         """Replace the days of a day-partitioned table of any schema."""
         staged = self._staging(name)
-        rows.write.mode("errorifexists").partitionBy(*PARTITION_COLS).parquet(staged)
+        _by_day(rows).write.mode("errorifexists").partitionBy(*PARTITION_COLS).parquet(staged)
         (
-            self.spark.read.parquet(staged)
+            _by_day(self.spark.read.parquet(staged))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITION_COLS)
