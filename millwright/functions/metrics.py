@@ -53,3 +53,12 @@ def as_datetime(value) -> _dt.datetime:
 def cutoff(as_of, days: float) -> Column:
     """``as_of - days`` as a folded constant, so the filter reaches the scan."""
     return ts_literal(as_datetime(as_of) - _dt.timedelta(days=days))
+
+
+def wall_clock_trunc(unit: str, col) -> Column:
+    """Truncate a time without zone to ``unit`` as written on the clock.
+
+    ``date_trunc`` returns a zoned timestamp; casting back keeps the result
+    a wall-clock time in any session time zone.
+    """
+    return F.date_trunc(unit, _c(col)).cast("timestamp_ntz")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.cleaning import repair_end_time
-from millwright.functions.metrics import efficiency
+from millwright.functions.metrics import efficiency, wall_clock_trunc
 from millwright.operators.quantiles import exact_percentile
 
 MEASURES = ("job_duration", "running_time", "setup_time", "idle_time", "maintenance_time", "parts_produced")
@@ -118,7 +118,7 @@ def rolling_means(
     names = list(values)
     srcs = [values[n] for n in names]
     part = [partition_col, "_bk"]
-    f = rows.withColumn("_bk", F.date_trunc(bucket, "start_time"))
+    f = rows.withColumn("_bk", wall_clock_trunc(bucket, "start_time"))
     w_order = Window.partitionBy(*part).orderBy(*order)
     w_frame = w_order.rowsBetween(-preceding, 0)
     w_all = Window.partitionBy(*part)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.metrics import cutoff, efficiency, r1, r2
+from millwright.functions.metrics import cutoff, efficiency, r1, r2, wall_clock_trunc
 from millwright.schemas import DOWNTIME_CATEGORIES, PLANNED_CATEGORIES
 
 # Alert thresholds: mean maintenance seconds and mean efficiency ratio.
@@ -360,7 +360,7 @@ def machine_period_rollup(job_records: DataFrame, period: str = "week") -> DataF
     downtime = F.greatest(sum((z(c) for c in DOWNTIME_CATEGORIES), F.lit(0)), F.lit(0))
     rows = job_records.select(
         "machine_id",
-        F.date_trunc(period, "start_time").alias("period_start"),
+        wall_clock_trunc(period, "start_time").alias("period_start"),
         z("running_time").alias("_run"),
         downtime.alias("_down"),
         z("maintenance_time").alias("_maint"),
@@ -400,7 +400,7 @@ def downtime_period_breakdown(job_records: DataFrame, period: str = "month") ->
 
     planned = total(PLANNED_CATEGORIES)
     unplanned = total([c for c in DOWNTIME_CATEGORIES if c not in PLANNED_CATEGORIES])
-    g = job_records.groupBy("machine_id", F.date_trunc(period, "start_time").alias("period_start")).agg(
+    g = job_records.groupBy("machine_id", wall_clock_trunc(period, "start_time").alias("period_start")).agg(
         F.count(F.lit(1)).alias("total_jobs"),
         F.sum(planned).cast("long").alias("planned_seconds"),
         F.sum(unplanned).cast("long").alias("unplanned_seconds"),

@@ -41,3 +41,21 @@ def test_fact_jobs_ignore_partitioning(spark, name):
 def test_log_jobs_ignore_partitioning(spark, name):
     log = read_table(spark, data_root("odd"), "joblog")
     same(LOG_JOBS[name](log.repartition(1)), LOG_JOBS[name](log.repartition(11, "state")))
+
+
+@pytest.mark.parametrize("name", ["period", "alerts", "moving", "trends"])
+def test_results_ignore_the_session_time_zone(spark, name):
+    facts = read_table(spark, data_root("sf0.01"), "job_records")
+    jobs = {
+        "period": lambda: reports.machine_period_rollup(facts, "week"),
+        "alerts": lambda: reports.maintenance_alerts(facts, AS_OF),
+        "moving": lambda: features.moving_averages(facts),
+        "trends": lambda: reports.maintenance_trends(facts, AS_OF),
+    }
+    utc = jobs[name]().toPandas()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = jobs[name]().toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(rows_of(utc), key=repr) == sorted(rows_of(other), key=repr)
