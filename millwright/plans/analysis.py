@@ -280,7 +280,6 @@ def full_analysis(spark: SparkSession, root: str, train_model: bool = True) -> d
     model and its evaluation, anomalies, predictions and the summary."""
     _ensure_checkpoint_dir(spark)
     facts = _facts(spark, root)
-    frame = FE.service_frame(facts).checkpoint()
     out = {
         "summary": P.analysis_summary(facts),
         "patterns": P.maintenance_patterns(facts),
@@ -288,6 +287,8 @@ def full_analysis(spark: SparkSession, root: str, train_model: bool = True) -> d
         "anomalies": P.anomaly_summary(detect_anomalies(spark, root)),
     }
     if train_model:
+        # the feature frame is computed once and cut from its lineage
+        frame = FE.service_frame(facts).checkpoint()
         split = ML.train_test_split(frame, FE.SERVICE_FEATURES, LABEL).checkpoint()
         train = split.filter(F.col("split") == "train")
         model = ML.fit_forest(train, FE.SERVICE_FEATURES, LABEL)
