@@ -154,7 +154,9 @@ def sync_jobs(
 # ------------------------------------------------------------------ the jobs
 
 
-def _seeded_warehouse(spark, root, warehouse):
+def seeded_warehouse(spark: SparkSession, root: str, warehouse: str | None) -> Warehouse:
+    """The warehouse at ``warehouse``; an empty fact table first adopts
+    ``root``'s existing ``job_records``."""
     wh = open_warehouse(spark, warehouse)
     if wh.read("job_records").limit(1).count() == 0:
         adopt_facts(wh, read_table(spark, root, "job_records"))
@@ -173,7 +175,7 @@ def incremental_job_sync(
     The warehouse starts from ``root``'s ``job_records`` when it is empty.
     Returns the fact table afterwards.
     """
-    wh = _seeded_warehouse(spark, root, warehouse)
+    wh = seeded_warehouse(spark, root, warehouse)
     sync_jobs(wh, read_table(spark, root, "joblog"), start_date, lookback)
     return wh.facts()
 
@@ -305,7 +307,7 @@ def _machine_master(spark: SparkSession, root: str) -> DataFrame | None:
 def sync_all_stages(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Machines, operators, then incremental jobs; a failed stage does not
     stop later ones.  One row per stage with its audit counters."""
-    wh = _seeded_warehouse(spark, root, warehouse)
+    wh = seeded_warehouse(spark, root, warehouse)
     joblog = read_table(spark, root, "joblog")
     audits = [
         sync_machines(wh, _machine_master(spark, root), joblog),
@@ -422,13 +424,13 @@ def backlog_backfill(
 ) -> DataFrame:
     """Drain the job-log backlog into the warehouse (seeded from ``root``'s
     fact table) in bounded batches and total the counters."""
-    wh = _seeded_warehouse(spark, root, warehouse)
+    wh = seeded_warehouse(spark, root, warehouse)
     return backfill(wh, read_table(spark, root, "joblog"), batch_size)
 
 
 def downtime_upsert(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Replace the downtime rows of every fact row (all treated as touched)."""
-    wh = _seeded_warehouse(spark, root, warehouse)
+    wh = seeded_warehouse(spark, root, warehouse)
     load_time = ts_literal(SyncAudit("downtime", "job_records").start_time)
     facts = wh.facts()
     existing = wh.read("downtime_records")
