@@ -21,7 +21,7 @@ from millwright.functions.metrics import ts_literal
 from millwright.operators import conform as C
 from millwright.operators import dimensions as D
 from millwright.operators import merge as M
-from millwright.plans.warehouse import SyncAudit, Warehouse
+from millwright.plans.warehouse import SyncAudit, Warehouse, run_together
 from millwright.schemas import FACT_COLUMNS
 from millwright.sources import discovery
 from millwright.sources.tables import read_table, scratch_dir, table_path
@@ -94,16 +94,20 @@ def merge_batch(
         merged = M.merged_rows(staged)
         counts = M.action_counts(M.batch_actions(staged)).collect()[0]
 
-        wh.store_facts(merged.drop("_touched"), staged_input=True)
         touched = merged.filter("_touched").select(*FACT_COLUMNS)
         old_downtime = wh.read("downtime_records").filter(F.col("start_day").isin(days))
-        wh.publish_partitions("downtime_records", M.replace_downtime(old_downtime, touched, load_time))
-
+        new_downtime = M.replace_downtime(old_downtime, touched, load_time)
         # placeholder dimensions for ids first seen in this batch
         machines = D.infer_machines(touched, wh.read("machines"))
-        _insert_dimension(wh, "machines", machines, "machine_id", load_time)
         operators = D.infer_operators(accepted, wh.read("operators"), known_col="emp_id")
-        _insert_dimension(wh, "operators", operators, "emp_id", load_time)
+        # four independent writes: each reads staged rows or a table it does
+        # not write, so they run as concurrent jobs
+        run_together(
+            lambda: wh.store_facts(merged.drop("_touched"), staged_input=True),
+            lambda: wh.publish_partitions("downtime_records", new_downtime),
+            lambda: _insert_dimension(wh, "machines", machines, "machine_id", load_time),
+            lambda: _insert_dimension(wh, "operators", operators, "emp_id", load_time),
+        )
         inserted, accepted_rows, failed_rows = (
             counts["inserted_keys"],
             counts["accepted_rows"],

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,19 @@ def _with_partitions(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + extra)
 
 
+def run_together(*steps) -> list:
+    """Run independent Spark actions as concurrent jobs; results in order.
+
+    Each step writes its own table, so they share no files; the scheduler
+    interleaves their tasks instead of leaving cores idle between small jobs.
+    """
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def _by_day(rows: DataFrame) -> DataFrame:
     """Group rows of a day before a partitioned write.  The rebalance hint
     lets adaptive execution coalesce small days into few files and split a
@@ -55,15 +69,18 @@ class Warehouse:
 
     def create_tables(self) -> list[str]:
         """Create every warehouse table that is absent, empty and typed."""
-        made = []
-        for name in WAREHOUSE_SCHEMAS:
-            if not self.exists(name):
-                empty = self.spark.createDataFrame([], self.schema(name))
-                w = empty.write.mode("errorifexists")
+        made = [name for name in WAREHOUSE_SCHEMAS if not self.exists(name)]
+
+        def create(name):
+            def step():
+                w = self.spark.createDataFrame([], self.schema(name)).write.mode("errorifexists")
                 if name in PARTITIONED:
                     w = w.partitionBy(*PARTITIONED[name])
                 w.parquet(self.path(name))
-                made.append(name)
+
+            return step
+
+        run_together(*[create(name) for name in made])
         return made
 
     def read(self, name: str) -> DataFrame:
