@@ -91,8 +91,8 @@ def parse_duration(col) -> Column:
 
     An integer text (ASCII digits, optional sign and surrounding spaces) is
     itself; ``H:M:S`` or ``M:S`` of integer parts is summed without range
-    checks; otherwise a decimal number truncated toward zero; blank or
-    anything else is NULL.  ANSI ``try_cast`` to long accepts exactly the
+    checks; otherwise a decimal number truncated toward zero; blank,
+    anything else, or a value beyond the long range is NULL.  ANSI ``try_cast`` to long accepts exactly the
     integer forms and rejects decimals and exponents.
     """
     c = _c(col)
@@ -102,8 +102,12 @@ def parse_duration(col) -> Column:
     def part(i):
         return F.get(parts, i).try_cast("long")
 
-    hms = part(0) * 3600 + part(1) * 60 + part(2)
-    ms = part(0) * 60 + part(1)
+    def times(c, k):
+        return F.try_multiply(c, F.lit(k).cast("long"))
+
+    # try_ arithmetic: an absurd hour part gives NULL instead of failing the query
+    hms = F.try_add(F.try_add(times(part(0), 3600), times(part(1), 60)), part(2))
+    ms = F.try_add(times(part(0), 60), part(1))
     return F.when(c.contains(":"), F.when(n == 3, hms).when(n == 2, ms)).otherwise(
         F.coalesce(c.try_cast("long"), truncated_number(c))
     )
