@@ -36,10 +36,10 @@ ALERTS_SCHEMA = T.StructType(
 def alert_levels(facts: DataFrame, as_of, days: int = 7, min_jobs: int = 3) -> DataFrame:
     """Alert level per machine over conformed facts started in the look-back."""
     rows = facts.filter(F.col("start_time") >= cutoff(as_of, days))
-    if "start_month" in facts.columns:
-        # months before the look-back are pruned at the scan
-        first = (as_datetime(as_of) - dt.timedelta(days=days)).replace(day=1).date()
-        rows = rows.filter(F.col("start_month") >= F.lit(first))
+    if "start_day" in facts.columns:
+        # days before the look-back are pruned at the scan
+        first = (as_datetime(as_of) - dt.timedelta(days=days)).date()
+        rows = rows.filter(F.col("start_day") >= F.lit(first))
     g = rows.groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("recent_jobs"),
         F.avg("maintenance_time").cast("double").alias("avg_maintenance_seconds"),
