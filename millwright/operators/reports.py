@@ -414,3 +414,29 @@ def downtime_period_breakdown(job_records: DataFrame, period: str = "month") ->
         "unplanned_seconds",
         F.try_divide(100.0 * F.col("planned_seconds"), F.nullif(all_down, F.lit(0))).alias("planned_share_percent"),
     )
+
+
+def operator_performance(job_records: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Per operator (employee id) over jobs started in the look-back: jobs,
+    machines run, parts, mean efficiency %, mean setup minutes and the share
+    of jobs with maintenance.  Rows without an employee id are left out."""
+    rows = _measures(
+        job_records.filter((F.col("start_time") >= cutoff(as_of, days)) & F.col("emp_id").isNotNull())
+    )
+    g = rows.groupBy("emp_id").agg(
+        F.count(F.lit(1)).alias("total_jobs"),
+        F.count_distinct("machine_id").alias("machines"),
+        F.sum("parts_produced").alias("total_parts_produced"),
+        F.avg("_eff").alias("_eavg"),
+        F.avg("setup_time").alias("_savg"),
+        F.sum("_mjob").alias("_mjobs"),
+    )
+    return g.select(
+        "emp_id",
+        "total_jobs",
+        "machines",
+        "total_parts_produced",
+        r2(100 * F.col("_eavg")).alias("efficiency_percent"),
+        r2(F.col("_savg") / 60).alias("avg_setup_minutes"),
+        _rate(F.col("_mjobs"), F.col("total_jobs")).alias("maintenance_rate_percent"),
+    )

@@ -143,3 +143,7 @@ def machine_period_rollup(spark: SparkSession, root: str, period: str = "week")
 
 def downtime_period_breakdown(spark: SparkSession, root: str, period: str = "month") -> DataFrame:
     return R.downtime_period_breakdown(_facts(spark, root), period)
+
+
+def operator_performance(spark: SparkSession, root: str, as_of=WAREHOUSE_AS_OF, days: int = 30) -> DataFrame:
+    return R.operator_performance(_facts(spark, root), as_of, days)
