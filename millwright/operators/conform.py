@@ -201,15 +201,16 @@ def latest_job_versions(joblog: DataFrame) -> DataFrame:
     """One current version per logical job key: the greatest ``log_id`` wins.
 
     Grouping treats a NULL ``job_number`` as one value, which is the
-    null-safe key.  ``max_by`` is a partial aggregate, so a busy machine's
-    keys combine on each executor before the shuffle.  Rows are already one
-    per ``log_id``, so ``versions`` is a plain count.
+    null-safe key.  Copies of a row are identical, so no separate
+    de-duplication pass is needed: ``versions`` counts the key's distinct
+    ids (a handful per key), and ``max_by`` is a partial aggregate, so a
+    busy machine's keys combine on each executor before the one shuffle.
     """
-    acc = conform_jobs(joblog)
-    return acc.groupBy("job_number", "machine_id", "start_time").agg(
+    c = conform_rows(joblog).filter(F.col("reject_reason").isNull())
+    return c.groupBy("job_number", "machine_id", "start_time").agg(
         F.max("log_id").alias("log_id"),
         F.max_by("state", "log_id").alias("state"),
-        F.count(F.lit(1)).alias("versions"),
+        F.size(F.collect_set("log_id")).cast("long").alias("versions"),
     )
 
 
