@@ -107,18 +107,22 @@ def conform_rows(rows: DataFrame, carry=()) -> DataFrame:
 
 def conform_jobs(joblog: DataFrame) -> DataFrame:
     """Accepted distinct rows of the job log as typed fact columns."""
-    c = conform_rows(distinct_log(joblog))
-    return c.filter(F.col("reject_reason").isNull()).select(*CONFORMED_COLUMNS)
+    # filter and project first: copies are identical, so de-duplicating the
+    # accepted rows afterwards gives the same rows with a smaller shuffle
+    c = conform_rows(joblog).filter(F.col("reject_reason").isNull()).select(*CONFORMED_COLUMNS)
+    return distinct_log(c)
 
 
 def reject_jobs(joblog: DataFrame) -> DataFrame:
     """Distinct rows that cannot be loaded, with the first reason that applies."""
-    c = conform_rows(distinct_log(joblog))
-    return c.filter(F.col("reject_reason").isNotNull()).select(
-        "log_id",
-        "reject_reason",
-        F.col("_raw_machine").alias("machine"),
-        F.col("_raw_state").alias("state"),
+    c = conform_rows(joblog).filter(F.col("reject_reason").isNotNull())
+    return distinct_log(
+        c.select(
+            "log_id",
+            "reject_reason",
+            F.col("_raw_machine").alias("machine"),
+            F.col("_raw_state").alias("state"),
+        )
     )
 
 
@@ -133,7 +137,7 @@ def job_metrics(joblog: DataFrame) -> DataFrame:
     down = sum((F.coalesce(F.col(c), F.lit(0)) for c in DOWNTIME_CATEGORIES), F.lit(0))
     dur = seconds_between("start_time", repair_end_time("end_time"))
     run = F.coalesce(F.col("running_time"), F.lit(0))
-    return distinct_log(joblog).select(
+    metrics = joblog.select(
         "log_id",
         F.greatest(down, F.lit(0)).cast("long").alias("total_downtime"),
         dur.alias("job_duration"),
@@ -141,6 +145,7 @@ def job_metrics(joblog: DataFrame) -> DataFrame:
         .when(dur.isNotNull(), F.lit(0.0))
         .alias("efficiency_percentage"),
     )
+    return distinct_log(metrics)
 
 
 def clean_machine_ids(joblog: DataFrame) -> DataFrame:
