@@ -67,9 +67,21 @@ def repair_end_time(col) -> Column:
     return F.when(F.year(c) >= 1970, c)
 
 
+def _second_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.date_part(F.lit("SECOND"), ts)
+
+
 def seconds_between(start, end) -> Column:
-    """Whole seconds from ``start`` to ``end``; NULL unless both exist."""
-    return F.timestamp_diff("SECOND", _c(start), _c(end))
+    """Whole seconds from ``start`` to ``end`` on the wall clock, truncated
+    toward zero; NULL unless both exist.
+
+    Built from the calendar day and the second of the day, so a session time
+    zone with a daylight-saving switch between the two times changes nothing
+    (``timestamp_diff`` reads times without zone in the session zone).
+    """
+    s, e = _c(start), _c(end)
+    days = F.datediff(F.to_date(e), F.to_date(s)).cast("decimal(20,6)")
+    return (days * 86400 + (_second_of_day(e) - _second_of_day(s))).cast("long")
 
 
 def text_flag(col) -> Column:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.cleaning import repair_end_time
+from millwright.functions.cleaning import repair_end_time, seconds_between
 from millwright.functions.metrics import efficiency, wall_clock_trunc
 from millwright.operators.quantiles import exact_percentile
 
@@ -232,7 +232,7 @@ def script_frame(joblog: DataFrame) -> DataFrame:
         guarded("running_time").alias("efficiency"),
         guarded("setup_time").alias("setup_ratio"),
         guarded("idle_time").alias("idle_ratio"),
-        F.timestamp_diff("SECOND", F.col("start_time"), end).cast("double").alias("actual_duration"),
+        seconds_between("start_time", end).cast("double").alias("actual_duration"),
         *calendar_columns(),
     )
 

@@ -59,3 +59,14 @@ def test_results_ignore_the_session_time_zone(spark, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert sorted(rows_of(utc), key=repr) == sorted(rows_of(other), key=repr)
+
+
+def test_durations_ignore_daylight_saving_in_the_session_zone(spark):
+    log = read_table(spark, data_root("sf0.01"), "joblog")
+    utc = conform.job_metrics(log).toPandas()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        local = conform.job_metrics(log).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(rows_of(utc), key=repr) == sorted(rows_of(local), key=repr)
