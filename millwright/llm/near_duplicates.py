@@ -8,8 +8,8 @@ Two texts are linked when their sets of word shingles overlap enough
 2. Bands of the signature put similar nodes into shared buckets.  Each node
    is first compared with the smallest node of its buckets only.
 3. Nodes of a bucket that are still in different groups are compared pair by
-   pair in blocks of bounded size.  Nothing is emitted for a pair unless it
-   survives the signature test.
+   pair in blocks of bounded size, likeliest pairs first.  A block returns
+   only links that join two groups, so it returns fewer rows than it reads.
 4. The signature test reads a few positions at a time and drops a pair as
    soon as the posterior probability of reaching the similarity falls below
    the miss probability.  Survivors are confirmed on the full shingle sets.
@@ -33,7 +33,7 @@ from millwright.llm.text import mix, shingle_sets, text_slices
 from millwright.llm.workspace import Workspace
 
 BLOCK_NODES = 512
-GROUP_ROWS = 20_000
+GROUP_ROWS = 4_000
 
 
 @dataclass(frozen=True)
@@ -135,7 +135,8 @@ def _bands(rule: NearDuplicateRule):
             for i in range(rule.band_rows):
                 keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + signs[:, i :: rule.band_rows])
             nodes = batch.column(0).take(pa.array(np.repeat(np.arange(len(signs)), rule.bands)))
-            yield pa.record_batch([pa.array(keys.ravel().view(np.int64)), nodes], ["bucket", "node"])
+            band = np.tile(np.arange(rule.bands, dtype=np.int32), len(signs))
+            yield pa.record_batch([pa.array(keys.ravel().view(np.int64)), pa.array(band), nodes], ["bucket", "band", "node"])
 
     return run
 
@@ -153,28 +154,57 @@ def _likely(rule: NearDuplicateRule):
     return run
 
 
-def _compare_block(rule: NearDuplicateRule):
-    """Pairs of different groups inside the buckets of one block that pass the signature test."""
+def _first_shared_band(left: np.ndarray, right: np.ndarray, rule: NearDuplicateRule) -> np.ndarray:
+    return (left == right).reshape(-1, rule.bands, rule.band_rows).all(2).argmax(1)
+
+
+def _reaches(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets without repeats reach the similarity."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
+def _join_groups(rule: NearDuplicateRule):
+    """Links between different groups inside the buckets of one block, one for any two groups it joins.
+
+    A pair is tried only in the first bucket that it shares.
+    """
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("bucket", kind="stable")
+        rows = rows.sort_values(["bucket", "node"], kind="stable")
         signs = _signatures(rows["signature"], rule.signature_size)
-        node, group, side = (rows[c].to_numpy() for c in ("node", "component", "side"))
-        pivot = (rows["node"] == rows["pivot"]).to_numpy()
+        node, group, side, band = (rows[c].to_numpy() for c in ("node", "component", "side", "band"))
+        sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
+        parent: dict = {}
+
+        def root(x):
+            while (up := parent.get(x, x)) != x:
+                parent[x] = parent.get(up, up)
+                x = up
+            return x
+
         edges = np.flatnonzero(np.diff(rows["bucket"].to_numpy())) + 1
-        found = []
+        links = []
         for first, last in zip(np.append(0, edges), np.append(edges, len(rows)), strict=True):
+            found = []
             for i in range(first, last):
-                # side 0 meets all later rows of its own block; sides 1 and 2 meet only each other
-                j = np.arange(i + 1, last) if side[i] == 0 else np.arange(first, last) if side[i] == 1 else []
-                j = np.asarray(j, np.int64)
-                j = j[(group[j] != group[i]) & ~pivot[j] & ((side[i] == 0) | (side[j] == 2))]
-                if pivot[i] or not len(j):
-                    continue
-                alive, matches = surviving_pairs(np.broadcast_to(signs[i], (len(j), signs.shape[1])), signs[j], rule)
-                other = node[j[alive]]
-                found.append(pd.DataFrame({"a": np.minimum(node[i], other), "b": np.maximum(node[i], other), "matches": matches}))
-        return pd.concat(found) if found else pd.DataFrame({"a": node[:0], "b": node[:0], "matches": np.zeros(0, np.int64)})
+                # Side 0 meets the later rows of its own part; sides 1 and 2 meet only each other.
+                j = np.arange(i + 1, last) if side[i] == 0 else np.arange(first, last) if side[i] == 1 else np.zeros(0, np.int64)
+                j = j[(group[j] != group[i]) & (side[j] == (0 if side[i] == 0 else 2))]
+                if len(j):
+                    alive, matches = surviving_pairs(np.broadcast_to(signs[i], (len(j), signs.shape[1])), signs[j], rule)
+                    j = j[alive]
+                    here = _first_shared_band(signs[i], signs[j], rule) == band[i]
+                    found.append(np.column_stack([matches[here], np.full(here.sum(), i), j[here]]))
+            pairs = np.concatenate(found) if found else np.zeros((0, 3), np.int64)
+            for _, i, j in pairs[np.argsort(-pairs[:, 0], kind="stable")]:
+                a, b = root(group[i]), root(group[j])
+                if a != b and _reaches(sets[i], sets[j], rule.percent):
+                    parent[a] = b
+                    links.append((node[i], node[j]))
+        return pd.DataFrame({"a": [x for x, _ in links], "b": [y for _, y in links]}).astype(node.dtype)
 
     return run
 
@@ -184,11 +214,10 @@ def _overlap(rule: NearDuplicateRule):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(x) + len(y) - len(np.union1d(x, y)) if min(len(x), len(y)) * 100 >= rule.percent * max(len(x), len(y)) else 0
-                linked.append(100 * both >= rule.percent * (len(x) + len(y) - both))
+            linked = [
+                _reaches(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), rule.percent)
+                for x, y in zip(batch.column(2), batch.column(3), strict=True)
+            ]
             keep = pa.array(linked, pa.bool_())
             yield pa.record_batch([batch.column(i).filter(keep) for i in (0, 1)], ["a", "b"])
 
@@ -229,7 +258,7 @@ def near_duplicates(
         "nodes",
     )
 
-    bands = nodes.select("node", "signature").mapInArrow(_bands(rule), f"bucket long, node {id_type}")
+    bands = nodes.select("node", "signature").mapInArrow(_bands(rule), f"bucket long, band int, node {id_type}")
     shared = bands.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members")).where("members > 1")
     members = space.save(bands.join(shared, "bucket"), "members")
     wanted = members.select("node").distinct()
@@ -238,38 +267,13 @@ def near_duplicates(
     )
     pair = f"a {id_type}, b {id_type}"
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return _with_both(pairs, sets, "shingles").mapInArrow(_overlap(rule), pair)
-
     stars = members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    links = space.save(confirmed(_with_both(stars, nodes, "signature").mapInArrow(_likely(rule), pair)), "links-0")
-    groups = connected_components(links, space, "groups-0")
-
-    open_pairs = space.save(_open_pairs(members, nodes, groups, rule, id_type), "open-pairs")
-    tries, turn = 4, 0
-    while True:
-        # The likeliest pairs between two groups come first: one link makes the others needless.
-        turn += 1
-        label = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
-        apart = (
-            open_pairs.join(label("a"), "a", "left")
-            .join(label("b"), "b", "left")
-            .withColumns({f"group_{end}": F.coalesce(f"group_{end}", end) for end in ("a", "b")})
-            .where("group_a <> group_b")
-            .withColumns({"low": F.least("group_a", "group_b"), "high": F.greatest("group_a", "group_b")})
-        )
-        apart = space.save(apart.select("a", "b", "matches", "low", "high"), f"apart-{turn}")
-        if apart.isEmpty():
-            break
-        ranked = apart.selectExpr("*", "row_number() over (partition by low, high order by matches desc, a, b) as place")
-        tried = space.save(ranked.where(F.col("place") <= tries).select("a", "b"), f"tried-{turn}")
-        more = space.save(confirmed(tried), f"links-{turn}")
-        if not more.isEmpty():
-            links = links.union(more)
-            groups = connected_components(links, space, f"groups-{turn}")
-        open_pairs = apart.join(tried, ["a", "b"], "left_anti").select("a", "b", "matches")
-        tries *= 16
-    space.drop("sets", "members")
+    likely = _with_both(stars, nodes, "signature").mapInArrow(_likely(rule), pair)
+    links = space.save(_with_both(likely, sets, "shingles").mapInArrow(_overlap(rule), pair), "star-links")
+    groups = connected_components(links, space, "star-groups")
+    more = space.save(_links_between_groups(members, nodes.join(sets, "node"), groups, rule, pair), "more-links")
+    groups = connected_components(links.union(more), space, "groups")
+    space.drop("sets", "members", "star-links", "more-links")
 
     component = nodes.join(groups, "node", "left").select("key_a", "key_b", F.coalesce("component", "node").alias("component"))
     known = F.col("node").isNotNull()
@@ -285,28 +289,25 @@ def near_duplicates(
     )
 
 
-def _open_pairs(members: DataFrame, nodes: DataFrame, groups: DataFrame, rule: NearDuplicateRule, id_type: str) -> DataFrame:
-    """Likely pairs of nodes that share a bucket but not yet a group, with their equal signature positions."""
+def _links_between_groups(members: DataFrame, profiles: DataFrame, groups: DataFrame, rule: NearDuplicateRule, pair: str) -> DataFrame:
+    """Links that join different groups among nodes sharing a bucket; ``profiles`` has every node's signature and set."""
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
     rows = placed.join(mixed, "bucket")
     total = rows.count()
-    # Small buckets share a block; a large one is cut into parts, and every two parts meet in a block.
+    # Small buckets share a shelf; a large one is cut into parts, and every two parts meet in a block.
     parts = F.ceil(F.col("members") / BLOCK_NODES).cast("int")
     own = F.pmod(F.xxhash64("node"), parts).cast("int")
-    block = lambda other: F.struct(
-        F.least(own, other).alias("i"),
-        F.greatest(own, other).alias("j"),
-        F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side"),
-    )
-    blocks = (
+
+    def block(other: F.Column) -> F.Column:
+        side = F.when(own == other, 0).when(own < other, 1).otherwise(2)
+        return F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j"), side.alias("side"))
+
+    return (
         rows.withColumn("block", F.explode(F.transform(F.sequence(F.lit(0), parts - 1), block)))
         .withColumn("shelf", F.when(parts > 1, F.col("bucket")).otherwise(F.pmod("bucket", F.lit(total // GROUP_ROWS + 1))))
-        .select("shelf", "block.*", "bucket", "node", "pivot", "component")
-    )
-    return (
-        blocks.join(nodes.select("node", "signature"), "node")
+        .select("shelf", "block.*", "bucket", "band", "node", "component")
+        .join(profiles, "node")
         .groupBy("shelf", "i", "j")
-        .applyInPandas(_compare_block(rule), f"a {id_type}, b {id_type}, matches long")
-        .distinct()
+        .applyInPandas(_join_groups(rule), pair)
     )
