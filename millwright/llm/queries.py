@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.llm.language_model import score_corpus
 from millwright.llm.near_duplicates import near_duplicates
 from millwright.llm.packing import pack_documents
 from millwright.llm.quality import fit_quality
+from millwright.llm.quality_rules import fit_references, judge_documents
 from millwright.llm.scoring import score_texts
 from millwright.llm.toxicity import fit_toxicity, labelled_sample
+from millwright.llm.url_filter import judge_urls, prefix_rule, word_rule
 from millwright.sources.tables import read_table
 
 
@@ -49,3 +52,38 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents as pieces of training sequences of 2,048 tokens."""
     return pack_documents(read_table(spark, root, "documents"), byte_tokenizer())
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    held_out = _fold(7) == 2
+    scored = score_corpus(read_table(spark, root, "documents"), training=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Repetition and length counts of every document, and whether it passes them and looks like its language."""
+    documents = read_table(spark, root, "documents")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judge_documents(documents, fit_references(documents)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & F.col("usual")).alias("kept"), "class_distance", "word_distance",
+    )
+
+
+URL_RULES = [
+    prefix_rule("com/", "allow"),
+    prefix_rule("example.com/en/", "block"),
+    prefix_rule("www.example.com/en/", "allow"),
+    prefix_rule("net/es/", "block"),
+    prefix_rule("net/fr/", "block"),
+]
+# Hosts of gambling and advertising pages, where no other rule decides.
+HOST_WORDS = [word_rule(word, "block") for word in ("casino", "ads", "porn", "betting")]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule."""
+    judged = judge_urls(read_table(spark, root, "pages").select("page_id", "url"), URL_RULES + HOST_WORDS)
+    named = F.col("rule").isin([rule.name for rule in URL_RULES])
+    return judged.select("page_id", "host", "path", F.when(named, F.col("rule")).alias("rule"), "verdict")
