@@ -7,14 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.llm.html_text import extract_main_text, fit_on_pages
 from millwright.llm.language_model import score_corpus
 from millwright.llm.near_duplicates import near_duplicates
 from millwright.llm.packing import pack_documents
 from millwright.llm.quality import fit_quality
 from millwright.llm.quality_rules import fit_references, judge_documents
 from millwright.llm.scoring import score_texts
+from millwright.llm.sentencepiece_codec import encode_documents
 from millwright.llm.toxicity import fit_toxicity, labelled_sample
 from millwright.llm.url_filter import judge_urls, prefix_rule, word_rule
+from millwright.llm.vector_search import nearest_neighbours
 from millwright.sources.tables import read_table
 
 
@@ -87,3 +90,24 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     judged = judge_urls(read_table(spark, root, "pages").select("page_id", "url"), URL_RULES + HOST_WORDS)
     named = F.col("rule").isin([rule.name for rule in URL_RULES])
     return judged.select("page_id", "host", "path", F.when(named, F.col("rule")).alias("rule"), "verdict")
+
+
+def neighbour_lists(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def piece_encodings(spark: SparkSession, root: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives the text back."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    encoded = encode_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", "exact")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every page, without menus, adverts, comments and other furniture."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    # The url travels with the id, so no join is needed.
+    keyed = pages.select(F.struct("page_id", "url").alias("page"), "html")
+    texts = extract_main_text(keyed, fit_on_pages(pages), id_column="page")
+    return texts.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
