@@ -21,7 +21,7 @@ from millwright.llm.text import TextSlice, text_slices
 from millwright.llm.workspace import Workspace
 
 ORDER = 5
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 32 << 20
 END = 0xFF  # never a byte of UTF-8
 
 
@@ -129,32 +129,32 @@ def score_corpus(documents: DataFrame, *, id_column: str = "doc_id", text_column
 
     asked = space.save(chunked.groupBy("chunk").applyInArrow(ask, "chunk long, is_gram boolean, key long, n long"), "asked")
 
-    # A word or sequence has one row per chunk at most, so no key is hot here.
-    words = space.save(asked.where("not is_gram").selectExpr("chunk", "key", "sum(n) over (partition by key) as total"), "words")
-    distinct = asked.where("not is_gram and n > 0").select("key").distinct().count()
-    ends = texts.where("learn").count()
-    tokens = (asked.where("not is_gram").agg(F.sum("n")).first()[0] or 0) + ends
-    kinds = distinct + (ends > 0)
-
     last_two = asked.where("is_gram and n > 0").groupBy(F.expr("key & 65535").alias("pair")).agg(F.sum("n").alias("n")).collect()
     pairs = np.zeros(1 << 16)
     pairs[[row["pair"] for row in last_two]] = [row["n"] for row in last_two]
     shared = documents.sparkSession.sparkContext.broadcast(pairs.reshape(256, 256))
 
     def answer(table: pa.Table) -> pa.Table:
-        keys, at = np.unique(table["key"].to_numpy().view(np.uint64), return_inverse=True)
-        logs = gram_log_probabilities(keys, np.bincount(at, table["n"].to_numpy(), len(keys)), shared.value)
-        return pa.table({"chunk": table["chunk"], "key": table["key"], "value": logs[at]})
-
-    shelf = F.pmod(F.xxhash64(F.expr("shiftright(key, 8) & 65535")), F.lit(size // CHUNK_BYTES + 8))
-    grams = (
-        asked.where("is_gram").select(shelf.alias("shelf"), "chunk", "key", "n").groupBy("shelf").applyInArrow(answer, "chunk long, key long, value double")
-    )
+        """Counts of words, or log probabilities of byte sequences, for every chunk that asked."""
+        keys, first, at = np.unique(table["key"].to_numpy().view(np.uint64), return_index=True, return_inverse=True)
+        values = np.bincount(at, table["n"].to_numpy(), len(keys))
+        is_gram = table["is_gram"]
+        new = np.zeros(len(table), bool)
+        new[first] = values > 0
+        if is_gram[0].as_py():
+            values = gram_log_probabilities(keys, values, shared.value)
+        return pa.table({"chunk": table["chunk"], "is_gram": is_gram, "key": table["key"], "value": values[at], "new": new})
+
+    # A word or sequence has one row per chunk at most.  Sequences of one context stay together.
+    shelves = F.lit(size // CHUNK_BYTES + 8)
+    shelf = F.when(F.col("is_gram"), F.pmod(F.xxhash64(F.expr("shiftright(key, 8) & 65535")), shelves)).otherwise(-1 - F.pmod("key", shelves))
     answers = space.save(
-        grams.withColumn("is_gram", F.lit(True)).unionByName(words.select("chunk", "key", F.col("total").cast("double").alias("value"), F.lit(False).alias("is_gram"))),
-        "answers",
+        asked.withColumn("shelf", shelf).groupBy("shelf").applyInArrow(answer, "chunk long, is_gram boolean, key long, value double, new boolean"), "answers"
     )
-    space.drop("asked", "words")
+    ends = texts.where("learn").count()
+    tokens = (asked.where("not is_gram").agg(F.sum("n")).first()[0] or 0) + ends
+    kinds = answers.where("new and not is_gram").count() + (ends > 0)
+    space.drop("asked")
     floor = tokens + kinds + 1
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -177,7 +177,7 @@ def score_corpus(documents: DataFrame, *, id_column: str = "doc_id", text_column
 
     scored = (
         chunked.groupBy("chunk")
-        .cogroup(answers.groupBy("chunk"))
+        .cogroup(answers.drop("new").groupBy("chunk"))
         .applyInArrow(score, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     )
     return scored.withColumnRenamed("id", id_column)
