@@ -95,7 +95,11 @@ def truncated_number(col) -> Column:
     Out-of-range values give NULL.
     """
     s = strip_ws(col)
-    return F.when(s.rlike(_DECIMAL), s.try_cast("double").try_cast("long"))
+    plain = F.regexp_replace(s, r"\..*$", "")
+    # Exact digits where there is no exponent; an exponent needs the wider decimal.
+    exact = F.when(F.regexp_replace(plain, "[+-]", "") == "", F.lit(0).cast("long")).otherwise(plain.try_cast("long"))
+    with_exponent = F.when(F.abs(s.try_cast("double")) < 2.0**63, F.floor(F.abs(s.try_cast("double"))).try_cast("long") * F.signum(s.try_cast("double")).cast("long"))
+    return F.when(s.rlike(_DECIMAL), F.when(s.rlike("[eE]"), with_exponent).otherwise(exact))
 
 
 def parse_duration(col) -> Column:

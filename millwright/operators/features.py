@@ -103,7 +103,7 @@ def rolling_means(
     preceding: int = 6,
     bucket: str = "hour",
 ) -> DataFrame:
-    """Mean of each value over a row and up to ``preceding`` rows before it.
+    """Mean of each value over a row and up to ``preceding`` rows before it, NULLs left out.
 
     Rows of a machine are ordered by ``start_time``, then ``job_number``
     (NULL first), then ``id``.  The window is evaluated inside time buckets
@@ -124,8 +124,8 @@ def rolling_means(
     w_all = Window.partitionBy(*part)
     f = f.withColumn("_rn", F.row_number().over(w_order)).withColumn("_n", F.count(F.lit(1)).over(w_all))
     for n, src in zip(names, srcs):
-        f = f.withColumn(f"_s_{n}", F.sum(src).over(w_frame))
-    f = f.withColumn("_c", F.count(F.lit(1)).over(w_frame))
+        f = f.withColumn(f"_s_{n}", F.coalesce(F.sum(src).over(w_frame), F.lit(0)))
+        f = f.withColumn(f"_c_{n}", F.count(src).over(w_frame))
 
     # halo: last `preceding` rows of each bucket, then of the buckets before
     tails = f.filter(F.col("_rn") > F.col("_n") - preceding).groupBy(*part).agg(
@@ -143,7 +143,9 @@ def rolling_means(
     take = F.lit(preceding + 1) - F.col("_rn")
     h = F.coalesce(F.col("_halo"), F.array())
     need = F.slice(h, F.greatest(F.size(h) - take + 1, F.lit(1)), take)
-    h_count = F.when(take > 0, F.size(need)).otherwise(F.lit(0))
+
+    def h_count(i):
+        return F.when(take > 0, F.size(F.filter(need, lambda x: x[f"v{i}"].isNotNull()))).otherwise(F.lit(0))
 
     def h_sum(i):
         return F.when(
@@ -153,12 +155,12 @@ def rolling_means(
 
     head = head.select(
         "*",
-        *[((F.col(f"_s_{n}") + h_sum(i)) / (F.col("_c") + h_count)).alias(n) for i, n in enumerate(names)],
+        *[F.try_divide(F.col(f"_s_{n}") + h_sum(i), F.col(f"_c_{n}") + h_count(i)).alias(n) for i, n in enumerate(names)],
     ).drop("_halo")
     body = f.filter(F.col("_rn") > preceding).select(
-        "*", *[(F.col(f"_s_{n}") / F.col("_c")).alias(n) for n in names]
+        "*", *[F.try_divide(F.col(f"_s_{n}"), F.col(f"_c_{n}")).alias(n) for n in names]
     )
-    helper = ["_bk", "_rn", "_n", "_c"] + [f"_s_{n}" for n in names]
+    helper = ["_bk", "_rn", "_n"] + [f"_{kind}_{n}" for n in names for kind in "sc"]
     return head.unionByName(body).drop(*helper)
 
 

@@ -100,14 +100,15 @@ def merge_batch(
         # placeholder dimensions for ids first seen in this batch
         machines = D.infer_machines(touched, wh.read("machines"))
         operators = D.infer_operators(accepted, wh.read("operators"), known_col="emp_id")
-        # four independent writes: each reads staged rows or a table it does
-        # not write, so they run as concurrent jobs
+        # independent writes: each reads staged rows or a table it does not
+        # write, so they run as concurrent jobs; facts come last because they
+        # move the high-water mark
         run_together(
-            lambda: wh.store_facts(merged.drop("_touched"), staged_input=True),
-            lambda: wh.publish_partitions("downtime_records", new_downtime),
+            lambda: wh.publish_partitions("downtime_records", new_downtime, days=days),
             lambda: _insert_dimension(wh, "machines", machines, "machine_id", load_time),
             lambda: _insert_dimension(wh, "operators", operators, "emp_id", load_time),
         )
+        wh.store_facts(merged.drop("_touched"), staged_input=True)
         inserted, accepted_rows, failed_rows = (
             counts["inserted_keys"],
             counts["accepted_rows"],
@@ -136,15 +137,30 @@ def sync_jobs(
     start_date=None,
     lookback: int = 0,
     audit: SyncAudit | None = None,
+    machine: str | None = None,
+    incremental: bool = True,
 ) -> SyncAudit:
     """Incremental job sync: rows started at or after ``start_date``, else at
-    or after the fact table's latest start minus ``lookback`` seconds."""
+    or after the fact table's latest start minus ``lookback`` seconds.
+
+    A sync that stopped halfway left its own mark; the next one starts there,
+    so it loses nothing that was only partly published.  ``machine`` (a raw
+    value of the log) limits the sync to one machine; ``incremental=False`` reads the whole
+    log again, whatever is loaded.
+    """
     audit = audit or SyncAudit("jobs", "joblog")
-    mark = start_date if start_date is not None else high_water_mark(wh, lookback)
+    mark = dt.datetime.fromisoformat(start_date) if isinstance(start_date, str) else start_date
+    if mark is None and incremental:
+        mark = high_water_mark(wh, lookback)
+        for earlier in wh.unfinished_marks():
+            mark = None if earlier is None or mark is None else min(mark, earlier)
     batch = joblog
     if mark is not None:
         batch = batch.filter(F.col("start_time") >= ts_literal(mark))
+    if machine is not None:
+        batch = batch.filter(F.col("machine") == machine)
     try:
+        wh.begin_sync(audit.sync_id, mark, whole=machine is None)
         merge_batch(wh, C.distinct_log(batch), audit)
         audit.finish()
     except Exception as exc:  # the audit row records the failure
@@ -160,10 +176,16 @@ def sync_jobs(
 
 def seeded_warehouse(spark: SparkSession, root: str, warehouse: str | None) -> Warehouse:
     """The warehouse at ``warehouse``; an empty fact table first adopts
-    ``root``'s existing ``job_records``."""
+    ``root``'s existing ``job_records``.
+
+    A seed that was interrupted is repeated: it replaces the days it wrote.
+    """
     wh = open_warehouse(spark, warehouse)
-    if wh.read("job_records").limit(1).count() == 0:
+    begun, done = wh.exists("_seed/begun"), wh.exists("_seed/done")
+    if (begun and not done) or wh.read("job_records").isEmpty():
+        spark.range(1).write.mode("overwrite").parquet(wh.path("_seed/begun"))
         adopt_facts(wh, read_table(spark, root, "job_records"))
+        spark.range(1).write.mode("overwrite").parquet(wh.path("_seed/done"))
     return wh
 
 
@@ -173,17 +195,27 @@ def incremental_job_sync(
     warehouse: str | None = None,
     start_date=None,
     lookback: int = 0,
+    machine: str | None = None,
+    incremental: bool = True,
 ) -> DataFrame:
     """Merge job-log rows started since the warehouse's high-water mark.
 
     The warehouse starts from ``root``'s ``job_records`` when it is empty.
-    Returns the fact table afterwards.
+    ``machine`` and ``incremental`` are those of ``sync_jobs``.  Returns the
+    fact table afterwards.
     """
     wh = seeded_warehouse(spark, root, warehouse)
-    sync_jobs(wh, read_table(spark, root, "joblog"), start_date, lookback)
+    sync_jobs(wh, read_table(spark, root, "joblog"), start_date, lookback, machine=machine, incremental=incremental)
     return wh.facts()
 
 
+def job_resync(
+    spark: SparkSession, root: str, warehouse: str | None = None, machine: str | None = None
+) -> DataFrame:
+    """Merge the complete job log, or one machine's part of it, into the filled warehouse."""
+    return incremental_job_sync(spark, root, warehouse, machine=machine, incremental=False)
+
+
 def full_job_load(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Initial load of the whole job log into an empty warehouse."""
     wh = open_warehouse(spark, warehouse)
@@ -196,16 +228,18 @@ def full_job_load(spark: SparkSession, root: str, warehouse: str | None = None)
 def warehouse_write(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Create the typed tables and store ``root``'s fact rows by start month."""
     wh = open_warehouse(spark, warehouse)
-    wh.store_facts(read_table(spark, root, "job_records"))
+    wh.replace_months("job_records", M.with_partitions(read_table(spark, root, "job_records").select(*FACT_COLUMNS)))
     return wh.read("job_records").drop("start_day")
 
 
 # ------------------------------------------------------------- dimensions
 
 
-def sync_machines(wh: Warehouse, master: DataFrame | None, joblog: DataFrame) -> SyncAudit:
-    """Upsert machines from a machine master, or from the job log's raw ids."""
-    audit = SyncAudit("machines", "equipment" if master is not None else "joblog")
+def sync_machines(
+    wh: Warehouse, master: DataFrame | None, joblog: DataFrame | None, audit: SyncAudit | None = None
+) -> SyncAudit:
+    """Upsert machines from a machine master, or else from the job log's raw ids."""
+    audit = audit or SyncAudit("machines", "equipment" if master is not None else "joblog")
     load_time = ts_literal(audit.start_time)
     try:
         if master is not None:
@@ -238,8 +272,10 @@ def sync_machines(wh: Warehouse, master: DataFrame | None, joblog: DataFrame) ->
         audit.processed, audit.failed, audit.inserted = int(processed), int(failed), int(inserted)
         audit.updated = audit.processed - audit.failed - audit.inserted
         audit.finish()
-    except Exception as exc:
+    except Exception as exc:  # the audit row records the failure
         audit.finish(error=f"{type(exc).__name__}: {exc}"[:2000])
+        wh.log_sync(audit)
+        raise
     wh.log_sync(audit)
     return audit
 
@@ -248,9 +284,9 @@ def _count_inserts(wh: Warehouse, actions: DataFrame) -> int:
     return int(actions.filter(F.col("_action") == M.INSERT).count())
 
 
-def sync_operators(wh: Warehouse, joblog: DataFrame) -> SyncAudit:
+def sync_operators(wh: Warehouse, joblog: DataFrame, audit: SyncAudit | None = None) -> SyncAudit:
     """Upsert operators from employees seen in the job log (newest job wins)."""
-    audit = SyncAudit("operators", "joblog")
+    audit = audit or SyncAudit("operators", "joblog")
     load_time = ts_literal(audit.start_time)
     try:
         seen = joblog.filter(F.col("emp_id").isNotNull() & (F.col("emp_id") != ""))
@@ -269,8 +305,10 @@ def sync_operators(wh: Warehouse, joblog: DataFrame) -> SyncAudit:
         audit.processed, audit.inserted, audit.failed = int(processed), int(inserted), 0
         audit.updated = audit.processed - audit.inserted
         audit.finish()
-    except Exception as exc:
+    except Exception as exc:  # the audit row records the failure
         audit.finish(error=f"{type(exc).__name__}: {exc}"[:2000])
+        wh.log_sync(audit)
+        raise
     wh.log_sync(audit)
     return audit
 
@@ -282,7 +320,7 @@ def _machine_view(wh: Warehouse) -> DataFrame:
 def sync_machines_from_equipment(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Upsert the machine dimension from the machine master (``equipment``)."""
     wh = open_warehouse(spark, warehouse)
-    sync_machines(wh, read_table(spark, root, "equipment"), read_table(spark, root, "joblog"))
+    sync_machines(wh, read_table(spark, root, "equipment"), None)
     return _machine_view(wh)
 
 
@@ -313,16 +351,25 @@ def sync_all_stages(spark: SparkSession, root: str, warehouse: str | None = None
     stop later ones.  One row per stage with its audit counters."""
     wh = seeded_warehouse(spark, root, warehouse)
     joblog = read_table(spark, root, "joblog")
+    master = _machine_master(spark, root)
     audits = [
-        sync_machines(wh, _machine_master(spark, root), joblog),
-        sync_operators(wh, joblog),
+        SyncAudit("machines", "equipment" if master is not None else "joblog"),
+        SyncAudit("operators", "joblog"),
+        SyncAudit("jobs", "joblog"),
     ]
-    jobs = SyncAudit("jobs", "joblog")
-    try:
-        sync_jobs(wh, joblog, audit=jobs)
-    except Exception:
-        pass  # recorded in the stage's audit row; later stages still report
-    audits.append(jobs)
+    for audit, stage in zip(
+        audits,
+        (
+            lambda a: sync_machines(wh, master, joblog, a),
+            lambda a: sync_operators(wh, joblog, a),
+            lambda a: sync_jobs(wh, joblog, audit=a),
+        ),
+        strict=True,
+    ):
+        try:
+            stage(audit)
+        except Exception:
+            pass  # recorded in the stage's audit row; later stages still report
     overall = "success" if all(a.status == "completed" for a in audits) else "partial_failure"
     rows = [
         (a.sync_type, a.processed, a.inserted, a.updated, a.failed, a.status, overall) for a in audits
@@ -370,21 +417,47 @@ def batch_plan(joblog: DataFrame, batch_size: int) -> DataFrame:
     return spans.select("log_id", F.col("batch_no").cast("long"), (hi - lo).cast("long").alias("_copies"))
 
 
+def _plan_backfill(wh: Warehouse, joblog: DataFrame, batch_size: int, run_name: str) -> tuple[DataFrame, int]:
+    """The stored batches of a backfill, extended by rows that arrived since, and their number.
+
+    Every part of the plan keeps the batch size it was made with, so a later
+    call with another size changes only the batches of new rows.  A part
+    counts once it is completely written.
+    """
+    spark, part, n_batches, last_id, parts = wh.spark, 0, 0, None, []
+
+    def stored(part: int) -> DataFrame:
+        return spark.read.parquet(wh.path(f"_backfill/{run_name}/plan-{part}"))
+
+    while wh.exists(f"_backfill/{run_name}/plan-{part}/_SUCCESS"):
+        parts.append(stored(part))
+        ends = parts[-1].agg(F.max("log_id"), F.max("batches")).collect()[0]
+        last_id, n_batches, part = ends[0], ends[1] or n_batches, part + 1
+    fresh = joblog if last_id is None else joblog.filter(F.col("log_id") > last_id)
+    if not parts or not fresh.isEmpty():
+        plan = batch_plan(fresh, batch_size).withColumn("batch_no", F.col("batch_no") + n_batches)
+        total = fresh.count()
+        n_batches += total // batch_size + 1
+        plan.withColumn("batches", F.lit(n_batches)).write.mode("overwrite").parquet(
+            wh.path(f"_backfill/{run_name}/plan-{part}")
+        )
+        parts.append(stored(part))
+    plan = parts[0]
+    for more in parts[1:]:
+        plan = plan.unionByName(more)
+    return plan.drop("batches"), n_batches
+
+
 def backfill(
     wh: Warehouse, joblog: DataFrame, batch_size: int = 5000, run_name: str = "backfill"
 ) -> DataFrame:
     """Drain the whole job log in batches of at most ``batch_size`` stored
     rows by increasing ``log_id``, merging each batch and logging one audit
     row per batch.  A rerun with the same ``run_name`` resumes after the
-    last completed batch.  Returns one row of totals.
+    last completed batch and also takes rows logged since.  Returns one row
+    of totals.
     """
-    spark = wh.spark
-    plan_path = wh.path(f"_backfill/{run_name}/plan")
-    if not wh.exists(f"_backfill/{run_name}/plan"):
-        batch_plan(joblog, batch_size).write.mode("errorifexists").parquet(plan_path)
-    plan = spark.read.parquet(plan_path)
-    total_rows = plan.agg(F.coalesce(F.sum("_copies"), F.lit(0))).collect()[0][0]
-    n_batches = int(total_rows) // batch_size + 1
+    plan, n_batches = _plan_backfill(wh, joblog, batch_size, run_name)
     prefix = f"{run_name}:"
     done = {
         r["sync_id"]
@@ -413,7 +486,7 @@ def backfill(
             wh.log_sync(audit)
             raise
         wh.log_sync(audit)
-    logs = wh.read("sync_logs").filter(F.col("sync_id").startswith(prefix))
+    logs = wh.read("sync_logs").filter(F.col("sync_id").startswith(prefix) & (F.col("status") == "completed"))
     return logs.agg(
         F.lit(n_batches).cast("long").alias("batches"),
         F.coalesce(F.sum("records_processed"), F.lit(0)).cast("long").alias("processed"),
@@ -438,5 +511,6 @@ def downtime_upsert(spark: SparkSession, root: str, warehouse: str | None = None
     load_time = ts_literal(SyncAudit("downtime", "job_records").start_time)
     facts = wh.facts()
     existing = wh.read("downtime_records")
-    wh.publish_partitions("downtime_records", M.replace_downtime(existing, facts, load_time))
+    days = [r[0] for r in existing.select("start_day").distinct().collect()]
+    wh.publish_partitions("downtime_records", M.replace_downtime(existing, facts, load_time), days=days)
     return wh.read("downtime_records").select("job_id", "downtime_type", "duration", "percentage_of_job", "is_planned")

@@ -22,6 +22,9 @@ from millwright.operators.merge import PARTITION_COLS, with_partitions
 from millwright.schemas import FACT_COLUMNS, REJECTS_SCHEMA, SYNC_LOGS_SCHEMA, WAREHOUSE_SCHEMAS
 from millwright.sources.tables import path_exists
 
+# Where running and finished job syncs began to read.
+SYNC_MARKS = "sync_id string, mark timestamp_ntz, whole boolean, started timestamp_ntz"
+
 PARTITIONED = {"job_records": PARTITION_COLS, "downtime_records": PARTITION_COLS}
 
 
@@ -38,7 +41,7 @@ def run_together(*steps) -> list:
     """
     if len(steps) <= 1:
         return [step() for step in steps]
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=min(8, len(steps))) as pool:
         futures = [pool.submit(step) for step in steps]
         return [f.result() for f in futures]
 
@@ -118,8 +121,11 @@ class Warehouse:
     def _staging(self, name: str) -> str:
         return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
 
-    def publish_partitions(self, name: str, rows: DataFrame, staged_input: bool = False) -> None:
-        """Replace the days present in ``rows``; other days stay untouched.
+    def publish_partitions(
+        self, name: str, rows: DataFrame, staged_input: bool = False, days: list[dt.date] | None = None
+    ) -> None:
+        """Replace the days present in ``rows``; other days stay untouched,
+        except that those of ``days`` without any row left become empty.
 
         Rows are first written to staging so the publish never reads the
         table it overwrites; ``staged_input`` says ``rows`` already come from
@@ -138,6 +144,36 @@ class Warehouse:
             .partitionBy(*PARTITION_COLS)
             .parquet(self.path(name))
         )
+        if days:
+            filled = {r[0] for r in source.select("start_day").distinct().collect()}
+            self._empty_days(name, [day for day in days if day is not None and day not in filled])
+
+    def _empty_days(self, name: str, days: list[dt.date]) -> None:
+        """Overwrite stored days with no rows."""
+        columns = T.StructType([f for f in self.schema(name) if f.name not in PARTITION_COLS])
+        none = self.spark.createDataFrame([], columns)
+        folders = [f"{name}/start_month={day.replace(day=1)}/start_day={day}" for day in days]
+        run_together(
+            *[lambda f=f: none.write.mode("overwrite").parquet(self.path(f)) for f in folders if self.exists(f)]
+        )
+
+    def replace_months(self, name: str, rows: DataFrame) -> None:
+        """Replace every month present in ``rows`` as a whole; other months stay untouched."""
+        staged = self.spark.read.schema(self.schema(name)).parquet(self.stage(name, rows))
+        months = [r[0] for r in staged.select("start_month").distinct().collect()]
+
+        def write(month):
+            value = "__HIVE_DEFAULT_PARTITION__" if month is None else month
+            return lambda: (
+                _by_day(staged.filter(F.col("start_month").eqNullSafe(F.lit(month))))
+                .drop("start_month")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
+                .partitionBy("start_day")
+                .parquet(self.path(f"{name}/start_month={value}"))
+            )
+
+        run_together(*[write(month) for month in months])
 
     def publish_state(self, name: str, rows: DataFrame) -> None:
         """Replace the days of a day-partitioned table of any schema."""
@@ -194,10 +230,39 @@ class Warehouse:
         )
 
     def quarantine(self, rejects: DataFrame, run_id: str) -> None:
+        """Store the rejected rows of a run; a repeated run replaces its own."""
         out = rejects.select("log_id", "reject_reason", "machine", "state").withColumn(
             "run_id", F.lit(run_id)
         )
-        out.select(*REJECTS_SCHEMA.fieldNames()).write.mode("append").parquet(self.path("rejected_jobs"))
+        (
+            out.select(*REJECTS_SCHEMA.fieldNames())
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_id")
+            .parquet(self.path("rejected_jobs"))
+        )
+
+    def begin_sync(self, sync_id: str, mark, whole: bool) -> None:
+        """Note from which start time a sync reads, before it publishes anything.
+
+        ``whole`` is False for a sync of some machines only: the rows of
+        other machines after ``mark`` are still to come.
+        """
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        row = self.spark.createDataFrame([(sync_id, mark, whole, now)], SYNC_MARKS)
+        row.write.mode("append").parquet(self.path("_sync_marks"))
+
+    def unfinished_marks(self) -> list:
+        """Start times from which later syncs have to read again (None: all rows), oldest sync first."""
+        if not self.exists("_sync_marks"):
+            return []
+        marks = self.spark.read.schema(SYNC_MARKS).parquet(self.path("_sync_marks"))
+        completed = self.read("sync_logs").filter("status = 'completed'").select("sync_id").distinct()
+        last = marks.filter("whole").join(completed, "sync_id", "left_semi").agg(F.max("started")).collect()[0][0]
+        since = marks if last is None else marks.filter(F.col("started") > F.lit(last))
+        # One row is enough: the earliest mark covers the others.
+        first = since.agg(F.count("*").alias("n"), F.count_if(F.col("mark").isNull()).alias("all"), F.min("mark").alias("mark")).collect()[0]
+        return [] if not first["n"] else [None if first["all"] else first["mark"]]
 
     def log_sync(self, audit: "SyncAudit") -> DataFrame:
         """Append one audit row and return it."""
