@@ -178,12 +178,12 @@ class QualityModel:
 def fit_scorer(features: np.ndarray, good: np.ndarray, steps: int = 300) -> QualityModel:
     """Logistic regression on soft labels, by accelerated gradient descent; both classes weigh the same."""
     weight = np.where(good >= 0.5, 0.5 / max(1.0, (good >= 0.5).sum()), 0.5 / max(1.0, (good < 0.5).sum()))
-    x = np.column_stack([features, np.ones(len(features))]).astype(np.float32)
-    beta = np.zeros(x.shape[1], np.float32)
+    beta = np.zeros(features.shape[1] + 1, np.float32)
     previous, rate = beta, 4.0
     for step in range(steps):
         ahead = beta + step / (step + 3) * (beta - previous)
-        gradient = x.T @ (weight * (sigmoid(x @ ahead) - good)).astype(np.float32) + np.float32(1e-5) * ahead
+        error = (weight * (sigmoid(features @ ahead[:-1] + ahead[-1]) - good)).astype(np.float32)
+        gradient = np.append(error @ features, error.sum()) + np.float32(1e-5) * ahead
         previous, beta = beta, ahead - np.float32(rate) * gradient
     return QualityModel(beta[:-1].astype(np.float64), float(beta[-1]))
 
@@ -215,8 +215,10 @@ def fit_quality(
     )
     features, good = [], []
     for part in text_slices(pa.array(sample["text"], pa.string())):
-        features.append(shape_features(part).astype(np.float32))
-        good.append(labeller.posterior(votes(part)))
+        for at in range(0, len(part), 512):
+            some = part.rows(at, min(at + 512, len(part)))
+            features.append(shape_features(some).astype(np.float32))
+            good.append(labeller.posterior(votes(some)))
     if not features:
         return QualityModel(np.zeros(1 << SHAPE_BITS), 0.0)
     scorer = fit_scorer(np.concatenate(features), np.concatenate(good), training.fit_steps)

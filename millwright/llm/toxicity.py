@@ -22,6 +22,7 @@ from millwright.llm.text import TextSlice, Words, mix, text_slices
 
 GRAM_SIZES = (3, 5, 7)
 BUCKET_BITS = 17
+FIT_SLICE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -132,21 +133,32 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, training: ToxicityTrainin
     rng = np.random.default_rng(3)
     fold = rng.permutation(len(labels)) % 4
     column = pa.array(texts, pa.string())
-    whole = next(text_slices(column, 1 << 62)).lowered()
-    words = whole.words()
-    distinct, example, word_id = np.unique(words.hash, return_index=True, return_inverse=True)
-    kinds = Words(words.start[example], words.end[example], distinct, np.array([0, len(distinct)]))
-    parts = list(_grams(whole.data, kinds))
-    gram, owner = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+    hashes, bounds, grams, owners, distinct = [], [np.zeros(1, np.int64)], [], [], np.zeros(0, np.uint64)
+    for part in text_slices(column, FIT_SLICE):
+        part = part.lowered()
+        words = part.words()
+        kinds, example = np.unique(words.hash, return_index=True)
+        new = ~np.isin(kinds, distinct)
+        fresh = Words(words.start[example[new]], words.end[example[new]], kinds[new], np.array([0, new.sum()]))
+        for buckets, word in _grams(part.data, fresh):
+            grams.append(buckets.astype(np.int32))
+            owners.append(fresh.hash[word])
+        distinct = np.union1d(distinct, kinds)
+        hashes.append(words.hash)
+        bounds.append(words.bounds[1:] + bounds[-1][-1])
+    word_id, bounds = np.searchsorted(distinct, np.concatenate(hashes)).astype(np.int32), np.concatenate(bounds)
+    gram, owner = np.concatenate(grams), np.searchsorted(distinct, np.concatenate(owners)).astype(np.int32)
+    del hashes, grams, owners
     order = np.argsort(owner, kind="stable")
     gram, owner = gram[order], owner[order]
     gram_bounds = np.searchsorted(owner, np.arange(len(distinct) + 1))
+    del owner, order
 
-    sizes = -(-np.diff(words.bounds) // training.window)
+    sizes = -(-np.diff(bounds) // training.window)
     text = np.repeat(np.arange(len(texts)), sizes)
     place = np.arange(len(text)) - (np.cumsum(sizes) - sizes)[text]
-    begin = words.bounds[text] + place * training.window
-    end = np.minimum(begin + training.window, words.bounds[text + 1])
+    begin = bounds[text] + place * training.window
+    end = np.minimum(begin + training.window, bounds[text + 1])
 
     vectors = rng.normal(0, 0.1, (1 << BUCKET_BITS, training.dimensions))
     softmax, bias = rng.normal(0, 0.3, training.dimensions), 0.0
@@ -195,8 +207,8 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, training: ToxicityTrainin
             bias -= 0.1 * training.rate * error.sum() / np.sqrt(seen_bias)
 
     model = ToxicityModel(vectors @ softmax, float(bias), training.window, 1.0, 0.0)
-    peaks = model.peaks(whole, words)
-    held = (fold == 0) & (np.diff(words.bounds) > 0)
+    peaks = np.concatenate([model.peaks(part.lowered(), part.lowered().words()) for part in text_slices(column, FIT_SLICE)])
+    held = (fold == 0) & (np.diff(bounds) > 0)
     model.slope, model.intercept = calibration(peaks[held], labels[held])
     return model
 
@@ -218,9 +230,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, training: ToxicityT
         documents.select("doc_id", F.col("text").cast("string").alias("text"))
         .where(F.length("text") <= training.longest_text)
         .join(F.broadcast(chosen), "doc_id")
-        .orderBy("doc_id", "toxic", "text")
-        .select("text", "toxic")
         .limit(4 * training.documents_per_class)
         .toPandas()
+        .sort_values(["doc_id", "toxic", "text"])
     )
     return rows["text"].tolist(), rows["toxic"].to_numpy()
