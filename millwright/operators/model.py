@@ -108,13 +108,10 @@ def regression_metrics(scored: DataFrame, label: str, prediction: str, n_train:
         F.count(F.lit(1)).alias("n_test"),
         F.avg(F.abs(y - p)).alias("mae"),
         F.sum((y - p) * (y - p)).alias("_sse"),
-        F.avg(y).alias("_mean"),
-    )
-    sst = scored.crossJoin(F.broadcast(stats.select("_mean"))).agg(
-        F.sum((y - F.col("_mean")) * (y - F.col("_mean"))).alias("_sst")
+        (F.var_pop(y) * F.count(y)).alias("_sst"),
     )
     n_train_col = n_train if isinstance(n_train, Column) else F.lit(int(n_train))
-    return stats.crossJoin(sst).select(
+    return stats.select(
         "mae",
         (F.lit(1.0) - F.try_divide(F.col("_sse"), F.nullif(F.col("_sst"), F.lit(0.0)))).alias("r2"),
         n_train_col.cast("long").alias("n_train"),
@@ -203,10 +200,14 @@ def maintenance_schedule(latest: DataFrame, as_of, days_ahead: int = 30) -> Data
     )
 
 
-def relative_risk(joblog: DataFrame, window: int = 7, recent: int = 10) -> DataFrame:
+def relative_risk(joblog: DataFrame, window: int = 7, recent: int = 10, predictions: DataFrame | None = None) -> DataFrame:
     """Script variant over raw machines: the baseline prediction (mean
     maintenance of the newest ``window`` distinct rows) against the fleet
-    mean, and the mean efficiency of the newest ``recent`` rows."""
+    mean, and the mean efficiency of the newest ``recent`` rows.
+
+    ``predictions`` (``machine``, ``prediction``), such as those of a fitted
+    forest, take the place of the baseline for the machines that they hold.
+    """
     rows = joblog.dropDuplicates(["log_id"]).filter(
         F.col("machine").isNotNull() & F.col("start_time").isNotNull()
     )
@@ -219,6 +220,10 @@ def relative_risk(joblog: DataFrame, window: int = 7, recent: int = 10) -> DataF
         F.avg(F.when(F.col("_rank") <= window, m)).alias("predicted_maintenance"),
         F.avg(F.when(F.col("_rank") <= recent, efficiency())).alias("recent_efficiency"),
     )
+    if predictions is not None:
+        per = per.join(predictions, "machine", "left").withColumn(
+            "predicted_maintenance", F.coalesce("prediction", "predicted_maintenance")
+        )
     p, f = F.col("predicted_maintenance"), F.col("fleet_mean")
     level = F.when(p > 2 * f, F.lit("HIGH")).when(p > f, F.lit("MEDIUM")).otherwise(F.lit("LOW"))
     return per.crossJoin(F.broadcast(fleet)).select(

@@ -10,10 +10,12 @@ explicit parameter, which makes a report reproducible.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.metrics import cutoff, efficiency, r1, r2, wall_clock_trunc
+from millwright.functions.metrics import as_datetime, cutoff, efficiency, r1, r2, wall_clock_trunc
 from millwright.schemas import DOWNTIME_CATEGORIES, PLANNED_CATEGORIES
 
 # Alert thresholds: mean maintenance seconds and mean efficiency ratio.
@@ -29,6 +31,15 @@ def _measures(df: DataFrame) -> DataFrame:
     )
 
 
+def started_since(rows: DataFrame, as_of, days: int) -> DataFrame:
+    """Rows started in the look-back.  Of a table partitioned by ``start_day``
+    only the days of the look-back are read."""
+    if "start_day" in rows.columns:
+        first = (as_datetime(as_of) - dt.timedelta(days=days)).date()
+        rows = rows.filter(F.col("start_day") >= F.lit(first))
+    return rows.filter(F.col("start_time") >= cutoff(as_of, days))
+
+
 def _rate(part, whole):
     return r2(F.try_divide(100.0 * part, whole))
 
@@ -98,7 +109,7 @@ def maintenance_trends(
     job_records: DataFrame, as_of, days: int = 30, machine_id: str | None = None
 ) -> DataFrame:
     """Daily maintenance trend over jobs started in the look-back, newest first."""
-    rows = job_records.filter(F.col("start_time") >= cutoff(as_of, days))
+    rows = started_since(job_records, as_of, days)
     if machine_id is not None:
         rows = rows.filter(F.col("machine_id") == machine_id)
     rows = _measures(rows)
@@ -118,8 +129,10 @@ def maintenance_trends(
     ).orderBy(F.desc("date"))
 
 
-def _alert_stats(job_records: DataFrame, as_of, days: int, min_jobs: int) -> DataFrame:
-    rows = _measures(job_records.filter(F.col("start_time") >= cutoff(as_of, days)))
+def alert_statistics(job_records: DataFrame, as_of, days: int = 7, min_jobs: int = 3) -> DataFrame:
+    """Alert level of every alerted machine, with the unrounded means behind it
+    (``_m`` maintenance seconds, ``_e`` efficiency)."""
+    rows = _measures(started_since(job_records, as_of, days))
     g = rows.groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("recent_jobs"),
         F.avg("maintenance_time").alias("_m"),
@@ -157,7 +170,7 @@ def maintenance_alerts(job_records: DataFrame, as_of, days: int = 7, min_jobs: i
     neither are absent.  ``reasons`` holds readable texts of the rounded
     values.  Ordered by level, then mean maintenance descending.
     """
-    a = _alert_stats(job_records, as_of, days, min_jobs)
+    a = alert_statistics(job_records, as_of, days, min_jobs)
     minutes = r1(F.col("_m") / 60)
     eff_pct = r1(100 * F.col("_e"))
     reasons = F.array_compact(
@@ -182,7 +195,7 @@ def machine_detail(
     job_records: DataFrame, as_of, days: int = 30, machine_id: str | None = None
 ) -> DataFrame:
     """Per-machine maintenance detail over jobs started in the look-back."""
-    rows = job_records.filter(F.col("start_time") >= cutoff(as_of, days))
+    rows = started_since(job_records, as_of, days)
     if machine_id is not None:
         rows = rows.filter(F.col("machine_id") == machine_id)
     g = _per_machine(
@@ -218,9 +231,7 @@ def recent_maintenance_events(job_records: DataFrame, as_of, days: int = 30, n:
     rows per machine in every map task before the shuffle, so a machine
     with a large share of the log sends only ``n`` rows per task.
     """
-    rows = job_records.filter(
-        (F.col("start_time") >= cutoff(as_of, days)) & (F.col("maintenance_time") > 0)
-    )
+    rows = started_since(job_records, as_of, days).filter(F.col("maintenance_time") > 0)
     w = Window.partitionBy("machine_id").orderBy(
         F.desc("start_time"), F.asc_nulls_last("job_number"), F.asc("id")
     )
@@ -316,7 +327,7 @@ def machine_daily_rollup(job_records: DataFrame) -> DataFrame:
     )
 
 
-def daily_active_machines_approx(job_records: DataFrame, rsd: float = 0.02) -> DataFrame:
+def daily_active_machines_approx(job_records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Jobs per day (exact) and distinct active machines per day (HyperLogLog++).
 
     The sketch merges across tasks, so the plan never gathers one day's
@@ -420,9 +431,7 @@ def operator_performance(job_records: DataFrame, as_of, days: int = 30) -> DataF
     """Per operator (employee id) over jobs started in the look-back: jobs,
     machines run, parts, mean efficiency %, mean setup minutes and the share
     of jobs with maintenance.  Rows without an employee id are left out."""
-    rows = _measures(
-        job_records.filter((F.col("start_time") >= cutoff(as_of, days)) & F.col("emp_id").isNotNull())
-    )
+    rows = _measures(started_since(job_records, as_of, days).filter(F.col("emp_id").isNotNull()))
     g = rows.groupBy("emp_id").agg(
         F.count(F.lit(1)).alias("total_jobs"),
         F.count_distinct("machine_id").alias("machines"),

@@ -18,7 +18,6 @@ from millwright.operators import patterns as P
 from millwright.operators import rawlog as RL
 from millwright.operators import reports as R
 from millwright.operators.quantiles import exact_percentile
-from millwright.plans.clock import WAREHOUSE_AS_OF
 from millwright.sources.tables import read_table, scratch_dir
 
 LABEL = "maintenance_time"
@@ -162,21 +161,37 @@ def script_frame(spark: SparkSession, root: str) -> DataFrame:
     return FE.rolling_means(f, FE.MOVING_AVERAGES)
 
 
-def train_script_model(spark: SparkSession, root: str, num_trees: int = 100, max_depth: int = 30) -> DataFrame:
-    """Script preset: fourteen raw-log features, incomplete rows dropped,
-    depth up to 30 (MLlib's limit; the script grows trees without one)."""
-    split = ML.train_test_split(script_frame(spark, root), FE.SCRIPT_FEATURES, LABEL, key_col="id")
-    _ensure_checkpoint_dir(spark)
+def _fit_script_model(frame: DataFrame, num_trees=100, max_depth=30, max_rows=1_000_000):
+    """The script forest and the split frame; at most about ``max_rows`` training rows are drawn,
+    since deep trees grow with their rows and are held by the driver."""
+    split = ML.train_test_split(frame, FE.SCRIPT_FEATURES, LABEL, key_col="id")
+    _ensure_checkpoint_dir(frame.sparkSession)
     split = split.checkpoint()
     train = split.filter(F.col("split") == "train")
-    model = ML.fit_forest(train, FE.SCRIPT_FEATURES, LABEL, num_trees=num_trees, max_depth=max_depth)
-    test = model.transform(split.filter(F.col("split") == "test"))
+    n_train = train.count()
+    if n_train > max_rows:
+        train = train.sample(max_rows / n_train, seed=42).checkpoint()
+        n_train = train.count()
+    return ML.fit_forest(train, FE.SCRIPT_FEATURES, LABEL, num_trees=num_trees, max_depth=max_depth), split, n_train
+
+
+def _script_model_report(model, split: DataFrame, n_train: int) -> DataFrame:
     forest = model.stages[-1]
-    return ML.regression_metrics(test, LABEL, "prediction", train.count()).select(
+    test = model.transform(split.filter(F.col("split") == "test"))
+    return ML.regression_metrics(test, LABEL, "prediction", n_train).select(
         "*", F.lit(forest.getNumTrees).alias("num_trees"), F.lit(forest.totalNumNodes).alias("total_nodes")
     )
 
 
+def train_script_model(
+    spark: SparkSession, root: str, num_trees: int = 100, max_depth: int = 30, max_rows: int = 1_000_000
+) -> DataFrame:
+    """Script preset: fourteen raw-log features, incomplete rows dropped,
+    depth up to 30 (MLlib's limit; the script grows trees without one).
+    Larger logs train on a random draw of about ``max_rows`` rows."""
+    return _script_model_report(*_fit_script_model(script_frame(spark, root), num_trees, max_depth, max_rows))
+
+
 def _latest(spark, root, model):
     """Per-machine prediction inputs: the baseline, or ``model``'s prediction
     for the newest feature row when a fitted model is given."""
@@ -197,13 +212,13 @@ def predict_relative_risk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def maintenance_schedule(
-    spark: SparkSession, root: str, as_of=WAREHOUSE_AS_OF, days_ahead: int = 30, model=None
+    spark: SparkSession, root: str, as_of, days_ahead: int = 30, model=None
 ) -> DataFrame:
     """Next service date of every machine, with efficiency and history."""
     return ML.maintenance_schedule(_latest(spark, root, model), as_of, days_ahead)
 
 
-def alert_schedule(spark: SparkSession, root: str, as_of=WAREHOUSE_AS_OF, model=None) -> DataFrame:
+def alert_schedule(spark: SparkSession, root: str, as_of, model=None) -> DataFrame:
     """Alerted machines joined with their proposed service dates."""
     alerts = R.maintenance_alerts(_facts(spark, root), as_of).select("machine_id", "alert_level")
     plan = ML.maintenance_schedule(_latest(spark, root, model), as_of)
@@ -217,7 +232,6 @@ def alert_schedule(spark: SparkSession, root: str, as_of=WAREHOUSE_AS_OF, model=
 
 def detect_anomalies(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Isolation forest over the seven service features of every fact row."""
-    _ensure_checkpoint_dir(spark)
     f = FE.impute_features(_facts(spark, root)).select(
         "id",
         "machine_id",
@@ -229,7 +243,13 @@ def detect_anomalies(spark: SparkSession, root: str, seed: int = 42) -> DataFram
         FE.smoothed_ratio("idle_time", "job_duration").alias("idle_ratio"),
         FE.smoothed_ratio("maintenance_time", "job_duration").alias("maintenance_ratio"),
     )
-    return A.isolation_forest(f, SERVICE_ANOMALY_FEATURES, "id", extra_cols=("machine_id",), seed=seed).select(
+    return _frame_anomalies(f, seed)
+
+
+def _frame_anomalies(frame: DataFrame, seed: int = 42) -> DataFrame:
+    _ensure_checkpoint_dir(frame.sparkSession)
+    rows = frame.select("id", "machine_id", *SERVICE_ANOMALY_FEATURES)
+    return A.isolation_forest(rows, SERVICE_ANOMALY_FEATURES, "id", extra_cols=("machine_id",), seed=seed).select(
         "id", "machine_id", "anomaly_score", "is_anomaly"
     )
 
@@ -275,27 +295,31 @@ def anomaly_summary(spark: SparkSession, root: str, detector: str = "percentile"
 # ------------------------------------------------------------ full analyses
 
 
-def full_analysis(spark: SparkSession, root: str, train_model: bool = True) -> dict[str, DataFrame]:
-    """Service analysis: one persisted feature frame feeding patterns, the
-    model and its evaluation, anomalies, predictions and the summary."""
+def full_analysis(
+    spark: SparkSession, root: str, train_model: bool = True, num_trees: int = 100
+) -> dict[str, DataFrame]:
+    """Service analysis: one stored feature frame feeds the model, its
+    evaluation, the anomalies and the predictions, which come from the
+    trained forest (without one, from the moving-average baseline)."""
     _ensure_checkpoint_dir(spark)
     facts = _facts(spark, root)
-    out = {
-        "summary": P.analysis_summary(facts),
-        "patterns": P.maintenance_patterns(facts),
-        "predictions": ML.predict_risk(ML.baseline_latest(facts)),
-        "anomalies": P.anomaly_summary(detect_anomalies(spark, root)),
-    }
+    frame = FE.service_frame(facts).checkpoint()
+    latest = ML.baseline_latest(facts)
+    trained = {}
     if train_model:
-        # the feature frame is computed once and cut from its lineage
-        frame = FE.service_frame(facts).checkpoint()
         split = ML.train_test_split(frame, FE.SERVICE_FEATURES, LABEL).checkpoint()
         train = split.filter(F.col("split") == "train")
-        model = ML.fit_forest(train, FE.SERVICE_FEATURES, LABEL)
+        model = ML.fit_forest(train, FE.SERVICE_FEATURES, LABEL, num_trees=num_trees)
         test = model.transform(split.filter(F.col("split") == "test"))
-        out["model"] = ML.regression_metrics(test, LABEL, "prediction", train.count())
-        out["feature_importance"] = ML.feature_importance(model, FE.SERVICE_FEATURES, 5, spark)
-    return out
+        latest = ML.model_latest(facts, model, frame)
+        trained["model"] = ML.regression_metrics(test, LABEL, "prediction", train.count())
+        trained["feature_importance"] = ML.feature_importance(model, FE.SERVICE_FEATURES, 5, spark)
+    return {
+        "summary": P.analysis_summary(facts),
+        "patterns": P.maintenance_patterns(facts),
+        "predictions": ML.predict_risk(latest),
+        "anomalies": P.anomaly_summary(_frame_anomalies(frame)),
+    } | trained
 
 
 def full_analysis_report(spark: SparkSession, root: str) -> DataFrame:
@@ -304,23 +328,28 @@ def full_analysis_report(spark: SparkSession, root: str) -> DataFrame:
     return _long_form(parts)
 
 
-def script_full_analysis(spark: SparkSession, root: str, train_model: bool = True) -> dict[str, DataFrame]:
+def script_full_analysis(
+    spark: SparkSession, root: str, train_model: bool = True, num_trees: int = 100
+) -> dict[str, DataFrame]:
     """Script analysis over the raw log: profile, report, model, anomalies
-    and forecasts for the busiest raw machines."""
+    and the model's forecasts for the busiest raw machines."""
     log = _log(spark, root)
     busiest = RL.busiest_machines(log)
-    out = {
+    forecasts, trained = None, {}
+    if train_model:
+        model, split, n_train = _fit_script_model(script_frame(spark, root), num_trees)
+        newest = FE.newest_rows(split, 1, order=[F.desc("start_time"), F.desc("log_id")])
+        forecasts = model.transform(newest).select("machine", "prediction")
+        trained["model"] = _script_model_report(model, split, n_train)
+    return {
         "profile": RL.maintenance_profile(log),
         "report": RL.maintenance_report(log),
         "priority": RL.priority_machines(log),
-        "forecasts": ML.relative_risk(log).join(busiest.select("machine", "rank"), "machine"),
+        "forecasts": ML.relative_risk(log, predictions=forecasts).join(busiest.select("machine", "rank"), "machine"),
         "anomalies": P.anomaly_summary(
             detect_anomalies_script(spark, root).withColumnRenamed("machine", "machine_id")
         ),
-    }
-    if train_model:
-        out["model"] = train_script_model(spark, root)
-    return out
+    } | trained
 
 
 def script_full_analysis_report(spark: SparkSession, root: str) -> DataFrame:

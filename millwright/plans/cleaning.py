@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millwright.operators import conform as C
 from millwright.operators import dimensions as D
 from millwright.sources import discovery
-from millwright.sources.tables import read_table
+from millwright.sources.tables import read_stored, read_table, table_path
 
 
 def _log(spark, root):
@@ -74,11 +74,12 @@ def coerce_boolean(spark: SparkSession, root: str) -> DataFrame:
     return C.coerce_boolean(read_table(spark, root, "equipment"), read_table(spark, root, "employees"))
 
 
-def schema_mapping(spark: SparkSession, root: str) -> DataFrame:
-    """Discovered mapping over the source tables ``joblog``, ``joblog_export``,
-    ``equipment`` and ``employees``."""
-    names = ("joblog", "joblog_export", "equipment", "employees")
-    return discovery.schema_mapping(spark, {n: read_table(spark, root, n) for n in names})
+def schema_mapping(
+    spark: SparkSession, root: str, names=("joblog", "joblog_export", "equipment", "employees")
+) -> DataFrame:
+    """Discovered mapping over the stored columns of those source tables that exist."""
+    found = {name: path for name in names if (path := table_path(spark, root, name))}
+    return discovery.schema_mapping(spark, {name: read_stored(spark, path) for name, path in found.items()})
 
 
 def conform_export_table(spark: SparkSession, root: str) -> DataFrame:

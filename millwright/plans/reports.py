@@ -1,17 +1,18 @@
 """Report jobs over a table store: each takes ``(spark, root)`` plus options.
 
 ``root`` is the folder holding the tables (``job_records``, ``joblog``, ...).
+``as_of`` is the time that a report takes as "now".
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwright.operators import audit as AU
 from millwright.operators import rawlog as RL
 from millwright.operators import reports as R
-from millwright.plans.clock import LOG_END_AS_OF, WAREHOUSE_AS_OF
-from millwright.sources.tables import read_table
+from millwright.sources.tables import read_table, scratch_dir
 
 
 def _facts(spark, root):
@@ -25,36 +26,36 @@ def _log(spark, root):
 # ------------------------------------------------------------ warehouse reports
 
 
-def maintenance_summary(spark: SparkSession, root: str, as_of=WAREHOUSE_AS_OF, days: int = 30) -> DataFrame:
+def maintenance_summary(spark: SparkSession, root: str, as_of, days: int = 30) -> DataFrame:
     return R.maintenance_summary(_facts(spark, root), as_of, days)
 
 
 def maintenance_by_machine(
-    spark: SparkSession, root: str, as_of=WAREHOUSE_AS_OF, days: int = 30, limit: int = 20
+    spark: SparkSession, root: str, as_of, days: int = 30, limit: int = 20
 ) -> DataFrame:
     return R.maintenance_by_machine(_facts(spark, root), as_of, days, limit)
 
 
 def maintenance_trends(
-    spark: SparkSession, root: str, as_of=WAREHOUSE_AS_OF, days: int = 30, machine_id: str | None = None
+    spark: SparkSession, root: str, as_of, days: int = 30, machine_id: str | None = None
 ) -> DataFrame:
     return R.maintenance_trends(_facts(spark, root), as_of, days, machine_id)
 
 
 def maintenance_alerts(
-    spark: SparkSession, root: str, as_of=WAREHOUSE_AS_OF, days: int = 7, min_jobs: int = 3
+    spark: SparkSession, root: str, as_of, days: int = 7, min_jobs: int = 3
 ) -> DataFrame:
     return R.maintenance_alerts(_facts(spark, root), as_of, days, min_jobs)
 
 
 def machine_detail(
-    spark: SparkSession, root: str, as_of=WAREHOUSE_AS_OF, days: int = 30, machine_id: str | None = None
+    spark: SparkSession, root: str, as_of, days: int = 30, machine_id: str | None = None
 ) -> DataFrame:
     return R.machine_detail(_facts(spark, root), as_of, days, machine_id)
 
 
 def recent_maintenance_events(
-    spark: SparkSession, root: str, as_of=WAREHOUSE_AS_OF, days: int = 30, n: int = 10
+    spark: SparkSession, root: str, as_of, days: int = 30, n: int = 10
 ) -> DataFrame:
     return R.recent_maintenance_events(_facts(spark, root), as_of, days, n)
 
@@ -63,8 +64,17 @@ def downtime_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return R.downtime_breakdown(_facts(spark, root))
 
 
-def machine_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return R.machine_daily_rollup(_facts(spark, root))
+def machine_daily_rollup(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Write the machine metrics table, partitioned by month, and return what was stored.
+
+    The table is ``machine_daily_metrics`` under ``warehouse``, by default a
+    new scratch folder, and is replaced as a whole.
+    """
+    rollup = R.machine_daily_rollup(_facts(spark, root))
+    target = f"{warehouse or scratch_dir(spark, 'rollup')}/machine_daily_metrics"
+    months = rollup.withColumn("month", F.trunc("date", "month")).hint("rebalance", "month")
+    months.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(target)
+    return spark.read.schema(rollup.schema).parquet(target).select(*rollup.columns)
 
 
 def daily_active_machines_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -133,7 +143,7 @@ def sync_totals(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return AU.sync_totals(read_table(spark, root, "sync_logs"), n)
 
 
-def sync_log_checks(spark: SparkSession, root: str, as_of=LOG_END_AS_OF) -> DataFrame:
+def sync_log_checks(spark: SparkSession, root: str, as_of) -> DataFrame:
     return AU.sync_log_checks(read_table(spark, root, "sync_logs"), as_of)
 
 
@@ -145,5 +155,5 @@ def downtime_period_breakdown(spark: SparkSession, root: str, period: str = "mon
     return R.downtime_period_breakdown(_facts(spark, root), period)
 
 
-def operator_performance(spark: SparkSession, root: str, as_of=WAREHOUSE_AS_OF, days: int = 30) -> DataFrame:
+def operator_performance(spark: SparkSession, root: str, as_of, days: int = 30) -> DataFrame:
     return R.operator_performance(_facts(spark, root), as_of, days)

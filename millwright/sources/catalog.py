@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millwright.sources.tables import read_table, stored_bytes, table_path
+from millwright.sources.tables import read_stored, stored_bytes, table_path
 
 SOURCE_AND_WAREHOUSE_TABLES = ("joblog", "joblog_export", "equipment", "employees", "job_records", "sync_logs")
 
@@ -21,15 +20,6 @@ def _union(parts):
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    """A stored table; a folder without data files (an empty table) reads
-    as no rows."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], T.StructType([]))
-
-
 def table_inventory(spark: SparkSession, root: str, names=SOURCE_AND_WAREHOUSE_TABLES) -> DataFrame:
     """Per table: exact stored row count, bytes of its files, comment ('')."""
     parts = []
@@ -37,7 +27,7 @@ def table_inventory(spark: SparkSession, root: str, names=SOURCE_AND_WAREHOUSE_T
         path = table_path(spark, root, name)
         size = stored_bytes(spark, path)
         parts.append(
-            _read(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(
+            read_stored(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"),
                 "row_count",
                 F.lit(size).cast("long").alias("size_bytes"),
@@ -73,7 +63,11 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, root: str, names=SOURCE_AND_WAREHOUSE_TABLES) -> DataFrame:
-    return _union([profile_table(n, read_table(spark, root, n)) for n in names])
+    """Profile of every column that the stored tables hold, in stored order; absent tables have no rows."""
+    found = [(name, path) for name in names if (path := table_path(spark, root, name))]
+    if not found:
+        raise FileNotFoundError(f"none of the tables {', '.join(names)} found under {root}")
+    return _union([profile_table(name, read_stored(spark, path)) for name, path in found])
 
 
 def table_audit(spark: SparkSession, root: str, expected=EXPECTED_WAREHOUSE_TABLES) -> DataFrame:
@@ -91,7 +85,7 @@ def table_audit(spark: SparkSession, root: str, expected=EXPECTED_WAREHOUSE_TABL
             )
         else:
             parts.append(
-                _read(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(
+                read_stored(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(
                     F.lit(name).alias("table_name"), F.lit(True).alias("present"), "row_count"
                 )
             )

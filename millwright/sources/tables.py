@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -51,6 +52,17 @@ def read_table(
     return reader.parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A table with the columns that its files hold; a folder without data
+    files (an empty table) reads as no rows and no columns."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], T.StructType([]))
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder under the cluster's shared checkpoint folder.
 

@@ -1,23 +1,21 @@
 """Live maintenance alerts kept current while the job log streams in.
 
 Each micro-batch updates a versioned fact state (newest ``log_id`` per job
-key, partitioned by start month) and then recomputes the alerts of only the
-machines the batch touched, so a late row revises its machine's alert.  The
-alert table holds one row per alerting machine.
+key, partitioned by start month) and then judges every machine over the days of
+the look-back.  So a late row revises its machine's alert, and an alert ends
+once its jobs have left the look-back.  The alert table holds one row per
+alerting machine.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millwright.functions.metrics import as_datetime, cutoff, efficiency
 from millwright.operators import conform as C
 from millwright.operators import merge as M
-from millwright.operators.reports import HIGH_MAINTENANCE_SECONDS, LOW_EFFICIENCY_RATIO
+from millwright.operators.reports import alert_statistics
 from millwright.plans.warehouse import SyncAudit, Warehouse
 from millwright.schemas import JOB_KEY, JOBLOG_SCHEMA
 from millwright.streaming.ingest import _already_done, _batch_id, _run, file_stream
@@ -35,34 +33,18 @@ ALERTS_SCHEMA = T.StructType(
 
 def alert_levels(facts: DataFrame, as_of, days: int = 7, min_jobs: int = 3) -> DataFrame:
     """Alert level per machine over conformed facts started in the look-back."""
-    rows = facts.filter(F.col("start_time") >= cutoff(as_of, days))
-    if "start_day" in facts.columns:
-        # days before the look-back are pruned at the scan
-        first = (as_datetime(as_of) - dt.timedelta(days=days)).date()
-        rows = rows.filter(F.col("start_day") >= F.lit(first))
-    g = rows.groupBy("machine_id").agg(
-        F.count(F.lit(1)).alias("recent_jobs"),
-        F.avg("maintenance_time").cast("double").alias("avg_maintenance_seconds"),
-        F.avg(efficiency()).alias("avg_efficiency"),
-    )
-    high = F.col("avg_maintenance_seconds") > HIGH_MAINTENANCE_SECONDS
-    low = F.col("avg_efficiency") < LOW_EFFICIENCY_RATIO
-    level = (
-        F.when(high & low, F.lit("CRITICAL"))
-        .when(high, F.lit("HIGH_MAINTENANCE"))
-        .when(low, F.lit("LOW_EFFICIENCY"))
-    )
-    return (
-        g.filter(F.col("recent_jobs") >= min_jobs)
-        .withColumn("alert_level", level)
-        .filter(F.col("alert_level").isNotNull())
-        .select(*ALERTS_SCHEMA.fieldNames())
+    return alert_statistics(facts, as_of, days, min_jobs).select(
+        "machine_id",
+        "alert_level",
+        "recent_jobs",
+        F.col("_m").cast("double").alias("avg_maintenance_seconds"),
+        F.col("_e").alias("avg_efficiency"),
     )
 
 
 def update_alerts(wh: Warehouse, batch: DataFrame, sync_id: str, as_of, days: int = 7, min_jobs: int = 3) -> None:
     """Fold one micro-batch of raw job-log rows into the fact state and
-    refresh the alerts of the machines it touched."""
+    refresh the alert table."""
     spark = wh.spark
     if _already_done(wh, sync_id):
         return
@@ -77,14 +59,12 @@ def update_alerts(wh: Warehouse, batch: DataFrame, sync_id: str, as_of, days: in
         state = wh.read_state("alert_facts", accepted.schema).filter(F.col("start_day").isin(touched_days))
         newest = M.merge_latest(state, accepted, list(JOB_KEY), "log_id")
         wh.publish_state("alert_facts", spark.read.parquet(wh.stage("alert_facts", newest)))
-        touched = accepted.select("machine_id").distinct()
-        facts = wh.read_state("alert_facts", accepted.schema).join(touched, "machine_id", "left_semi")
-        fresh = alert_levels(facts, as_of, days, min_jobs)
-        old = wh.read_state("machine_alerts", ALERTS_SCHEMA).join(touched, "machine_id", "left_anti")
-        rows = spark.read.parquet(wh.stage("machine_alerts", old.unionByName(fresh)))
-        rows.write.mode("overwrite").parquet(wh.path("machine_alerts"))
+    facts = wh.read_state("alert_facts", accepted.schema)
+    fresh = spark.read.schema(ALERTS_SCHEMA).parquet(wh.stage("machine_alerts", alert_levels(facts, as_of, days, min_jobs)))
+    fresh.write.mode("overwrite").parquet(wh.path("machine_alerts"))
     audit.processed = batch.select("log_id").distinct().count()
-    audit.updated = audit.processed
+    audit.updated = accepted.count()
+    audit.failed = audit.processed - audit.updated
     audit.finish()
     wh.log_sync(audit)
 
@@ -99,11 +79,15 @@ def stream_machine_alerts(
     available_now: bool = True,
     name: str = "machine_alerts",
 ):
-    """Stream job-log files from ``landing`` and keep ``machine_alerts`` current."""
+    """Stream job-log files from ``landing`` and keep ``machine_alerts`` current.
+
+    ``as_of`` is a fixed time, or a function that returns the time at which a
+    batch is judged (``datetime.now`` for a live feed).
+    """
     rows = file_stream(spark, landing, JOBLOG_SCHEMA, files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        update_alerts(wh, batch, _batch_id(name, batch_id), as_of)
+        update_alerts(wh, batch, _batch_id(name, batch_id), as_of() if callable(as_of) else as_of)
 
     return _run(rows.writeStream.foreachBatch(handle), checkpoint, name, available_now)
 

@@ -91,6 +91,8 @@ def merge_export_batch(wh: Warehouse, lines: DataFrame, sync_id: str, state_name
         audit.inserted = int(counts["inserted_keys"])
         audit.failed = int(counts["failed_rows"])
     audit.processed = int(total)
+    # Lines without a usable key never reached the merge.
+    audit.failed += audit.processed - conformed.count()
     audit.updated = audit.processed - audit.inserted - audit.failed
     audit.finish()
     wh.log_sync(audit)

@@ -12,6 +12,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+# The last sync of the warehouse tables, "now" in the tests of reports.
+AS_OF = "2025-03-17 06:00:00"
+
 TABLES = (
     "joblog",
     "joblog_export",

@@ -57,7 +57,7 @@ def test_isolation_forest_is_repeatable_across_partitionings(spark):
 
 def test_prediction_jobs_accept_a_fitted_forest(spark):
     from millwright.plans import analysis
-    from tests.conftest import data_root
+    from tests.conftest import AS_OF, data_root
 
     root = data_root("sf0.001")
     fitted = analysis.fit_maintenance_model(spark, root, num_trees=5, max_depth=4)
@@ -65,5 +65,5 @@ def test_prediction_jobs_accept_a_fitted_forest(spark):
     base = analysis.predict_risk(spark, root).collect()
     assert {r["machine_id"] for r in risk} == {r["machine_id"] for r in base}
     assert all(r["risk_level"] in ("HIGH", "MEDIUM", "LOW") for r in risk)
-    plan = analysis.maintenance_schedule(spark, root, model=fitted).collect()
+    plan = analysis.maintenance_schedule(spark, root, AS_OF, model=fitted).collect()
     assert all(1 <= r["days_until_maintenance"] <= 30 for r in plan)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from millwright.plans import catalog, cleaning, reports
 from millwright.plans import sql as reference
-from tests.conftest import assert_same_rows, data_root, duck_for
+from tests.conftest import AS_OF, assert_same_rows, data_root, duck_for
 
 
 def duck(root):
@@ -16,7 +16,7 @@ def duck(root):
 def test_trends_and_detail_for_one_machine(spark):
     root = data_root("sf0.01")
     con = duck(root)
-    trends = reports.maintenance_trends(spark, root, days=14, machine_id="000007").toPandas()
+    trends = reports.maintenance_trends(spark, root, AS_OF, days=14, machine_id="000007").toPandas()
     expected = con.execute("""
         SELECT CAST(start_time AS DATE) AS date, count(*)::BIGINT AS jobs_count,
                count(*) FILTER (WHERE maintenance_time > 0)::BIGINT AS maintenance_jobs,
@@ -27,7 +27,7 @@ def test_trends_and_detail_for_one_machine(spark):
         GROUP BY 1""").df()
     assert len(trends) > 0
     assert_same_rows(trends, expected)
-    detail = reports.machine_detail(spark, root, machine_id="000007").toPandas()
+    detail = reports.machine_detail(spark, root, AS_OF, machine_id="000007").toPandas()
     assert list(detail["machine_id"]) == ["000007"]
 
 

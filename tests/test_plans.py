@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
+from millwright.operators.reports import machine_daily_rollup
 from millwright.plans import analysis, cleaning, reports
-from tests.conftest import data_root
+from millwright.sources.tables import read_table
+from tests.conftest import AS_OF, data_root
 
 
 def plan(df) -> str:
@@ -13,7 +17,7 @@ def plan(df) -> str:
 
 
 def test_report_filter_reaches_the_scan(spark):
-    p = plan(reports.maintenance_alerts(spark, data_root("sf0.01")))
+    p = plan(reports.maintenance_alerts(spark, data_root("sf0.01"), AS_OF))
     assert "PushedFilters: [IsNotNull(start_time), GreaterThanOrEqual(start_time" in p
     assert "partial_avg" in p  # map-side combine before the machine shuffle
     # only the needed columns are read
@@ -21,7 +25,7 @@ def test_report_filter_reaches_the_scan(spark):
 
 
 def test_newest_rows_are_limited_before_the_shuffle(spark):
-    p = plan(reports.recent_maintenance_events(spark, data_root("sf0.01")))
+    p = plan(reports.recent_maintenance_events(spark, data_root("sf0.01"), AS_OF))
     assert "WindowGroupLimit" in p and "Partial" in p
 
 
@@ -35,9 +39,9 @@ def test_rolling_window_is_never_one_partition_per_machine(spark):
 @pytest.mark.parametrize(
     "job",
     [
-        reports.maintenance_summary,
+        partial(reports.maintenance_summary, as_of=AS_OF),
         reports.downtime_breakdown,
-        reports.machine_daily_rollup,
+        lambda spark, root: machine_daily_rollup(read_table(spark, root, "job_records")),
         cleaning.conform_jobs,
         cleaning.time_categories,
         cleaning.late_arrivals,
