@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from millwright.llm.text import mix, text_slices
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-BATCH_TEXT = 1 << 20
+BATCH_TEXT = 4 << 20
 
 
 @dataclass
@@ -111,32 +112,55 @@ def _segment_equal(words: list[str], length: int, vocabulary: PieceVocabulary) -
     best = np.full((length + 1, len(words)), -np.inf)
     best[0] = 0
     back = np.zeros((length + 1, len(words)), np.int64)
+    last = np.zeros((length + 1, len(words)), np.int32)
+    each = np.arange(len(words))
     for end in range(1, length + 1):
         sizes = np.arange(1, min(longest, end) + 1)
         options = best[end - sizes] + score[sizes, end]
         choice = options.argmax(0)
-        back[end], best[end] = sizes[choice], options[choice, np.arange(len(words))]
-    for i in range(len(words)):
+        back[end], best[end] = sizes[choice], options[choice, each]
+        last[end] = piece[back[end], end, each]
+    for word, steps, pieces in zip(words, back.T.tolist(), last.T.tolist(), strict=True):
         ids, end = [], length
         while end:
-            size = back[end, i]
-            if (one := piece[size, end, i]) >= 0:
-                ids.append(int(one))
+            if pieces[end] >= 0:
+                ids.append(pieces[end])
             else:
-                ids += vocabulary.byte_ids[list(words[i][end - 1].encode("utf-8", "replace"))[::-1]].tolist()
-            end -= size
+                ids += vocabulary.byte_ids[list(word[end - 1].encode("utf-8", "replace"))[::-1]].tolist()
+            end -= steps[end]
         yield ids[::-1]
 
 
-def encode_texts(texts: list[str], vocabulary: PieceVocabulary) -> list[list[int]]:
-    """Piece ids of every text; a non-empty text starts with a space of its own, as the model expects.
+def encode_together(texts: list[str], vocabulary: PieceVocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of all texts in one array, and where each text begins and ends in it.
 
+    A non-empty text starts with a space of its own, as the model expects.
     Texts are cut before every run of spaces, which no piece reaches across.
     """
     words = [re.findall("\u2581*[^\u2581]+|\u2581+", "\u2581" + t.replace(" ", "\u2581")) if t else [] for t in texts]
-    kinds = {w: i for i, w in enumerate(dict.fromkeys(w for some in words for w in some))}
+    kinds: dict[str, int] = {}
+    kind = np.fromiter((kinds.setdefault(w, len(kinds)) for some in words for w in some), np.int64)
     segmented = segment_words(list(kinds), vocabulary)
-    return [[i for w in some for i in segmented[kinds[w]]] for some in words]
+    sizes = np.fromiter(map(len, segmented), np.int64, len(segmented))
+    pool = np.fromiter(chain.from_iterable(segmented), np.int32, sizes.sum())
+    ends = np.append(0, np.cumsum(sizes[kind]))
+    ids = pool[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[kind] - ends[:-1], sizes[kind])]
+    return ids, ends[np.append(0, np.cumsum([len(some) for some in words], dtype=np.int64))]
+
+
+def encode_texts(texts: list[str], vocabulary: PieceVocabulary) -> list[list[int]]:
+    """Piece ids of every text."""
+    ids, bounds = encode_together(texts, vocabulary)
+    return [ids[first:last].tolist() for first, last in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+def decode_together(ids: np.ndarray, bounds: np.ndarray, vocabulary: PieceVocabulary) -> list[str]:
+    """The texts of piece ids, without the space in front that encoding adds."""
+    content = pa.array(vocabulary.pieces, pa.large_binary()).take(pa.array(ids))
+    # The taken pieces lie behind one another, so a text is one stretch of their bytes.
+    data = memoryview(content.buffers()[2] or b"")
+    edges = np.frombuffer(content.buffers()[1], np.int64)[bounds] if len(ids) else np.zeros(len(bounds), np.int64)
+    return [str(data[first:last], "utf-8", "replace").replace("\u2581", " ")[1:] for first, last in zip(edges[:-1], edges[1:], strict=True)]
 
 
 def decode_ids(ids: list[int], vocabulary: PieceVocabulary) -> str:
@@ -160,9 +184,10 @@ def encode_documents(documents: DataFrame, model_file: str, *, id_column: str =
         for batch in batches:
             for part in text_slices(batch.column(1), BATCH_TEXT):
                 texts = [part.text(i) for i in range(len(part))]
-                ids = encode_texts(texts, shared.value)
-                exact = [decode_ids(some, shared.value) == text for some, text in zip(ids, texts, strict=True)]
-                yield pa.record_batch([batch.column(0).slice(part.first, len(part)), pa.array(ids, pa.list_(pa.int32())), pa.array(exact)], [id_column, "ids", "exact"])
+                ids, bounds = encode_together(texts, shared.value)
+                exact = [decoded == text for decoded, text in zip(decode_together(ids, bounds, shared.value), texts, strict=True)]
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+                yield pa.record_batch([batch.column(0).slice(part.first, len(part)), lists, pa.array(exact, pa.bool_())], [id_column, "ids", "exact"])
 
     return documents.select(id_column, F.col(text_column).cast("string")).mapInArrow(run, f"`{id_column}` {kind}, ids array<int>, exact boolean")
 
