@@ -37,7 +37,6 @@ class DivergenceRule:
     """``common_words`` are compared by share; a text with fewer than ``least_words`` words is not judged by divergence."""
 
     common_words: int = 60
-    sample: int = 5000
     languages: int = 100
     least_words: int = 50
     class_limit: float = 0.3
@@ -91,7 +90,7 @@ def _lowered_words(part: TextSlice) -> Words:
 def fit_references(documents: DataFrame, rule: DivergenceRule = DivergenceRule(), *, text_column: str = "text", language_column: str = "lang") -> LanguageReferences:
     """Histograms of every language over all of its documents.
 
-    The common words are chosen on a bounded sample and counted everywhere.
+    The common words are the most frequent ones of all these documents.
     Rows without a language do not take part.
     """
     texts = documents.select(F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("lang")).where(
@@ -108,10 +107,8 @@ def fit_references(documents: DataFrame, rule: DivergenceRule = DivergenceRule()
                 keys, n = np.unique(_lowered_words(part).hash, return_counts=True)
                 yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    share = min(1.0, rule.sample / int(total["count"].sum()))
     top = (
         texts.select("text")
-        .where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) <= int(share * (1 << 20)))
         .mapInArrow(count_words, "word long, n long")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))

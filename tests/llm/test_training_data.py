@@ -117,6 +117,12 @@ def test_quality_rules_count_as_stated(documents):
         assert got[r["doc_id"]]["usual"]
 
 
+def test_common_words_are_counted_in_all_documents(spark):
+    copies = spark.range(10_000).selectExpr("concat_ws(' ', 'a' || id % 20, 'b' || id % 20, 'c' || id % 20) as text", "'en' as lang")
+    every = next(text_slices(pa.array([" ".join(f"a{i} b{i} c{i}" for i in range(20))]))).words().hash
+    assert fit_references(copies).common.tolist() == sorted(every.tolist())
+
+
 def test_url_rules_by_longest_match(spark):
     rules = [prefix_rule(r, v) for r, v in (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"))]
     urls = ["http://a.Example.com/en/x?q", "https://www.example.com/en/", "http://notexample.com/en/", "http://example.com", "http://example.com/EN/", "no scheme", None]
