@@ -99,10 +99,10 @@ def _grams(data: np.ndarray, words: Words) -> Iterator[tuple[np.ndarray, np.ndar
 
 
 def _first_in_window(words: Words, window: int) -> np.ndarray:
-    """Whether a word differs from the ``window - 1`` words before it: a repeated word counts once."""
+    """Whether a word differs from the ``window - 1`` words before it in its text: a repeated word counts once."""
     order = np.lexsort((np.arange(len(words.hash)), words.hash))
     again = np.zeros(len(order), bool)
-    again[order[1:]] = (np.diff(words.hash[order]) == 0) & (np.diff(order) < window)
+    again[order[1:]] = (np.diff(words.hash[order]) == 0) & (np.diff(order) < window) & (np.diff(words.row[order]) == 0)
     return ~again
 
 

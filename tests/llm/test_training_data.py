@@ -24,7 +24,7 @@ from millwright.llm.quality_rules import fit_references, judge_documents
 from millwright.llm.scoring import score_texts
 from millwright.llm.sentencepiece_codec import decode_ids, encode_texts, load_vocabulary, segment_words
 from millwright.llm.text import shingle_sets, text_slices
-from millwright.llm.toxicity import fit_toxicity
+from millwright.llm.toxicity import BUCKET_BITS, ToxicityModel, fit_toxicity
 from millwright.llm.url_filter import judge_urls, prefix_rule
 from millwright.llm.vector_search import nearest_neighbours
 from tests.conftest import data_root
@@ -98,6 +98,13 @@ def test_toxicity_finds_unseen_spellings():
     assert scores[100:].tolist() == [0, 0]
 
 
+def test_adjacent_copies_are_equally_toxic():
+    model = ToxicityModel(np.ones(1 << BUCKET_BITS), 0.0, 8, 1.0, 0.0)
+    one, *copies = model.scores(next(text_slices(pa.array(["you grobnitz"] * 3 + ["you grobnitz one two three four five six seven"]))))
+    assert one > 0.7
+    assert np.allclose(copies, one)
+
+
 def test_quality_classifier_tells_junk_from_prose(spark):
     rng = random.Random(3)
     good = [prose(rng, 100) for _ in range(160)]
