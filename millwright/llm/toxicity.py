@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.linear import calibration, segment_sums, sigmoid
@@ -213,23 +213,23 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, training: ToxicityTrainin
     return model
 
 
+def draw_labels(labels: DataFrame, per_class: int) -> DataFrame:
+    """The first ``per_class`` labels of each class by hash of their id; every task passes on only its own first ones."""
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null")
+    clean, toxic = (known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for kind in (0, 1))
+    return clean.union(toxic)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> tuple[list[str], np.ndarray]:
     """A repeatable sample of labelled texts, at most ``documents_per_class`` of each class.
 
     ``documents`` has columns ``doc_id`` and ``text``, ``labels`` has
     ``doc_id`` and ``toxic``; rows with a NULL in any of them are left out.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-        .where("doc_id is not null and toxic in (0, 1)")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= training.documents_per_class)
-    )
     rows = (
         documents.select("doc_id", F.col("text").cast("string").alias("text"))
         .where(F.length("text") <= training.longest_text)
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(draw_labels(labels, training.documents_per_class)), "doc_id")
         .limit(4 * training.documents_per_class)
         .toPandas()
         .sort_values(["doc_id", "toxic", "text"])

@@ -24,7 +24,7 @@ from millwright.llm.quality_rules import fit_references, judge_documents
 from millwright.llm.scoring import score_texts
 from millwright.llm.sentencepiece_codec import decode_ids, encode_texts, load_vocabulary, segment_words
 from millwright.llm.text import shingle_sets, text_slices
-from millwright.llm.toxicity import BUCKET_BITS, ToxicityModel, fit_toxicity
+from millwright.llm.toxicity import BUCKET_BITS, ToxicityModel, draw_labels, fit_toxicity
 from millwright.llm.url_filter import judge_urls, prefix_rule
 from millwright.llm.vector_search import nearest_neighbours
 from tests.conftest import data_root
@@ -105,6 +105,16 @@ def test_adjacent_copies_are_equally_toxic():
     assert np.allclose(copies, one)
 
 
+def test_labels_are_drawn_without_gathering_a_class(spark, capsys):
+    labels = spark.createDataFrame([(i, i % 3) for i in range(300)] + [(None, 1), (7, None)], "doc_id long, toxic int")
+    drawn = draw_labels(labels, 20)
+    drawn.explain()
+    plan = capsys.readouterr().out
+    assert "Window" not in plan and plan.count("TakeOrderedAndProject") == 2
+    first = lambda kind: [r["doc_id"] for r in labels.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id")).collect() if r["doc_id"] is not None][:20]
+    assert sorted(map(tuple, drawn.collect())) == sorted([(i, 0) for i in first(0)] + [(i, 1) for i in first(1)])
+
+
 def test_quality_classifier_tells_junk_from_prose(spark):
     rng = random.Random(3)
     good = [prose(rng, 100) for _ in range(160)]
