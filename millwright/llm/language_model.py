@@ -40,17 +40,22 @@ def byte_grams(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return key[real], texts.offsets + np.arange(count + 1)
 
 
-def gram_log_probabilities(keys: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+def gram_log_probabilities(keys: np.ndarray, counts: np.ndarray, triples: np.ndarray, triple_counts: np.ndarray) -> np.ndarray:
     """Natural log probability of the last byte of each distinct key given the bytes before it.
 
-    ``keys`` must hold every sequence counted with the same two bytes before
-    the last; ``pairs[a, b]`` counts byte b after byte a in the whole corpus.
+    ``keys`` must hold every sequence counted with the same three bytes before
+    the last; ``triples`` are all sequences of three bytes in the whole
+    corpus, sorted, and ``triple_counts`` how often each was counted.
     """
-    last, before = (keys & np.uint64(255)).astype(int), (keys >> np.uint64(8) & np.uint64(255)).astype(int)
+    last, before, two_before = ((keys >> np.uint64(shift) & np.uint64(mask)).astype(int) for shift, mask in ((0, 255), (8, 255), (8, 65535)))
+    pairs = np.bincount(triples & 65535, triple_counts, 1 << 16).reshape(256, 256)
     single, seen_after = pairs.sum(0), pairs > 0
-    seen = [single[last], pairs[before, last]]  # by order: how often the byte followed its context
+    triple = two_before << 8 | last
+    at = np.minimum(np.searchsorted(triples, triple), len(triples) - 1)
+    seen_triple = np.where(triples[at] == triple, triple_counts[at], 0) if len(triples) else np.zeros(len(keys))
+    seen = [single[last], pairs[before, last], seen_triple]  # by order: how often the byte followed its context
     grams = {}
-    for order in range(2, ORDER + 1):
+    for order in range(3, ORDER + 1):
         distinct, first, at = np.unique(keys & np.uint64((1 << 8 * (order + 1)) - 1), return_index=True, return_inverse=True)
         seen.append(np.bincount(at, counts, len(distinct))[at])
         grams[order] = distinct >> np.uint64(8), first, at
@@ -58,12 +63,15 @@ def gram_log_probabilities(keys: np.ndarray, counts: np.ndarray, pairs: np.ndarr
     out, open_ = np.zeros(len(keys)), np.ones(len(keys), bool)
     ruled_total = ruled_kinds = 0.0  # what the next longer context has ruled out
     for order in range(ORDER, -1, -1):
-        if order >= 2:
+        if order >= 3:
             context, first, at = grams[order]
             # Grams are sorted, so those of one context stand together.
             context = np.concatenate(([0], np.cumsum(context[1:] != context[:-1])))
             known = seen[order][first] > 0
             total, kinds, overlap = (np.bincount(context, x)[context][at] for x in (seen[order][first], known, known * seen[order - 1][first]))
+        elif order == 2:
+            after_two = (triple_counts, None, pairs.ravel()[triples & 65535])
+            total, kinds, overlap = (np.bincount(triples >> 8, x, 1 << 16)[two_before] for x in after_two)
         elif order == 1:
             total, kinds, overlap = (x[before] for x in (pairs.sum(1), seen_after.sum(1), seen_after @ single))
         else:
@@ -104,7 +112,7 @@ def score_corpus(documents: DataFrame, *, id_column: str = "doc_id", text_column
     learn = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"), learn.alias("learn"))
     size = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    chunked = texts.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(size // CHUNK_BYTES + 1)))
+    chunked = texts.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(size // CHUNK_BYTES + 1)))
 
     def ask(table: pa.Table) -> pa.Table:
         """Distinct words and byte sequences of a chunk with their counts in its training texts."""
@@ -129,32 +137,24 @@ def score_corpus(documents: DataFrame, *, id_column: str = "doc_id", text_column
 
     asked = space.save(chunked.groupBy("chunk").applyInArrow(ask, "chunk long, is_gram boolean, key long, n long"), "asked")
 
-    last_two = asked.where("is_gram and n > 0").groupBy(F.expr("key & 65535").alias("pair")).agg(F.sum("n").alias("n")).collect()
-    pairs = np.zeros(1 << 16)
-    pairs[[row["pair"] for row in last_two]] = [row["n"] for row in last_two]
-    shared = documents.sparkSession.sparkContext.broadcast(pairs.reshape(256, 256))
+    last_three = asked.where("is_gram and n > 0").groupBy(F.expr("key & 16777215").alias("triple")).agg(F.sum("n").alias("n")).toArrow().sort_by("triple")
+    shared = documents.sparkSession.sparkContext.broadcast((last_three["triple"].to_numpy(), last_three["n"].to_numpy()))
 
     def answer(table: pa.Table) -> pa.Table:
-        """Counts of words, or log probabilities of byte sequences, for every chunk that asked."""
-        keys, first, at = np.unique(table["key"].to_numpy().view(np.uint64), return_index=True, return_inverse=True)
-        values = np.bincount(at, table["n"].to_numpy(), len(keys))
-        is_gram = table["is_gram"]
-        new = np.zeros(len(table), bool)
-        new[first] = values > 0
-        if is_gram[0].as_py():
-            values = gram_log_probabilities(keys, values, shared.value)
-        return pa.table({"chunk": table["chunk"], "is_gram": is_gram, "key": table["key"], "value": values[at], "new": new})
-
-    # A word or sequence has one row per chunk at most.  Sequences of one context stay together.
-    shelves = F.lit(size // CHUNK_BYTES + 8)
-    shelf = F.when(F.col("is_gram"), F.pmod(F.xxhash64(F.expr("shiftright(key, 8) & 65535")), shelves)).otherwise(-1 - F.pmod("key", shelves))
-    answers = space.save(
-        asked.withColumn("shelf", shelf).groupBy("shelf").applyInArrow(answer, "chunk long, is_gram boolean, key long, value double, new boolean"), "answers"
-    )
+        """Log probabilities of byte sequences."""
+        values = gram_log_probabilities(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy(), *shared.value)
+        return pa.table({"is_gram": table["is_gram"], "key": table["key"], "value": values})
+
+    # Summed first, so that a common context has a row per sequence, however many chunks hold it.
+    counted = asked.groupBy("is_gram", "key").agg(F.sum("n").alias("n"))
+    # Sequences with the same three bytes before the last stay together.
+    shelf = F.pmod(F.xxhash64(F.expr("shiftright(key, 8) & 16777215")), F.lit(size // CHUNK_BYTES + 8))
+    logs = counted.where("is_gram").withColumn("shelf", shelf).groupBy("shelf").applyInArrow(answer, "is_gram boolean, key long, value double")
+    values = space.save(counted.where("not is_gram").select("is_gram", "key", F.col("n").cast("double").alias("value")).union(logs), "values")
+    answers = asked.join(values, ["is_gram", "key"]).select("chunk", "is_gram", "key", "value")
     ends = texts.where("learn").count()
     tokens = (asked.where("not is_gram").agg(F.sum("n")).first()[0] or 0) + ends
-    kinds = answers.where("new and not is_gram").count() + (ends > 0)
-    space.drop("asked")
+    kinds = values.where("not is_gram and value > 0").count() + (ends > 0)
     floor = tokens + kinds + 1
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -177,7 +177,7 @@ def score_corpus(documents: DataFrame, *, id_column: str = "doc_id", text_column
 
     scored = (
         chunked.groupBy("chunk")
-        .cogroup(answers.drop("new").groupBy("chunk"))
+        .cogroup(answers.groupBy("chunk"))
         .applyInArrow(score, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     )
     return scored.withColumnRenamed("id", id_column)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from millwright.llm.html_text import fit_labeller, main_texts
-from millwright.llm.language_model import score_corpus
+from millwright.llm.language_model import byte_grams, gram_log_probabilities, score_corpus
 from millwright.llm.near_duplicates import near_duplicates
 from millwright.llm.packing import best_fill, pack_documents, padding
 from millwright.llm.quality import fit_quality
@@ -199,6 +199,21 @@ def test_language_model_beats_a_uniform_one_and_scores_odd_rows(documents):
     assert (scored["score"] < 0).all() and scored["n_tokens"].min() == 1
 
 
+def test_byte_probabilities_need_only_sequences_of_one_long_context():
+    rng = random.Random(5)
+    grams, _ = byte_grams(next(text_slices(pa.array([prose(rng, 2000), "unseen text"]))))
+    keys, counts = np.unique(grams, return_counts=True)
+    counts[rng.sample(range(len(keys)), 50)] = 0
+    triples, at = np.unique((keys & np.uint64(0xFFFFFF)).astype(np.int64), return_inverse=True)
+    n = np.bincount(at, counts)
+    triples, n = triples[n > 0], n[n > 0]
+    whole = gram_log_probabilities(keys, counts, triples, n)
+    context = keys >> np.uint64(8) & np.uint64(0xFFFFFF)
+    for one in np.unique(context):
+        mine = context == one
+        assert np.allclose(gram_log_probabilities(keys[mine], counts[mine], triples, n), whole[mine])
+
+
 def test_pipeline_runs_and_empty_tables_pass(spark):
     packed = corpus_pipeline.run(spark, data_root("sf0.001"))
     assert packed.count() > 0
