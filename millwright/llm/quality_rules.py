@@ -31,13 +31,15 @@ _CLASS[SPACE] = 3
 _CLASS[np.frombuffer(b".,;:!?'\"()-", np.uint8)] = 4
 _CLASS[128:] = 6
 
+# Languages that a slice of texts is compared with at once, to bound memory.
+LANGUAGE_BLOCK = 64
+
 
 @dataclass(frozen=True)
 class DivergenceRule:
     """``common_words`` are compared by share; a text with fewer than ``least_words`` words is not judged by divergence."""
 
     common_words: int = 60
-    languages: int = 100
     least_words: int = 50
     class_limit: float = 0.3
     word_limit: float = 0.5
@@ -75,12 +77,15 @@ class LanguageReferences:
         """Distance of each text to its nearest language: by characters and by common words."""
         if not len(self.classes):
             return np.zeros(len(classes)), np.zeros(len(classes))
-        share = lambda x: x / np.maximum(x.sum(1, keepdims=True), 1)
-        by_class = jensen_shannon(share(classes)[:, None], self.classes[None])
-        by_word = jensen_shannon(share(words)[:, None], self.words[None])
-        nearest = (by_class + by_word).argmin(1)
-        at = np.arange(len(nearest))
-        return by_class[at, nearest], by_word[at, nearest]
+        classes, words = (x[:, None] / np.maximum(x.sum(1), 1)[:, None, None] for x in (classes, words))
+        at = np.arange(len(classes))
+        best = np.full((2, len(classes)), np.inf)
+        for first in range(0, len(self.classes), LANGUAGE_BLOCK):
+            some = slice(first, first + LANGUAGE_BLOCK)
+            both = np.stack([jensen_shannon(classes, self.classes[None, some]), jensen_shannon(words, self.words[None, some])])
+            found = both[:, at, both.sum(0).argmin(1)]
+            best = np.where(found.sum(0) < best.sum(0), found, best)
+        return best[0], best[1]
 
 
 def _lowered_words(part: TextSlice) -> Words:
@@ -96,10 +101,10 @@ def fit_references(documents: DataFrame, rule: DivergenceRule = DivergenceRule()
     texts = documents.select(F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("lang")).where(
         "text is not null and lang is not null"
     )
-    total = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(rule.languages).toPandas()
-    if total.empty:
+    names = sorted(row["lang"] for row in texts.select("lang").distinct().collect())
+    if not names:
         return LanguageReferences(np.zeros(0, np.uint64), np.zeros((0, CLASSES)), np.zeros((0, 1)))
-    languages = {name: i for i, name in enumerate(total["lang"])}
+    languages = {name: i for i, name in enumerate(names)}
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -140,6 +140,13 @@ def test_common_words_are_counted_in_all_documents(spark):
     assert fit_references(copies).common.tolist() == sorted(every.tolist())
 
 
+def test_every_language_has_a_reference(spark):
+    languages = spark.range(120).selectExpr("id as doc_id", "repeat('a ', int(40 + id)) || repeat('1 ', int(160 - id)) as text", "'l' || id as lang")
+    judged = judge_documents(languages, fit_references(languages)).toPandas()
+    assert len(judged) == 120
+    assert judged["class_distance"].max() < 1e-6 and judged["word_distance"].max() < 1e-6
+
+
 def test_url_rules_by_longest_match(spark):
     rules = [prefix_rule(r, v) for r, v in (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"))]
     urls = ["http://a.Example.com/en/x?q", "https://www.example.com/en/", "http://notexample.com/en/", "http://example.com", "http://example.com/EN/", "no scheme", None]
