@@ -115,7 +115,7 @@ def _features(blocks: list[Block]) -> np.ndarray:
     for i, block in enumerate(blocks):
         for depth, name in enumerate(reversed(block.path)):
             out[i, zlib.crc32(name.encode()) % PATH_BUCKETS] += 1.0 if depth < 4 else 0.5
-        words = block.text.lower().split()[:64]
+        words = block.text.lower().split()
         for word in words:
             out[i, PATH_BUCKETS + zlib.crc32(word.encode()) % WORD_BUCKETS] += 1 / len(words)
         out[i, -4:] = (np.log1p(len(block.text)) / 8, block.links, block.text[-1] in ".!?", i / len(blocks))

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from millwright.llm.html_text import fit_labeller, main_texts
+from millwright.llm.html_text import Block, _features, fit_labeller, main_texts
 from millwright.llm.language_model import byte_grams, gram_log_probabilities, score_corpus
 from millwright.llm.near_duplicates import near_duplicates
 from millwright.llm.packing import best_fill, pack_documents, padding
@@ -197,6 +197,12 @@ def test_main_text_leaves_furniture_out():
     assert main_texts([odd, "", "   "], model) == ["A & title Some text here. More.", "", ""]
 
 
+def test_all_words_of_a_block_count():
+    start = "word " * 100
+    one, other = _features([Block(start + "here", ("p",))]), _features([Block(start + "menu", ("p",))])
+    assert (one != other).any()
+
+
 def test_language_model_beats_a_uniform_one_and_scores_odd_rows(documents):
     scored = score_corpus(documents, training=F.col("doc_id") % 7 != 2).toPandas().set_index("doc_id")
     assert len(scored) == documents.count()
