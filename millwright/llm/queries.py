@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from millwright.llm.html_text import extract_main_text, fit_on_pages
 from millwright.llm.language_model import score_corpus
+from millwright.llm.licenses import find_licenses
 from millwright.llm.near_duplicates import near_duplicates
 from millwright.llm.packing import pack_documents
 from millwright.llm.quality import fit_quality
 from millwright.llm.quality_rules import fit_references, judge_documents
 from millwright.llm.scoring import score_texts
 from millwright.llm.sentencepiece_codec import encode_documents
+from millwright.llm.source_divergence import source_divergence
 from millwright.llm.toxicity import fit_toxicity, labelled_sample
 from millwright.llm.url_filter import judge_urls, prefix_rule, word_rule
 from millwright.llm.vector_search import nearest_neighbours
@@ -111,3 +113,30 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     keyed = pages.select(F.struct("page_id", "url").alias("page"), "html")
     texts = extract_main_text(keyed, fit_on_pages(pages), id_column="page")
     return texts.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+# Wordings that settle a license by themselves.
+LICENSE_PHRASES = [("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc")]
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The licenses that every document names, by set phrases and by known notices."""
+    found = find_licenses(read_table(spark, root, "documents"), phrases=LICENSE_PHRASES)
+    exact = F.filter("places", lambda place: place["exact"])
+    firsts = F.transform(exact, lambda place: place["first_word"])
+    joined = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda place: place["label"]))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(exact).cast("long").alias("n_base"),
+        F.array_min(firsts).alias("first_word"),
+        F.array_max(firsts).alias("last_word"),
+        joined(exact).alias("base_labels"),
+        joined(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda place: place["share"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart, and which terms mark each."""
+    return source_divergence(read_table(spark, root, "documents"))

@@ -88,8 +88,9 @@ class TextSlice:
     def text(self, i: int) -> str:
         return self.data[self.offsets[i] : self.offsets[i + 1]].tobytes().decode("utf-8", "replace")
 
-    def words(self) -> Words:
-        solid = ~SPACE[self.data]
+    def words(self, space: np.ndarray = SPACE) -> Words:
+        """The words between bytes that ``space`` marks."""
+        solid = ~space[self.data]
         before = np.empty_like(solid)
         before[:1] = False
         before[1:] = solid[:-1]
