@@ -10,15 +10,19 @@ only the others are compared cell by cell.  All arithmetic is on integers.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.llm.spelling import LOWER, UPPER
+from millwright.llm.text import text_slices
 from millwright.llm.workspace import Workspace
 
-WORD = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# Bytes that end a term: all of ASCII but letters.
+BETWEEN = np.ones(256, bool)
+BETWEEN[[*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = False
 SCALE = 1_000_000_000
 TILE_TERMS = 4096
 TILE_SOURCES = 64
@@ -48,25 +52,26 @@ def source_divergence(documents: DataFrame, *, least_documents: int = 10, top_te
     empty table gives none.
     """
     space = Workspace(documents.sparkSession, "divergence")
-    named = documents.select(
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source")),
-        F.regexp_extract_all(F.translate(F.col("text").cast("string"), UPPER, LOWER), F.lit(WORD), 0).alias("words"),
-    )
+    named = documents.select(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source", "text")))
     counts = space.save(term_counts(named), "counts")
-    kept = space.save(
-        counts.where("term is not null").groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("documents").alias("documents"))
-        .where(F.col("documents") >= least_documents).drop("documents"),
-        "kept",
+    uses = Window.partitionBy("lang", "term")
+    cells = space.save(
+        counts
+        .withColumn("lang_n", F.sum("n").over(uses))
+        .withColumn("first", F.row_number().over(uses.orderBy("source")) == 1)
+        .withColumn("documents", F.sum("documents").over(uses))
+        .where(F.col("documents") >= least_documents)
+        .drop("documents"),
+        "cells",
     )
-    cells = space.save(counts.join(kept, ["lang", "term"]).drop("documents"), "cells")
-    languages = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    languages = cells.groupBy("lang").agg(F.count_if("first").alias("terms"), F.sum("n").alias("lang_total"))
     totals = cells.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sources = space.save(
-        counts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(languages, "lang", "left").na.fill(0),
+        named.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(languages, "lang", "left").na.fill(0),
         "sources",
     )
     priced = cells.join(sources, ["lang", "source"]).withColumn("p", _share("n", "total"))
-    pairs = pair_distances(priced, sources, kept, space)
+    pairs = pair_distances(priced, sources, space)
     both = F.explode(F.array(F.struct(F.col("a").alias("source"), F.col("b").alias("item")), F.struct(F.col("b").alias("source"), F.col("a").alias("item"))))
     pairs = pairs.select("lang", both.alias("pair"), "value").select("lang", "pair.source", F.lit("pair").alias("part"), "pair.item", "value")
     typical = priced.withColumn("q", _share("lang_n", "lang_total")).where("p > q").select(
@@ -77,17 +82,30 @@ def source_divergence(documents: DataFrame, *, least_documents: int = 10, top_te
 
 
 def term_counts(named: DataFrame) -> DataFrame:
-    """Occurrences ``n`` and ``documents`` of every term in each source; one row with a NULL term for each source itself."""
-    uses = F.expr("""inline(array(
-        struct(words as terms, 1L as n, 0L as documents),
-        struct(array_distinct(words) as terms, 0L as n, 1L as documents),
-        struct(array(cast(null as string)) as terms, 0L as n, 0L as documents)
-    ))""")
-    each = named.select("lang", "source", uses).select("lang", "source", F.explode("terms").alias("term"), "n", "documents")
+    """Occurrences ``n`` and ``documents`` of every term in each source, summed within batches before they are shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group = pa.StructArray.from_arrays(batch.columns[:2], ["lang", "source"])
+            names = [column.dictionary_encode() for column in batch.columns[:2]]
+            kind = names[0].indices.to_numpy().astype(np.int64) * len(names[1].dictionary) + names[1].indices.to_numpy()
+            for part in text_slices(batch.column(2)):
+                part = part.lowered()
+                words = part.words(BETWEEN)
+                distinct, word = np.unique(words.hash, return_inverse=True)
+                # One entry per text and term, then one per source and term.
+                _, example, n = np.unique(words.row * len(distinct) + word, return_index=True, return_counts=True)
+                row = part.first + words.row[example]
+                _, first, use, documents = np.unique(kind[row] * len(distinct) + word[example], return_index=True, return_inverse=True, return_counts=True)
+                own, at = group.take(pa.array(row[first])), example[first]
+                fields = [*own.flatten(), part.strings(words.start[at], words.end[at]), pa.array(np.bincount(use, n, len(first)).astype(np.int64)), pa.array(documents)]
+                yield pa.record_batch(fields, ["lang", "source", "term", "n", "documents"])
+
+    each = named.mapInArrow(run, "lang string, source string, term string, n bigint, documents bigint")
     return each.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
 
 
-def pair_distances(cells: DataFrame, sources: DataFrame, kept: DataFrame, space: Workspace) -> DataFrame:
+def pair_distances(cells: DataFrame, sources: DataFrame, space: Workspace) -> DataFrame:
     """The distance of every two sources of a language: columns ``lang, a, b, value`` with a < b.
 
     Sources and terms are dealt to tiles by hash.  Every tile row meets every
@@ -100,7 +118,8 @@ def pair_distances(cells: DataFrame, sources: DataFrame, kept: DataFrame, space:
         F.when(F.col("terms") > 0, _share("0", "total")).otherwise(0).alias("p"),
     )
     column = F.expr("pmod(xxhash64(term), columns)").cast("int").alias("column")
-    widths = kept.join(placed.select("lang", "columns").distinct(), "lang").groupBy("lang", column).agg(F.count("*").alias("width"))
+    columns = placed.select("lang", "columns").distinct()
+    widths = cells.where("first").select("lang", "term").join(columns, "lang").groupBy("lang", column).agg(F.count("*").alias("width"))
     meets = F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("other")
     heads = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column")).join(widths, ["lang", "column"], "left")
     heads = heads.select("lang", "source", "row", "rows", "column", F.lit(None).cast("long").alias("term"), "p", F.coalesce("width", F.lit(0)).alias("width"))

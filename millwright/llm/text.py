@@ -88,6 +88,12 @@ class TextSlice:
     def text(self, i: int) -> str:
         return self.data[self.offsets[i] : self.offsets[i + 1]].tobytes().decode("utf-8", "replace")
 
+    def strings(self, start: np.ndarray, end: np.ndarray) -> pa.Array:
+        """The texts between some first and end bytes."""
+        bounds = np.concatenate(([0], np.cumsum(end - start)))
+        at = np.arange(bounds[-1]) + np.repeat(start - bounds[:-1], end - start)
+        return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(bounds), pa.py_buffer(self.data[at])).cast(pa.string())
+
     def words(self, space: np.ndarray = SPACE) -> Words:
         """The words between bytes that ``space`` marks."""
         solid = ~space[self.data]
