@@ -21,24 +21,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.linear import sigmoid
+from millwright.llm.text import text_slices
 
 # Elements that run inside a line of text; every other tag ends a block.
 INLINE = frozenset("a abbr b bdi bdo cite code del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("script style template noscript title head textarea select option svg".split())
+HIDDEN = frozenset("template select option svg".split())
+# Elements whose content is no markup; a page without their end tag hides the rest only in the first two.
+RAW = {tag: re.compile(f"</{tag}(?=[\\s/>]|\\Z)", re.IGNORECASE) for tag in ("script", "style", "title", "noscript", "textarea")}
+HEAD_PARTS = frozenset("base link meta template".split())
+# No end tag reaches out of these, but for those of tables.
+CELLS = frozenset("table td th caption template".split())
+TABLE_PARTS = frozenset("table tbody thead tfoot tr td th caption template".split())
+# Elements nested deeper than this count as their parents, as in browsers.
+DEEPEST = 512
 # Elements whose start ends an open one of the same kind.
 CLOSES = {"p": {"p"}, "li": {"li", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}}
 SECTIONS = frozenset("div ul ol dl table section article main aside nav header footer form blockquote figure h1 h2 h3 h4 h5 h6 body".split())
 
+# A comment, a tag or a declaration.  In a tag, quotes mean something only after an equals sign.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
-    re.DOTALL | re.IGNORECASE,
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?>=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)
+      | <[!?/][^>]*(?:>|\Z)""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _FURNITURE = re.compile(r"\b(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumb\w*|header|masthead|footer|sidebar|aside|related|share|social|comment\w*|reply|disqus|cookie\w*|consent|notice|popup|modal|newsletter|subscribe|login|search)\b")
 
 PATH_BUCKETS, WORD_BUCKETS = 256, 64
 HIDDEN_SIZE = 16
+# Blocks whose features are held at once, and characters of HTML whose blocks are.
+BLOCKS_AT_ONCE = 4096
+PAGES_AT_ONCE = 2 << 20
 
 
 @dataclass
@@ -72,13 +87,19 @@ def page_blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    at = 0
-    for token in _TOKEN.finditer(page):
-        piece = page[at : token.start()]
+    def read(piece: str) -> None:
+        nonlocal linked
+        if not piece or any(item.tag in HIDDEN for item in stack):
+            return
+        if stack and stack[-1].tag == "head" and not piece.isspace():
+            stack.pop()
+        parts.append(piece)
+        linked += len(piece) if any(item.tag == "a" for item in stack) else 0
+
+    at, endless = 0, set()
+    while token := _TOKEN.search(page, at):
+        read(page[at : token.start()])
         at = token.end()
-        if piece and not any(item.tag in HIDDEN for item in stack):
-            parts.append(piece)
-            linked += len(piece) if any(item.tag == "a" for item in stack) else 0
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
@@ -86,17 +107,26 @@ def page_blocks(page: str) -> list[Block]:
             end_block()
         if token["close"]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
-            if depth is not None and not (tag in INLINE and any(item.tag in SECTIONS for item in stack[depth:])):
+            barred = SECTIONS if tag in INLINE else frozenset() if tag in TABLE_PARTS else CELLS
+            if depth is not None and not any(item.tag in barred for item in stack[depth + 1 :]):
                 del stack[depth:]
-        elif tag not in VOID and not token["rest"].endswith("/"):
+        elif tag in RAW:
+            end = None if tag in endless else RAW[tag].search(page, at)
+            if end:
+                at = end.start()
+            else:
+                endless.add(tag)
+                at = len(page) if tag in ("script", "style") else at
+        elif tag not in VOID and not (tag in HIDDEN and token["rest"].endswith("/")):
+            if stack and stack[-1].tag == "head" and tag not in HEAD_PARTS:
+                stack.pop()
             if tag not in INLINE:
                 while stack and (stack[-1].tag in INLINE or stack[-1].tag in CLOSES.get(tag, {"p"} if tag in SECTIONS else set())):
                     stack.pop()
-            marks = [word for found in _MARKS.findall(token["rest"]) for word in re.findall(r"[a-z]+", "".join(found).lower())]
-            stack.append(_Open(tag, tuple("." + mark for mark in marks)))
-    tail = page[at:]
-    if not any(item.tag in HIDDEN for item in stack):
-        parts.append(re.sub(r"<[^>]*\Z", "", tail))
+            if len(stack) < DEEPEST:
+                marks = [word for found in _MARKS.findall(token["rest"]) for word in re.findall(r"[a-z]+", "".join(found).lower())]
+                stack.append(_Open(tag, tuple("." + mark for mark in marks)))
+    read(page[at:])
     end_block()
     return blocks
 
@@ -109,16 +139,17 @@ def markup_label(path: tuple[str, ...]) -> int | None:
     return 1 if tags & {"article", "main"} else None
 
 
-def _features(blocks: list[Block]) -> np.ndarray:
-    """One row per block: hashed path names, the nearest ones twice, hashed words and a few measures."""
-    out = np.zeros((len(blocks), PATH_BUCKETS + WORD_BUCKETS + 4), np.float32)
-    for i, block in enumerate(blocks):
+def _features(blocks: list[Block], first: int = 0, last: int | None = None) -> np.ndarray:
+    """One row per block from ``first`` to ``last``: hashed path names, the nearest ones twice, hashed words and a few measures."""
+    some = blocks[first:last]
+    out = np.zeros((len(some), PATH_BUCKETS + WORD_BUCKETS + 4), np.float32)
+    for i, block in enumerate(some):
         for depth, name in enumerate(reversed(block.path)):
             out[i, zlib.crc32(name.encode()) % PATH_BUCKETS] += 1.0 if depth < 4 else 0.5
         words = block.text.lower().split()
         for word in words:
             out[i, PATH_BUCKETS + zlib.crc32(word.encode()) % WORD_BUCKETS] += 1 / len(words)
-        out[i, -4:] = (np.log1p(len(block.text)) / 8, block.links, block.text[-1] in ".!?", i / len(blocks))
+        out[i, -4:] = (np.log1p(len(block.text)) / 8, block.links, block.text[-1] in ".!?", (first + i) / len(blocks))
     return out
 
 
@@ -154,10 +185,39 @@ class BlockLabeller:
             states[:, t] = h
         return states, steps
 
-    def probabilities(self, x: np.ndarray) -> np.ndarray:
-        """Probability of every block of every page in the batch to be article text."""
-        states = np.concatenate([self._run(x, way)[0] for way in ("forward", "backward")], axis=2)
-        return sigmoid(states @ self.weights["out.w"] + self.weights["out.b"])
+    def _logits(self, gates: np.ndarray, way: str, state: list[np.ndarray]) -> np.ndarray:
+        """What one direction adds to the logits of some blocks in its order; ``state`` moves on with it."""
+        recurrent = self.weights[f"{way}.h"]
+        size = len(recurrent)
+        output = self.weights["out.w"][:size] if way == "forward" else self.weights["out.w"][size:]
+        out, (h, c) = np.zeros(gates.shape[:2]), state
+        for t in range(gates.shape[1]) if way == "forward" else range(gates.shape[1] - 1, -1, -1):
+            now = gates[:, t] + h @ recurrent
+            gate = sigmoid(now[:, : 3 * size])
+            c = gate[:, size : 2 * size] * c + gate[:, :size] * np.tanh(now[:, 3 * size :])
+            h = gate[:, 2 * size :] * np.tanh(c)
+            out[:, t] = h @ output
+        state[:] = h, c
+        return out
+
+    def probabilities(self, pages: list[list[Block]]) -> np.ndarray:
+        """Probability of every block to be article text, for pages with equal numbers of blocks.
+
+        Both directions pass over a page in stretches, so a long page needs
+        little more memory than its text.
+        """
+        w, length = self.weights, len(pages[0])
+        stretch = max(1, BLOCKS_AT_ONCE // len(pages))
+        start = np.zeros((len(pages), len(w["forward.h"])))
+        logits, later, state = np.full((len(pages), length), w["out.b"][0]), [], [start, start]
+        for at in range(0, length, stretch):
+            x = np.stack([_features(blocks, at, at + stretch) for blocks in pages])
+            logits[:, at : at + stretch] += self._logits(x @ w["forward.x"] + w["forward.b"], "forward", state)
+            later.append((at, (x @ w["backward.x"] + w["backward.b"]).astype(np.float32)))
+        state = [start, start]
+        for at, gates in reversed(later):
+            logits[:, at : at + stretch] += self._logits(gates, "backward", state)
+        return sigmoid(logits)
 
     def gradients(self, x: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the weighted cross-entropy by backpropagation through both directions."""
@@ -221,14 +281,21 @@ def _furnished(blocks: list[Block], rng: np.random.Generator) -> tuple[list[Bloc
     return [block for part in parts for block in part], [i % 2 for i, part in enumerate(parts) for _ in part]
 
 
-def fit_labeller(pages: list[str], *, epochs: int = 8, batch: int = 8, longest: int = 120) -> BlockLabeller:
-    """Train on pages whose markup labels their blocks; Adam on cross-entropy."""
+def fit_labeller(pages: list[str], *, epochs: int = 8, batch: int = 8, stretch: int = 120) -> BlockLabeller:
+    """Train on pages whose markup labels their blocks; Adam on cross-entropy.
+
+    All blocks are learnt; a page of more than ``stretch`` is learnt in
+    stretches of that many.
+    """
     rng = np.random.default_rng(4)
-    plain = [page_blocks(page)[:longest] for page in pages]
+    plain = [page_blocks(page) for page in pages]
     furnished = [_furnished(blocks, rng) for blocks in plain for _ in range(3)]
-    examples = plain + [blocks[:longest] for blocks, _ in furnished]
-    known = [[markup_label(block.path) for block in blocks] for blocks in plain] + [labels[:longest] for _, labels in furnished]
-    features = [_features(blocks) for blocks in examples]
+    examples, known, features = [], [], []
+    for blocks, labels in [(blocks, [markup_label(block.path) for block in blocks]) for blocks in plain] + furnished:
+        for at in range(0, len(blocks), stretch):
+            examples.append(blocks[at : at + stretch])
+            known.append(labels[at : at + stretch])
+            features.append(_features(blocks, at, at + stretch))
     model = BlockLabeller.new(PATH_BUCKETS + WORD_BUCKETS + 4, HIDDEN_SIZE)
     mean, square = ({name: np.zeros_like(value) for name, value in model.weights.items()} for _ in range(2))
     batches, step = _equal_length(examples, batch), 0
@@ -249,7 +316,7 @@ def main_texts(pages: list[str], model: BlockLabeller) -> list[str]:
     """Article text of every page: its article blocks in order, joined by single spaces."""
     blocks, out = [page_blocks(page) for page in pages], [""] * len(pages)
     for some in _equal_length(blocks, 64):
-        for i, chances in zip(some, model.probabilities(np.stack([_features(blocks[i]) for i in some])), strict=True):
+        for i, chances in zip(some, model.probabilities([blocks[i] for i in some]), strict=True):
             out[i] = " ".join(block.text for block, chance in zip(blocks[i], chances, strict=True) if chance >= 0.5)
     return out
 
@@ -262,22 +329,19 @@ def fit_on_pages(pages: DataFrame, *, sample: int = 400, longest_page: int = 200
     return fit_labeller(sorted(chosen["html"]))
 
 
-def extract_main_text(
-    pages: DataFrame, model: BlockLabeller, *, id_column: str = "page_id", html_column: str = "html", batch_pages: int = 256
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, model: BlockLabeller, *, id_column: str = "page_id", html_column: str = "html") -> DataFrame:
     """Main text of every whole page: the id and ``text``.
 
-    One row per input row.  A NULL or empty page, and one without an article,
-    has an empty text.  Other columns are ignored.
+    One row per input row, repeated rows included.  A NULL or empty page, and
+    one without an article, has an empty text.  Other columns are ignored.
     """
     shared = pages.sparkSession.sparkContext.broadcast(model)
     kind = pages.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, batch_pages):
-                part = batch.slice(at, batch_pages)
-                texts = main_texts([page or "" for page in part.column(1).to_pylist()], shared.value)
-                yield pa.record_batch([part.column(0), pa.array(texts, pa.string())], [id_column, "text"])
+            for part in text_slices(batch.column(1), PAGES_AT_ONCE):
+                texts = main_texts([part.text(i) for i in range(len(part))], shared.value)
+                yield pa.record_batch([batch.column(0).slice(part.first, len(part)), pa.array(texts, pa.string())], [id_column, "text"])
 
     return pages.select(id_column, F.col(html_column).cast("string")).mapInArrow(run, f"`{id_column}` {kind}, text string")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,10 +31,12 @@ from millwright.llm.workspace import Workspace
 
 # The pre-tokenisation pattern that belongs to the byte-level BPE vocabulary.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Runs of the pattern's white space that are too long for its look-ahead.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
-@lru_cache(maxsize=2)
-def load_encoding(path: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def load_encoding(path: str, pattern: str = WORD_PATTERN) -> tiktoken.Encoding:
     """Encoder of a byte-level BPE ``tokenizer.json``; its special tokens are recognised in texts."""
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
@@ -43,7 +46,22 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     byte_of = {chr(b): b for b in printable}
     byte_of |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(printable)))}
     ranks = {bytes(byte_of[c] for c in piece): i for piece, i in content["model"]["vocab"].items() if piece not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encode_text(path: str, text: str) -> list[int]:
+    """Token ids of a text of any length, special tokens recognised.
+
+    A very long run of white space is one piece, but for its last character
+    where a word follows, as the pattern has it.
+    """
+    words, ids, at = load_encoding(path), [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += words.encode(text[at : run.start()], allowed_special="all")
+        ids += load_encoding(path, r"(?s).+").encode_ordinary(text[run.start() : end])
+        at = end
+    return ids + words.encode(text[at:], allowed_special="all")
 
 
 def padding(filled: int, capacity: int) -> int:
@@ -139,12 +157,11 @@ def cut_documents(
     kind = documents.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer)
         for batch in batches:
             for part in text_slices(batch.column(1)):
                 rows = []
                 for i in range(len(part)):
-                    ids = np.array([*encoding.encode(part.text(i), allowed_special="all"), end_id], "<u4")
+                    ids = np.array([*encode_text(tokenizer, part.text(i)), end_id], "<u4")
                     rows += [(part.first + i, at, len(ids[at : at + capacity]), zlib.crc32(ids[at : at + capacity].tobytes()), len(ids)) for at in range(0, len(ids), capacity)]
                 row, *numbers = zip(*rows, strict=True)
                 yield pa.record_batch([batch.column(0).take(pa.array(row)), *(pa.array(n, pa.int64()) for n in numbers)], [id_column, "start", "length", "ids_crc32", "doc_tokens"])

@@ -37,7 +37,12 @@ _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>{}[]\\^~_=+@", np.uin
 
 @dataclass(frozen=True)
 class QualityTraining:
-    """``documents`` bounds the sample that fits the scorer; the vote counts always cover all documents."""
+    """Training settings.
+
+    The scorer is fitted on a sample of about ``documents`` documents, none
+    longer than ``longest_text`` characters.  The labellers' accuracies are
+    estimated from the votes on all documents, whatever their length.
+    """
 
     documents: int = 6000
     longest_text: int = 50_000
@@ -211,10 +216,10 @@ def fit_quality(
         texts.where((F.length("text") > 0) & (F.length("text") <= training.longest_text))
         .where(F.pmod("draw", F.lit(2**20)) <= draws)
         .limit(2 * training.documents)
-        .toPandas()
+        .toArrow()
     )
     features, good = [], []
-    for part in text_slices(pa.array(sample["text"], pa.string())):
+    for part in text_slices(sample["text"]):
         for at in range(0, len(part), 512):
             some = part.rows(at, min(at + 512, len(part)))
             features.append(shape_features(some).astype(np.float32))

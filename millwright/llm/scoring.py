@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from millwright.llm.text import TextSlice, text_slices
 
 
+# Bytes of text scored at once: with every task's Python process, executors hold several such slices.
+SCORED_AT_ONCE = 1 << 19
+
+
 class TextScorer(Protocol):
     def scores(self, texts: TextSlice) -> np.ndarray: ...
 
 
 def _scores(model: TextScorer, column: pa.Array) -> np.ndarray:
-    return np.concatenate([np.zeros(0), *(model.scores(part) for part in text_slices(column))])
+    return np.concatenate([np.zeros(0), *(model.scores(part) for part in text_slices(column, SCORED_AT_ONCE))])
 
 
 def score_texts(documents: DataFrame, model: TextScorer, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

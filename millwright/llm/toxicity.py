@@ -70,12 +70,15 @@ class ToxicityModel:
         return _peaks(weights, words.bounds, self.window) + self.bias
 
     def _word_weights(self, texts: TextSlice, words: Words) -> np.ndarray:
-        total, count = np.zeros(len(words.start)), np.zeros(len(words.start))
-        for buckets, word in _grams(texts.data, words):
-            bounds = np.searchsorted(word, np.arange(len(words.start) + 1))
+        """Mean n-gram weight of every word; n-grams are built once for equal words."""
+        kinds, example, word = np.unique(words.hash, return_index=True, return_inverse=True)
+        distinct = Words(words.start[example], words.end[example], kinds, np.array([0, len(kinds)]))
+        total, count = np.zeros(len(kinds)), np.zeros(len(kinds))
+        for buckets, kind in _grams(texts.data, distinct):
+            bounds = np.searchsorted(kind, np.arange(len(kinds) + 1))
             total += segment_sums(self.weights[buckets], bounds)
             count += np.diff(bounds)
-        return total / count
+        return (total / count)[word]
 
 
 def _grams(data: np.ndarray, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -120,7 +123,7 @@ def _peaks(word_weights: np.ndarray, bounds: np.ndarray, window: int) -> np.ndar
     return out
 
 
-def fit_toxicity(texts: list[str], labels: np.ndarray, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
+def fit_toxicity(texts: list[str] | pa.ChunkedArray, labels: np.ndarray, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
     """Train on texts with labels 0 and 1; one text in four only calibrates the probabilities.
 
     A toxic text is toxic somewhere, not everywhere: after two epochs only
@@ -132,7 +135,7 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, training: ToxicityTrainin
         return ToxicityModel(np.zeros(1 << BUCKET_BITS), 0.0, training.window, 1.0, float(np.log((share + 1e-6) / (1 - share + 1e-6))))
     rng = np.random.default_rng(3)
     fold = rng.permutation(len(labels)) % 4
-    column = pa.array(texts, pa.string())
+    column = texts if isinstance(texts, pa.ChunkedArray) else pa.array(texts, pa.string())
     hashes, bounds, grams, owners, distinct = [], [np.zeros(1, np.int64)], [], [], np.zeros(0, np.uint64)
     for part in text_slices(column, FIT_SLICE):
         part = part.lowered()
@@ -220,7 +223,7 @@ def draw_labels(labels: DataFrame, per_class: int) -> DataFrame:
     return clean.union(toxic)
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> tuple[list[str], np.ndarray]:
+def labelled_sample(documents: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> tuple[pa.ChunkedArray, np.ndarray]:
     """A repeatable sample of labelled texts, at most ``documents_per_class`` of each class.
 
     ``documents`` has columns ``doc_id`` and ``text``, ``labels`` has
@@ -231,7 +234,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, training: ToxicityT
         .where(F.length("text") <= training.longest_text)
         .join(F.broadcast(draw_labels(labels, training.documents_per_class)), "doc_id")
         .limit(4 * training.documents_per_class)
-        .toPandas()
-        .sort_values(["doc_id", "toxic", "text"])
+        .toArrow()
+        .sort_by([("doc_id", "ascending"), ("toxic", "ascending"), ("text", "ascending")])
     )
-    return rows["text"].tolist(), rows["toxic"].to_numpy()
+    return rows["text"], rows["toxic"].to_numpy()

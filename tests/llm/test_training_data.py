@@ -8,17 +8,20 @@ from __future__ import annotations
 import os
 import random
 import re
+import struct
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from millwright.llm.html_text import Block, _features, fit_labeller, main_texts
+from millwright.llm.html_text import Block, _features, extract_main_text, fit_labeller, main_texts, page_blocks
 from millwright.llm.language_model import byte_grams, gram_log_probabilities, score_corpus
 from millwright.llm.near_duplicates import near_duplicates
-from millwright.llm.packing import best_fill, pack_documents, padding
+from millwright.llm.packing import best_fill, encode_text, pack_documents, padding
 from millwright.llm.quality import fit_quality
 from millwright.llm.quality_rules import fit_references, judge_documents
 from millwright.llm.scoring import score_texts
@@ -67,13 +70,14 @@ def test_near_duplicates_equal_brute_force(spark, documents):
 
 def test_packing_is_whole_and_tight(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(path)
     texts = {r["doc_id"]: r["text"] or "" for r in documents.collect()}
     pieces = pack_documents(documents, path, capacity=1024).toPandas()
     for doc_id, own in pieces.sort_values("start").groupby("doc_id"):
-        assert own["doc_tokens"].iloc[0] == own["length"].sum() == len(tokenizer.encode(texts[doc_id], add_special_tokens=False).ids) + 1
+        ids = [*tokenizer.encode(texts[doc_id], add_special_tokens=False).ids, 1]
+        assert own["doc_tokens"].iloc[0] == own["length"].sum() == len(ids)
+        for piece in own.itertuples():
+            assert piece.ids_crc32 == zlib.crc32(struct.pack(f"<{piece.length}I", *ids[piece.start : piece.start + piece.length]))
     filled = pieces.groupby("sequence_id")["length"].sum()
     ordered = pieces.sort_values(["sequence_id", "offset"])
     assert (ordered.groupby("sequence_id")["length"].cumsum() - ordered["length"] == ordered["offset"]).all()
@@ -81,6 +85,12 @@ def test_packing_is_whole_and_tight(documents):
     assert sum(padding(int(n), 1024) for n in filled) < 0.02 * filled.sum()
 
 
+@pytest.mark.parametrize("text", [" " * 1_200_000, "one" + "\n \t" * 400_000 + "two", "x" + " " * 1_200_000 + " y" + " " * 150_000, "a" * 5_000_000])
+def test_very_long_runs_have_the_ids_of_the_tokenizer(text):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert encode_text(path, text) == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_best_fill_is_the_tightest():
     assert best_fill({7: 1, 5: 2, 3: 1}, 12) == {7: 1, 5: 1}
     assert best_fill({9: 1, 4: 5}, 20) == {9: 1, 4: 2}
@@ -197,6 +207,36 @@ def test_main_text_leaves_furniture_out():
     assert main_texts([odd, "", "   "], model) == ["A & title Some text here. More.", "", ""]
 
 
+@pytest.mark.parametrize(
+    "page, texts",
+    [
+        ("<html><head><title>No</title><meta a=b><p>One<p>Two", ["One", "Two"]),
+        ("<head><style>p {}</style>Text <b>ends</b> the head", ["Text ends the head"]),
+        ("<title>A <b>title</b></title><body>Text", ["Text"]),
+        ("<title>No end<p>Text", ["No end", "Text"]),
+        ("""<p title="5" wide">Alpha<p title='don't'>Beta<p>it's</p>""", ["Alpha", "Beta", "it's"]),
+        ("<p title='a > b'>Alpha</p ><img alt='>'>Beta", ["Alpha", "Beta"]),
+        ("<!-->One<!-- no > --!>Two<!-- no", ["OneTwo"]),
+        ("<div/>One<br/>Two</div>a < b &lt; c &amp;amp; d<p", ["One", "Two", "a < b < c &amp; d"]),
+        ("<select><option>No</select><table><tr><td>One<td>Two</div></table>Three<script>no", ["One", "Two", "Three"]),
+    ],
+)
+def test_pages_are_read_as_browsers_read_them(page, texts):
+    assert [block.text for block in page_blocks(page)] == texts
+
+
+def test_very_long_and_odd_pages(spark):
+    """A page of 100,000 blocks, deep nesting and endless tags take time in proportion to their length."""
+    rng = random.Random(6)
+    model = fit_labeller([f"<nav>{prose(rng, 2)}</nav><article>" + f"<p>{prose(rng, 20)}" * 4 + f"</article><footer>{prose(rng, 3)}</footer>" for _ in range(40)])
+    long = "<article>" + "<p>Some words stand here.</p>" * 100_000
+    pages = [(1, long, "x"), (2, None, "x"), (2, None, "x"), (3, "", "x"), (4, "<div>" * 100_000, "x"), (5, "<a b='" * 100_000, "x"), (None, "<title>" * 100_000, "x")]
+    frame = spark.createDataFrame(pages, "page_id long, html string, text string")
+    got = sorted((r["page_id"] or 0, len(r["text"])) for r in extract_main_text(frame, model).collect())
+    assert got == [(0, 0), (1, 100_000 * 23 - 1), (2, 0), (2, 0), (3, 0), (4, 0), (5, 0)]
+    assert extract_main_text(frame.limit(0), model).count() == 0
+
+
 def test_all_words_of_a_block_count():
     start = "word " * 100
     one, other = _features([Block(start + "here", ("p",))]), _features([Block(start + "menu", ("p",))])
