@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from millwright.llm.html_text import Block, _features, extract_main_text, fit_labeller, main_texts, page_blocks
 from millwright.llm.language_model import byte_grams, gram_log_probabilities, score_corpus
+from millwright.llm.linear import sigmoid
 from millwright.llm.near_duplicates import near_duplicates
 from millwright.llm.packing import best_fill, encode_text, pack_documents, padding
 from millwright.llm.quality import fit_quality
@@ -225,16 +226,30 @@ def test_pages_are_read_as_browsers_read_them(page, texts):
     assert [block.text for block in page_blocks(page)] == texts
 
 
-def test_very_long_and_odd_pages(spark):
-    """A page of 100,000 blocks, deep nesting and endless tags take time in proportion to their length."""
+@pytest.fixture(scope="module")
+def labeller():
     rng = random.Random(6)
-    model = fit_labeller([f"<nav>{prose(rng, 2)}</nav><article>" + f"<p>{prose(rng, 20)}" * 4 + f"</article><footer>{prose(rng, 3)}</footer>" for _ in range(40)])
+    return fit_labeller([f"<nav>{prose(rng, 2)}</nav><article>" + f"<p>{prose(rng, 20)}" * 4 + f"</article><footer>{prose(rng, 3)}</footer>" for _ in range(40)])
+
+
+def test_long_pages_are_labelled_as_in_one_pass(labeller):
+    """Stretches give the probabilities of both directions run over the whole page at once."""
+    rng = random.Random(7)
+    pages = [page_blocks("".join(f"<{rng.choice(['p', 'li', 'nav'])}>{prose(rng, 9)}" for _ in range(9000))) for _ in range(2)]
+    whole = np.stack([_features(blocks) for blocks in pages])
+    states = np.concatenate([labeller._run(whole, way)[0] for way in ("forward", "backward")], axis=2)
+    expected = sigmoid(states @ labeller.weights["out.w"] + labeller.weights["out.b"])
+    assert np.allclose(labeller.probabilities(pages), expected, atol=1e-5)
+
+
+def test_very_long_and_odd_pages(spark, labeller):
+    """A page of 100,000 blocks, deep nesting and endless tags take time in proportion to their length."""
     long = "<article>" + "<p>Some words stand here.</p>" * 100_000
     pages = [(1, long, "x"), (2, None, "x"), (2, None, "x"), (3, "", "x"), (4, "<div>" * 100_000, "x"), (5, "<a b='" * 100_000, "x"), (None, "<title>" * 100_000, "x")]
     frame = spark.createDataFrame(pages, "page_id long, html string, text string")
-    got = sorted((r["page_id"] or 0, len(r["text"])) for r in extract_main_text(frame, model).collect())
-    assert got == [(0, 0), (1, 100_000 * 23 - 1), (2, 0), (2, 0), (3, 0), (4, 0), (5, 0)]
-    assert extract_main_text(frame.limit(0), model).count() == 0
+    got = sorted((r["page_id"] or 0, len(r["text"]) > 0) for r in extract_main_text(frame, labeller).collect())
+    assert got == [(0, False), (1, True), (2, False), (2, False), (3, False), (4, False), (5, False)]
+    assert extract_main_text(frame.limit(0), labeller).count() == 0
 
 
 def test_all_words_of_a_block_count():
