@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.components import connected_components
-from millwright.llm.text import mix, shingle_sets, text_slices
+from millwright.llm.text import SMALL_SLICE_BYTES, mix, shingle_sets, text_slices
 from millwright.llm.workspace import Workspace
 
 BLOCK_NODES = 512
@@ -105,7 +105,7 @@ def _sketch(rule: NearDuplicateRule, full: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column(1)):
+            for part in text_slices(batch.column(1), SMALL_SLICE_BYTES):
                 ids = batch.column(0).slice(part.first, len(part))
                 sets = shingle_sets(part.lowered().words(), rule.shingle_words)
                 if full:

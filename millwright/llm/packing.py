@@ -16,7 +16,7 @@ import json
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -145,16 +145,14 @@ def plan_packing(counts: dict[int, int], capacity: int) -> PackingPlan:
     return PackingPlan(*table.T)
 
 
-def cut_documents(
-    documents: DataFrame, tokenizer: str, *, capacity: int = 2048, end_id: int = 1, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """Tokenise every document and cut it into full sequences and a rest.
+PIECE = "start long, length long, ids_crc32 long, doc_tokens long"
+
+
+def _cut(tokenizer: str, capacity: int, end_id: int, id_column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Tokenise every (id, text) row and cut it into full sequences and a rest.
 
-    Returns per piece: the id, ``start``, ``length``, ``ids_crc32`` and
-    ``doc_tokens``.  A NULL text counts as empty, which is one piece holding
-    only the end token.
+    A NULL text counts as empty, which is one piece holding only the end token.
     """
-    kind = documents.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,9 +164,7 @@ def cut_documents(
                 row, *numbers = zip(*rows, strict=True)
                 yield pa.record_batch([batch.column(0).take(pa.array(row)), *(pa.array(n, pa.int64()) for n in numbers)], [id_column, "start", "length", "ids_crc32", "doc_tokens"])
 
-    return documents.select(id_column, F.col(text_column).cast("string")).mapInArrow(
-        run, f"`{id_column}` {kind}, start long, length long, ids_crc32 long, doc_tokens long"
-    )
+    return run
 
 
 def pack_documents(
@@ -176,7 +172,8 @@ def pack_documents(
 ) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
-    Returns the pieces of ``cut_documents`` with ``sequence_id`` and
+    Returns per piece: the id, ``start`` (the document's tokens before it),
+    ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and
     ``offset``, the piece's first position there; the pieces of a sequence
     follow each other without gaps.  Repeated rows are packed as often as
     they come, also with a NULL id; an empty table gives no pieces.  Other
@@ -185,14 +182,15 @@ def pack_documents(
     spark = documents.sparkSession
     space = Workspace(spark, "packing")
     kind = documents.schema[id_column].dataType.simpleString()
-    columns = f"`{id_column}` {kind}, start long, length long, ids_crc32 long, doc_tokens long"
+    columns = f"`{id_column}` {kind}, {PIECE}"
+    cut = _cut(tokenizer, capacity, end_id, id_column)
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Number the pieces of equal length within this partition."""
+        """Cut the documents and number the pieces of equal length within this partition."""
         from pyspark import TaskContext
 
         seen = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in cut(batches):
             length = batch.column(2).to_numpy()
             order = np.argsort(length, kind="stable")
             run_start = np.searchsorted(length[order], length[order])
@@ -203,8 +201,8 @@ def pack_documents(
             part = np.full(len(length), TaskContext.get().partitionId(), np.int64)
             yield pa.record_batch([*batch.columns, pa.array(part), pa.array(number)], [*batch.schema.names, "part", "number"])
 
-    cut = cut_documents(documents, tokenizer, capacity=capacity, end_id=end_id, id_column=id_column, text_column=text_column)
-    pieces = space.save(cut.mapInArrow(numbered, f"{columns}, part long, number long"), "pieces")
+    texts = documents.select(id_column, F.col(text_column).cast("string"))
+    pieces = space.save(texts.mapInArrow(numbered, f"{columns}, part long, number long"), "pieces")
 
     # One row per partition and length: where the partition's numbers of that length begin.
     starts = space.save(

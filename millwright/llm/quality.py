@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.linear import segment_sums, sigmoid
-from millwright.llm.text import SPACE, TextSlice, Words, mix, text_slices
+from millwright.llm.text import SMALL_SLICE_BYTES, SPACE, TextSlice, Words, mix, text_slices
 
 BAD, ABSTAIN, GOOD = 0, 1, 2
 LABELLERS = ("symbols", "marked words", "capitals", "shouting", "echoes", "variety", "separators", "alphabet", "sentences")
@@ -201,7 +201,7 @@ def fit_quality(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column(0)):
+            for part in text_slices(batch.column(0), SMALL_SLICE_BYTES):
                 patterns, counts = np.unique(votes(part) @ 3 ** np.arange(len(LABELLERS)), return_counts=True)
                 yield pa.record_batch([pa.array(patterns), pa.array(counts)], ["pattern", "n"])
 
@@ -219,7 +219,7 @@ def fit_quality(
         .toArrow()
     )
     features, good = [], []
-    for part in text_slices(sample["text"]):
+    for part in text_slices(sample["text"], SMALL_SLICE_BYTES):
         for at in range(0, len(part), 512):
             some = part.rows(at, min(at + 512, len(part)))
             features.append(shape_features(some).astype(np.float32))

@@ -10,11 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.text import TextSlice, text_slices
-
-
-# Bytes of text scored at once: with every task's Python process, executors hold several such slices.
-SCORED_AT_ONCE = 1 << 19
+from millwright.llm.text import SMALL_SLICE_BYTES, TextSlice, text_slices
 
 
 class TextScorer(Protocol):
@@ -22,7 +18,7 @@ class TextScorer(Protocol):
 
 
 def _scores(model: TextScorer, column: pa.Array) -> np.ndarray:
-    return np.concatenate([np.zeros(0), *(model.scores(part) for part in text_slices(column, SCORED_AT_ONCE))])
+    return np.concatenate([np.zeros(0), *(model.scores(part) for part in text_slices(column, SMALL_SLICE_BYTES))])
 
 
 def score_texts(documents: DataFrame, model: TextScorer, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.linear import calibration, segment_sums, sigmoid
-from millwright.llm.text import TextSlice, Words, mix, text_slices
+from millwright.llm.text import SMALL_SLICE_BYTES, TextSlice, Words, mix, text_slices
 
 GRAM_SIZES = (3, 5, 7)
 BUCKET_BITS = 17
-FIT_SLICE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -137,7 +136,7 @@ def fit_toxicity(texts: list[str] | pa.ChunkedArray, labels: np.ndarray, trainin
     fold = rng.permutation(len(labels)) % 4
     column = texts if isinstance(texts, pa.ChunkedArray) else pa.array(texts, pa.string())
     hashes, bounds, grams, owners, distinct = [], [np.zeros(1, np.int64)], [], [], np.zeros(0, np.uint64)
-    for part in text_slices(column, FIT_SLICE):
+    for part in text_slices(column, SMALL_SLICE_BYTES):
         part = part.lowered()
         words = part.words()
         kinds, example = np.unique(words.hash, return_index=True)
@@ -210,7 +209,7 @@ def fit_toxicity(texts: list[str] | pa.ChunkedArray, labels: np.ndarray, trainin
             bias -= 0.1 * training.rate * error.sum() / np.sqrt(seen_bias)
 
     model = ToxicityModel(vectors @ softmax, float(bias), training.window, 1.0, 0.0)
-    peaks = np.concatenate([model.peaks(part.lowered(), part.lowered().words()) for part in text_slices(column, FIT_SLICE)])
+    peaks = np.concatenate([model.peaks(part.lowered(), part.lowered().words()) for part in text_slices(column, SMALL_SLICE_BYTES)])
     held = (fold == 0) & (np.diff(bounds) > 0)
     model.slope, model.intercept = calibration(peaks[held], labels[held])
     return model
