@@ -92,14 +92,11 @@ def text_flag(col) -> Column:
 def truncated_number(col) -> Column:
     """Decimal text (trimmed) to a long truncated toward zero, else NULL.
 
-    Out-of-range values give NULL.
+    Out-of-range values give NULL.  The number is read as an exact decimal;
+    fraction digits that it could only round are cut off first.
     """
-    s = strip_ws(col)
-    plain = F.regexp_replace(s, r"\..*$", "")
-    # Exact digits where there is no exponent; an exponent needs the wider decimal.
-    exact = F.when(F.regexp_replace(plain, "[+-]", "") == "", F.lit(0).cast("long")).otherwise(plain.try_cast("long"))
-    with_exponent = F.when(F.abs(s.try_cast("double")) < 2.0**63, F.floor(F.abs(s.try_cast("double"))).try_cast("long") * F.signum(s.try_cast("double")).cast("long"))
-    return F.when(s.rlike(_DECIMAL), F.when(s.rlike("[eE]"), with_exponent).otherwise(exact))
+    s = F.regexp_replace(strip_ws(col), r"(\.[0-9]{18})[0-9]+$", "$1")
+    return F.when(s.rlike(_DECIMAL), s.try_cast("decimal(38,18)").try_cast("long"))
 
 
 def parse_duration(col) -> Column:

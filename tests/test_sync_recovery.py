@@ -115,9 +115,9 @@ def test_a_repeated_run_replaces_its_rejects(spark, tmp_path):
 
 
 def test_whole_numbers_convert_exactly(spark):
-    texts = ["9007199254740993", "9223372036854775807", "9223372036854775808", "-12.7", ".5", "1e3", "1e30", "x", " 7. "]
+    texts = ["9007199254740993", "9223372036854775807", "9223372036854775808", "-12.7", ".5", "1e3", "1e30", "x", " 7. ", "9007199254740993e0", "-9.223372036854775808e18", "12." + "9" * 30, "5e-1", "1e999999999", "1d"]
     out = spark.createDataFrame([(t,) for t in texts], "t string").select(truncated_number("t").alias("n")).collect()
-    assert [r["n"] for r in out] == [9007199254740993, 9223372036854775807, None, -12, 0, 1000, None, None, 7]
+    assert [r["n"] for r in out] == [9007199254740993, 9223372036854775807, None, -12, 0, 1000, None, None, 7, 9007199254740993, -(2**63), 12, 0, None, None]
 
 
 def test_moving_means_leave_missing_values_out(spark):
