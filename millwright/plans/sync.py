@@ -186,6 +186,7 @@ def seeded_warehouse(spark: SparkSession, root: str, warehouse: str | None) -> W
         spark.range(1).write.mode("overwrite").parquet(wh.path("_seed/begun"))
         adopt_facts(wh, read_table(spark, root, "job_records"))
         spark.range(1).write.mode("overwrite").parquet(wh.path("_seed/done"))
+        wh.drop_staged()
     return wh
 
 
@@ -229,6 +230,7 @@ def warehouse_write(spark: SparkSession, root: str, warehouse: str | None = None
     """Create the typed tables and store ``root``'s fact rows by start month."""
     wh = open_warehouse(spark, warehouse)
     wh.replace_months("job_records", M.with_partitions(read_table(spark, root, "job_records").select(*FACT_COLUMNS)))
+    wh.drop_staged()
     return wh.read("job_records").drop("start_day")
 
 
@@ -417,35 +419,53 @@ def batch_plan(joblog: DataFrame, batch_size: int) -> DataFrame:
     return spans.select("log_id", F.col("batch_no").cast("long"), (hi - lo).cast("long").alias("_copies"))
 
 
-def _plan_backfill(wh: Warehouse, joblog: DataFrame, batch_size: int, run_name: str) -> tuple[DataFrame, int]:
-    """The stored batches of a backfill, extended by rows that arrived since, and their number.
+def batch_ranges(joblog: DataFrame, batch_size: int, first_batch: int) -> DataFrame:
+    """One row per batch: its ``log_id`` range and how many stored copies of the two end ids fall into it.
+
+    The last batch is always short, so it is empty when the rows fill the
+    others exactly.
+    """
+    plan = batch_plan(joblog, batch_size)
+    ranges = plan.groupBy("batch_no").agg(
+        F.min("log_id").alias("low"),
+        F.max("log_id").alias("high"),
+        F.min_by("_copies", "log_id").alias("low_copies"),
+        F.max_by("_copies", "log_id").alias("high_copies"),
+    )
+    n_batches = joblog.count() // batch_size + 1
+    last = joblog.sparkSession.createDataFrame([(n_batches - 1,)], "batch_no long")
+    return ranges.join(last, "batch_no", "full").withColumn("batch_no", F.col("batch_no") + first_batch)
+
+
+def _plan_backfill(wh: Warehouse, joblog: DataFrame, batch_size: int, run_name: str) -> list:
+    """The batches of a backfill in order, extended by those of rows that arrived since.
 
     Every part of the plan keeps the batch size it was made with, so a later
     call with another size changes only the batches of new rows.  A part
     counts once it is completely written.
     """
-    spark, part, n_batches, last_id, parts = wh.spark, 0, 0, None, []
+    batches, part = [], 0
 
-    def stored(part: int) -> DataFrame:
-        return spark.read.parquet(wh.path(f"_backfill/{run_name}/plan-{part}"))
+    def stored() -> list:
+        return wh.spark.read.parquet(wh.path(f"_backfill/{run_name}/plan-{part}")).orderBy("batch_no").collect()
 
     while wh.exists(f"_backfill/{run_name}/plan-{part}/_SUCCESS"):
-        parts.append(stored(part))
-        ends = parts[-1].agg(F.max("log_id"), F.max("batches")).collect()[0]
-        last_id, n_batches, part = ends[0], ends[1] or n_batches, part + 1
+        batches, part = batches + stored(), part + 1
+    last_id = max((batch["high"] for batch in batches if batch["high"] is not None), default=None)
     fresh = joblog if last_id is None else joblog.filter(F.col("log_id") > last_id)
-    if not parts or not fresh.isEmpty():
-        plan = batch_plan(fresh, batch_size).withColumn("batch_no", F.col("batch_no") + n_batches)
-        total = fresh.count()
-        n_batches += total // batch_size + 1
-        plan.withColumn("batches", F.lit(n_batches)).write.mode("overwrite").parquet(
-            wh.path(f"_backfill/{run_name}/plan-{part}")
-        )
-        parts.append(stored(part))
-    plan = parts[0]
-    for more in parts[1:]:
-        plan = plan.unionByName(more)
-    return plan.drop("batches"), n_batches
+    if not batches or not fresh.isEmpty():
+        batch_ranges(fresh, batch_size, len(batches)).write.mode("overwrite").parquet(wh.path(f"_backfill/{run_name}/plan-{part}"))
+        batches = batches + stored()
+    return batches
+
+
+def _batch_rows(joblog: DataFrame, batch) -> DataFrame:
+    """The distinct rows of a batch, with the number of stored copies that it counts."""
+    low, high = (0, -1) if batch["low"] is None else (batch["low"], batch["high"])
+    stored = joblog.filter(F.col("log_id").between(low, high))
+    copies = stored.groupBy("log_id").agg(F.count("*").alias("stored"))
+    ends = F.when(F.col("log_id") == low, F.lit(batch["low_copies"])).when(F.col("log_id") == high, F.lit(batch["high_copies"]))
+    return stored.dropDuplicates(["log_id"]).join(copies.select("log_id", F.coalesce(ends, "stored").alias("_copies")), "log_id")
 
 
 def backfill(
@@ -457,7 +477,7 @@ def backfill(
     last completed batch and also takes rows logged since.  Returns one row
     of totals.
     """
-    plan, n_batches = _plan_backfill(wh, joblog, batch_size, run_name)
+    batches = _plan_backfill(wh, joblog, batch_size, run_name)
     prefix = f"{run_name}:"
     done = {
         r["sync_id"]
@@ -466,18 +486,12 @@ def backfill(
         .select("sync_id")
         .collect()
     }
-    for k in range(n_batches):
-        sync_id = f"{prefix}{k:06d}"
+    for batch in batches:
+        sync_id = f"{prefix}{batch['batch_no']:06d}"
         if sync_id in done:
             continue
         audit = SyncAudit("jobs", "joblog", sync_id=sync_id)
-        bounds = plan.filter(F.col("batch_no") == k).agg(F.min("log_id"), F.max("log_id")).collect()[0]
-        lo, hi = (bounds[0], bounds[1]) if bounds[0] is not None else (0, -1)
-        rows = (
-            joblog.filter(F.col("log_id").between(lo, hi))
-            .dropDuplicates(["log_id"])
-            .join(plan.filter(F.col("batch_no") == k).select("log_id", "_copies"), "log_id")
-        )
+        rows = _batch_rows(joblog, batch)
         try:
             merge_batch(wh, rows, audit, weight_col="_copies")
             audit.finish()
@@ -488,7 +502,7 @@ def backfill(
         wh.log_sync(audit)
     logs = wh.read("sync_logs").filter(F.col("sync_id").startswith(prefix) & (F.col("status") == "completed"))
     return logs.agg(
-        F.lit(n_batches).cast("long").alias("batches"),
+        F.lit(len(batches)).cast("long").alias("batches"),
         F.coalesce(F.sum("records_processed"), F.lit(0)).cast("long").alias("processed"),
         F.coalesce(F.sum("records_inserted"), F.lit(0)).cast("long").alias("inserted"),
         F.coalesce(F.sum("records_updated"), F.lit(0)).cast("long").alias("updated"),
@@ -513,4 +527,5 @@ def downtime_upsert(spark: SparkSession, root: str, warehouse: str | None = None
     existing = wh.read("downtime_records")
     days = [r[0] for r in existing.select("start_day").distinct().collect()]
     wh.publish_partitions("downtime_records", M.replace_downtime(existing, facts, load_time), days=days)
+    wh.drop_staged()
     return wh.read("downtime_records").select("job_id", "downtime_type", "duration", "percentage_of_job", "is_planned")

@@ -14,7 +14,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,6 +59,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._staged: list[str] = []
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -119,7 +120,15 @@ class Warehouse:
     # ----------------------------------------------------------------- writes
 
     def _staging(self, name: str) -> str:
-        return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        staged = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        self._staged.append(staged)
+        return staged
+
+    def drop_staged(self) -> None:
+        """Remove the staging folders that this object wrote; call it once nothing reads them."""
+        while self._staged:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._staged.pop())
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     def publish_partitions(
         self, name: str, rows: DataFrame, staged_input: bool = False, days: list[dt.date] | None = None
@@ -257,17 +266,23 @@ class Warehouse:
         if not self.exists("_sync_marks"):
             return []
         marks = self.spark.read.schema(SYNC_MARKS).parquet(self.path("_sync_marks"))
-        completed = self.read("sync_logs").filter("status = 'completed'").select("sync_id").distinct()
-        last = marks.filter("whole").join(completed, "sync_id", "left_semi").agg(F.max("started")).collect()[0][0]
-        since = marks if last is None else marks.filter(F.col("started") > F.lit(last))
+        completed = self.read("sync_logs").filter("status = 'completed'").select("sync_id").distinct().withColumn("done", F.lit(True))
+        # A later complete sync makes an earlier one good if it began to read at or before it.
+        begin = F.coalesce("mark", F.lit(dt.datetime.min).cast("timestamp_ntz"))
+        whole = F.col("whole") & F.col("done").isNotNull()
+        until_now = Window.orderBy("started").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        covered = marks.join(completed, "sync_id", "left").withColumn("begin", begin)
+        covered = covered.withColumn("reread", F.min(F.when(whole, F.col("begin"))).over(until_now))
+        since = covered.filter("reread is null or reread > begin")
         # One row is enough: the earliest mark covers the others.
         first = since.agg(F.count("*").alias("n"), F.count_if(F.col("mark").isNull()).alias("all"), F.min("mark").alias("mark")).collect()[0]
         return [] if not first["n"] else [None if first["all"] else first["mark"]]
 
     def log_sync(self, audit: "SyncAudit") -> DataFrame:
-        """Append one audit row and return it."""
+        """Append one audit row, a sync's last step, remove what the sync staged, and return the row."""
         row = self.spark.createDataFrame([audit.as_row()], SYNC_LOGS_SCHEMA)
         self.append("sync_logs", row)
+        self.drop_staged()
         return row
 
 

@@ -80,6 +80,44 @@ def test_backfill_resumes_with_another_batch_size_and_takes_new_rows(spark, tmp_
     assert content(wh) == content(clean)
 
 
+def test_backfill_of_a_log_that_was_empty_at_first(spark, tmp_path):
+    rows = log(spark, *[(i, i, 60) for i in range(7)])
+    wh = sync.open_warehouse(spark, str(tmp_path / "wh"))
+    assert sync.backfill(wh, rows.limit(0), batch_size=3).collect()[0].asDict() == {"batches": 1, "processed": 0, "inserted": 0, "updated": 0, "failed": 0}
+    assert sync.backfill(wh, rows, batch_size=3).collect()[0]["processed"] == 7
+    clean = sync.open_warehouse(spark, str(tmp_path / "clean"))
+    sync.sync_jobs(clean, rows)
+    assert content(wh) == content(clean)
+
+
+def test_backfill_counts_copies_across_batches_once(spark, tmp_path):
+    """Seven copies of one row fill one batch of five and start the next."""
+    rows = log(spark, (1, 0, 60), (2, 1, 60), *[(3, 2, 60)] * 7, (4, 3, 60))
+    wh = sync.open_warehouse(spark, str(tmp_path / "wh"))
+    total = sync.backfill(wh, rows, batch_size=5).collect()[0]
+    assert (total["batches"], total["processed"], total["inserted"]) == (3, 10, 4)
+
+
+def test_a_later_start_date_does_not_hide_a_stopped_sync(spark, tmp_path, monkeypatch):
+    rows = log(spark, *[(i, i, 60) for i in range(5)])
+    wh = sync.open_warehouse(spark, str(tmp_path / "wh"))
+    sync.sync_jobs(wh, rows.filter("log_id = 0"))
+    monkeypatch.setattr(sync, "merge_batch", lambda *args, **options: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        sync.sync_jobs(wh, rows)
+    monkeypatch.undo()
+    sync.sync_jobs(wh, rows, start_date=str(T0 + dt.timedelta(days=4)))
+    assert wh.facts().count() == 2 and len(wh.unfinished_marks()) == 1
+    sync.sync_jobs(wh, rows)
+    assert wh.facts().count() == 5 and wh.unfinished_marks() == []
+
+
+def test_a_finished_sync_leaves_no_staged_files(spark, tmp_path):
+    wh = sync.open_warehouse(spark, str(tmp_path / "wh"))
+    sync.sync_jobs(wh, log(spark, (1, 0, 60), (2, 1, 50)))
+    assert list((tmp_path / "wh" / "_staging").iterdir()) == []
+
+
 def test_a_day_whose_only_downtime_becomes_zero_keeps_none(spark, tmp_path):
     wh = sync.open_warehouse(spark, str(tmp_path / "wh"))
     sync.sync_jobs(wh, log(spark, (1, 0, 60), (2, 1, 50)))
