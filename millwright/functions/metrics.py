@@ -62,3 +62,13 @@ def wall_clock_trunc(unit: str, col) -> Column:
     a wall-clock time in any session time zone.
     """
     return F.date_trunc(unit, _c(col)).cast("timestamp_ntz")
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def wall_micros(col) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a time without zone, as a long, in any session time zone."""
+    ts = _c(col)
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.date_part(F.lit("SECOND"), ts)
+    return F.unix_date(F.to_date(ts)).cast("long") * DAY_MICROS + (seconds * 1_000_000).cast("long")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.metrics import cutoff
+from millwright.operators.conform import conform_rows
+from millwright.schemas import DOWNTIME_CATEGORIES, JOB_KEY
 
 
 def _newest_order():
@@ -52,3 +54,34 @@ def sync_log_checks(sync_logs: DataFrame, as_of, stuck_after_days: float = 1) ->
         )
     )
     return sync_logs.select("id", F.explode(issues).alias("issue"), "sync_id", "status", "start_time")
+
+
+# What a sync overwrites and the source can prove wrong.
+COMPARED = ("state", "end_time", "parts_produced", "running_time", *DOWNTIME_CATEGORIES)
+
+
+def warehouse_reconcile(joblog: DataFrame, job_records: DataFrame) -> DataFrame:
+    """Jobs on which the fact table and the job log disagree, with the first finding that applies.
+
+    ``MISSING``: no fact row; ``ORPHAN``: no accepted source row;
+    ``REPEATED``: several fact rows; ``OUTDATED``: a compared column differs
+    from the newest source row (NULL equals only NULL).  Jobs in order have
+    no row.  Both tables are stacked and grouped by job key once, which also
+    treats a missing job number as equal to another.
+    """
+    source = conform_rows(joblog).where("reject_reason is null")
+    source = source.select(*JOB_KEY, "log_id", F.struct(*COMPARED).alias("_source"), F.lit(0).alias("_rows"))
+    target = job_records.select(*JOB_KEY, F.struct(*COMPARED).alias("_target"), F.lit(1).alias("_rows"))
+    keys = source.unionByName(target, allowMissingColumns=True).groupBy(*JOB_KEY).agg(
+        F.max("log_id").alias("log_id"),
+        F.max_by("_source", "log_id").alias("_source"),
+        F.max("_target").alias("_target"),
+        F.sum("_rows").alias("target_rows"),
+    )
+    finding = (
+        F.when(F.col("target_rows") == 0, "MISSING")
+        .when(F.col("log_id").isNull(), "ORPHAN")
+        .when(F.col("target_rows") > 1, "REPEATED")
+        .when(~F.col("_source").eqNullSafe(F.col("_target")), "OUTDATED")
+    )
+    return keys.select(*JOB_KEY, finding.alias("finding"), "log_id", "target_rows").where("finding is not null")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.metrics import as_datetime, cutoff, efficiency, r1, r2, wall_clock_trunc
@@ -191,6 +191,44 @@ def maintenance_alerts(job_records: DataFrame, as_of, days: int = 7, min_jobs: i
     )
 
 
+def alert_backtest(job_records: DataFrame, days: int = 7, min_jobs: int = 3) -> DataFrame:
+    """For every date, how often the next ``days`` days bore out the alerts of the last ``days``.
+
+    A machine is judged on a date if both spans hold at least ``min_jobs``
+    jobs; a span is bad by the thresholds of the alerts.  Jobs are summed to
+    one row per machine and day first, and each such row counts in the spans
+    of the dates around it.  NULL measures count as 0.
+    """
+    maintenance, running = F.coalesce("maintenance_time", F.lit(0)), F.coalesce("running_time", F.lit(0))
+    daily = job_records.groupBy("machine_id", F.to_date("start_time").alias("day")).agg(
+        F.count("*").alias("jobs"), F.sum(maintenance).alias("maintenance"), F.sum(efficiency(running)).alias("eff")
+    )
+    around = daily.select("*", F.explode(F.sequence(F.lit(1 - days), F.lit(days))).alias("shift"))
+    ahead = F.col("shift") <= 0
+
+    def part(inside: Column, name: str) -> list[Column]:
+        return [F.sum(F.when(inside, F.col(c)).otherwise(0)).alias(f"{name}_{c}") for c in ("jobs", "maintenance", "eff")]
+
+    spans = around.groupBy("machine_id", F.date_add("day", F.col("shift")).alias("date")).agg(*part(~ahead, "past"), *part(ahead, "next"))
+
+    def bad(name: str) -> Column:
+        jobs = F.col(f"{name}_jobs")
+        return (F.col(f"{name}_maintenance") / jobs > HIGH_MAINTENANCE_SECONDS) | (F.col(f"{name}_eff") / jobs < LOW_EFFICIENCY_RATIO)
+
+    judged = spans.where((F.col("past_jobs") >= min_jobs) & (F.col("next_jobs") >= min_jobs)).select("date", bad("past").alias("alert"), bad("next").alias("bad"))
+    counts = judged.groupBy("date").agg(
+        F.count("*").alias("judged"),
+        F.count_if("alert").alias("alerted"),
+        F.count_if(F.col("alert") & F.col("bad")).alias("confirmed"),
+        F.count_if(~F.col("alert") & F.col("bad")).alias("missed"),
+    )
+    return counts.select(
+        "*",
+        F.when(F.col("alerted") > 0, F.col("confirmed") / F.col("alerted")).alias("alert_precision"),
+        F.when(F.col("confirmed") + F.col("missed") > 0, F.col("confirmed") / (F.col("confirmed") + F.col("missed"))).alias("alert_recall"),
+    )
+
+
 def machine_detail(
     job_records: DataFrame, as_of, days: int = 30, machine_id: str | None = None
 ) -> DataFrame:
@@ -292,38 +330,23 @@ def downtime_breakdown(job_records: DataFrame) -> DataFrame:
 
 def machine_daily_rollup(job_records: DataFrame) -> DataFrame:
     """Daily per-machine totals for the machine metrics table."""
+    return _rollup(job_records, F.to_date("start_time").alias("date"))
+
+
+def _rollup(job_records: DataFrame, period: Column) -> DataFrame:
+    """Totals of jobs, times and parts per machine and period; NULL measures count as 0."""
     def z(c):
         return F.coalesce(F.col(c), F.lit(0))
 
     downtime = F.greatest(sum((z(c) for c in DOWNTIME_CATEGORIES), F.lit(0)), F.lit(0))
-    rows = job_records.select(
-        "machine_id",
-        F.to_date("start_time").alias("date"),
-        z("running_time").alias("_run"),
-        downtime.alias("_down"),
-        z("maintenance_time").alias("_maint"),
-        z("parts_produced").alias("_parts"),
-        efficiency(z("running_time")).alias("_eff"),
-    )
-    g = rows.groupBy("machine_id", "date").agg(
+    return job_records.groupBy("machine_id", period).agg(
         F.count(F.lit(1)).alias("total_jobs"),
-        F.sum("_run").cast("long").alias("running_seconds"),
-        F.sum("_down").cast("long").alias("downtime_seconds"),
-        F.sum("_maint").cast("long").alias("maintenance_seconds"),
-        F.count_if(F.col("_maint") > 0).alias("maintenance_jobs"),
-        F.sum("_parts").cast("long").alias("parts_produced"),
-        F.avg("_eff").alias("_eavg"),
-    )
-    return g.select(
-        "machine_id",
-        "date",
-        "total_jobs",
-        "running_seconds",
-        "downtime_seconds",
-        "maintenance_seconds",
-        "maintenance_jobs",
-        "parts_produced",
-        r2(100 * F.col("_eavg")).alias("efficiency_percent"),
+        F.sum(z("running_time")).cast("long").alias("running_seconds"),
+        F.sum(downtime).cast("long").alias("downtime_seconds"),
+        F.sum(z("maintenance_time")).cast("long").alias("maintenance_seconds"),
+        F.count_if(F.col("maintenance_time") > 0).alias("maintenance_jobs"),
+        F.sum(z("parts_produced")).cast("long").alias("parts_produced"),
+        r2(100 * F.avg(efficiency(z("running_time")))).alias("efficiency_percent"),
     )
 
 
@@ -364,40 +387,7 @@ def machine_period_rollup(job_records: DataFrame, period: str = "week") -> DataF
     daily rollup's totals over that period, keyed by the period's start."""
     if period not in ("hour", "day", "week", "month"):
         raise ValueError(f"unsupported period {period!r}")
-
-    def z(c):
-        return F.coalesce(F.col(c), F.lit(0))
-
-    downtime = F.greatest(sum((z(c) for c in DOWNTIME_CATEGORIES), F.lit(0)), F.lit(0))
-    rows = job_records.select(
-        "machine_id",
-        wall_clock_trunc(period, "start_time").alias("period_start"),
-        z("running_time").alias("_run"),
-        downtime.alias("_down"),
-        z("maintenance_time").alias("_maint"),
-        z("parts_produced").alias("_parts"),
-        efficiency(z("running_time")).alias("_eff"),
-    )
-    g = rows.groupBy("machine_id", "period_start").agg(
-        F.count(F.lit(1)).alias("total_jobs"),
-        F.sum("_run").cast("long").alias("running_seconds"),
-        F.sum("_down").cast("long").alias("downtime_seconds"),
-        F.sum("_maint").cast("long").alias("maintenance_seconds"),
-        F.count_if(F.col("_maint") > 0).alias("maintenance_jobs"),
-        F.sum("_parts").cast("long").alias("parts_produced"),
-        F.avg("_eff").alias("_eavg"),
-    )
-    return g.select(
-        "machine_id",
-        "period_start",
-        "total_jobs",
-        "running_seconds",
-        "downtime_seconds",
-        "maintenance_seconds",
-        "maintenance_jobs",
-        "parts_produced",
-        r2(100 * F.col("_eavg")).alias("efficiency_percent"),
-    )
+    return _rollup(job_records, wall_clock_trunc(period, "start_time").alias("period_start"))
 
 
 def downtime_period_breakdown(job_records: DataFrame, period: str = "month") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from millwright.operators import audit as AU
 from millwright.operators import rawlog as RL
 from millwright.operators import reports as R
+from millwright.operators import shifts as S
 from millwright.sources.tables import read_table, scratch_dir
 
 
@@ -77,6 +78,36 @@ def machine_daily_rollup(spark: SparkSession, root: str, warehouse: str | None =
     return spark.read.schema(rollup.schema).parquet(target).select(*rollup.columns)
 
 
+def alert_backtest(spark: SparkSession, root: str, days: int = 7, min_jobs: int = 3) -> DataFrame:
+    return R.alert_backtest(_facts(spark, root), days, min_jobs)
+
+
+# --------------------------------------------------------------- shift reports
+
+
+def unlogged_shift_time(spark: SparkSession, root: str, as_of) -> DataFrame:
+    return S.unlogged_shift_time(_facts(spark, root), read_table(spark, root, "shift_calendar"), as_of)
+
+
+def shift_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    return S.shift_efficiency(_facts(spark, root), read_table(spark, root, "shift_calendar"))
+
+
+def oee_by_machine(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Store availability, performance, quality and OEE per machine and day, and return what was stored.
+
+    The table is ``machine_metrics`` under ``warehouse``, by default a new
+    scratch folder.  It holds periods of several types; only those of type
+    ``day`` are replaced.
+    """
+    calendar, cycles, scrap = (read_table(spark, root, name) for name in ("shift_calendar", "cycle_times", "scrap_reports"))
+    oee = S.oee_by_machine(_facts(spark, root), calendar, cycles, scrap)
+    target = f"{warehouse or scratch_dir(spark, 'metrics')}/machine_metrics/period_type=day"
+    months = oee.withColumn("month", F.trunc("date", "month")).hint("rebalance", "month")
+    months.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(target)
+    return spark.read.schema(oee.schema).parquet(target).select(*oee.columns)
+
+
 def daily_active_machines_approx(spark: SparkSession, root: str) -> DataFrame:
     return R.daily_active_machines_approx(_facts(spark, root))
 
@@ -147,6 +178,10 @@ def sync_log_checks(spark: SparkSession, root: str, as_of) -> DataFrame:
     return AU.sync_log_checks(read_table(spark, root, "sync_logs"), as_of)
 
 
+def warehouse_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    return AU.warehouse_reconcile(_log(spark, root), _facts(spark, root))
+
+
 def machine_period_rollup(spark: SparkSession, root: str, period: str = "week") -> DataFrame:
     return R.machine_period_rollup(_facts(spark, root), period)
 

@@ -22,6 +22,9 @@ TABLES = (
     "employees",
     "job_records",
     "sync_logs",
+    "shift_calendar",
+    "cycle_times",
+    "scrap_reports",
 )
 
 
@@ -56,13 +59,13 @@ def duck_for(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, digits=6):
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return round(v, digits)
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -74,20 +77,22 @@ def _norm(v):
     return v
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
+def rows_of(pdf: pd.DataFrame, digits: int = 6) -> list[tuple]:
     pdf = pdf.astype(object).where(pd.notna(pdf), None)
-    return [tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
+    return [tuple(_norm(v, digits) for v in r) for r in pdf.itertuples(index=False, name=None)]
 
 
 def _sort_key(row):
+    """Floats count with 6 digits, so that rounding errors don't change the order."""
+    row = [_norm(v) for v in row]
     return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9):
     """Multiset equality of rows; floats compared with a relative tolerance."""
     assert list(actual.columns) == list(expected.columns)
-    a = sorted(rows_of(actual), key=_sort_key)
-    e = sorted(rows_of(expected), key=_sort_key)
+    a = sorted(rows_of(actual, 15), key=_sort_key)
+    e = sorted(rows_of(expected, 15), key=_sort_key)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for ra, re_ in zip(a, e):
         for x, y in zip(ra, re_):
