@@ -156,7 +156,9 @@ def script_frame(spark: SparkSession, root: str) -> DataFrame:
     f = FE.script_frame(_log(spark, root)).filter(
         F.col("machine").isNotNull() & F.col("start_time").isNotNull()
     )
-    f = f.withColumn("id", F.col("log_id").cast("string")).withColumn("machine_id", F.col("machine"))
+    # Rows of a machine are ordered by start time and log_id alone.
+    f = f.withColumn("id", F.lpad(F.col("log_id").cast("string"), 20, "0")).withColumn("job_number", F.lit(None).cast("string"))
+    f = f.withColumn("machine_id", F.col("machine"))
     f = f.withColumn("maintenance_time", F.col("maintenance_time").cast("double"))
     return FE.rolling_means(f, FE.MOVING_AVERAGES)
 
@@ -192,6 +194,50 @@ def train_script_model(
     return _script_model_report(*_fit_script_model(script_frame(spark, root), num_trees, max_depth, max_rows))
 
 
+def _with_errors(forecasts: DataFrame, model, split: DataFrame) -> DataFrame:
+    """Add ``test_mae``, the forest's mean absolute error on the test rows, and
+    ``baseline_mae``, that of always predicting the training mean."""
+    mean = split.filter(F.col("split") == "train").agg(F.avg(LABEL).alias("_mean"))
+    tested = model.transform(split.filter(F.col("split") == "test")).crossJoin(F.broadcast(mean))
+    errors = tested.agg(F.avg(F.abs(F.col(LABEL) - F.col("prediction"))).alias("test_mae"), F.avg(F.abs(F.col(LABEL) - F.col("_mean"))).alias("baseline_mae"))
+    return forecasts.crossJoin(F.broadcast(errors))
+
+
+def trained_forecast(spark: SparkSession, root: str, num_trees: int = 100, max_depth: int = 10) -> DataFrame:
+    """Train the service forest and forecast each machine's maintenance time from its newest job."""
+    model, split = _fit_service_model(spark, root, num_trees, max_depth)
+    newest = model.transform(FE.newest_rows(split, 1))
+    forecasts = newest.select(
+        "machine_id",
+        F.col("prediction").alias("predicted_maintenance_time"),
+        ML.risk_level("prediction").alias("risk_level"),
+        (100.0 * F.col("efficiency")).alias("recent_efficiency"),
+    )
+    return _with_errors(forecasts, model, split)
+
+
+def script_trained_forecast(
+    spark: SparkSession, root: str, num_trees: int = 100, max_depth: int = 30, max_rows: int = 1_000_000
+) -> DataFrame:
+    """Train the script's forest on the raw log and forecast each raw machine's maintenance time, busiest first.
+
+    A machine whose newest row lacks a feature has no forecast.
+    """
+    _ensure_checkpoint_dir(spark)
+    frame = script_frame(spark, root).checkpoint()
+    model, split, _ = _fit_script_model(frame, num_trees, max_depth, max_rows)
+    newest = FE.newest_rows(frame, 10, partition_col="machine", order=[F.desc("start_time"), F.desc("log_id")])
+    forecasts = model.transform(newest.filter("_rank = 1")).select("machine", F.col("prediction").alias("predicted_maintenance"))
+    recent = newest.groupBy("machine").agg(F.avg("efficiency").alias("recent_efficiency"))
+    jobs = frame.groupBy("machine").agg(F.count("*").alias("jobs"))
+    fleet = frame.agg(F.avg(LABEL).alias("average_maintenance"))
+    out = forecasts.join(jobs, "machine").join(recent, "machine").crossJoin(F.broadcast(fleet))
+    level = ML.risk_level("predicted_maintenance", 2 * F.col("average_maintenance"), F.col("average_maintenance"))
+    return _with_errors(
+        out.select("machine", "jobs", "predicted_maintenance", level.alias("risk_level"), "average_maintenance", "recent_efficiency"), model, split
+    ).orderBy(F.desc("jobs"), "machine")
+
+
 def _latest(spark, root, model):
     """Per-machine prediction inputs: the baseline, or ``model``'s prediction
     for the newest feature row when a fitted model is given."""

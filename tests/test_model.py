@@ -6,9 +6,13 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from millwright.operators import anomaly, model
+from millwright.plans import analysis
+from millwright.sources.tables import read_table
+from tests.conftest import AS_OF, data_root
 
 
 def test_forest_beats_the_mean_on_planted_signal(spark):
@@ -56,9 +60,6 @@ def test_isolation_forest_is_repeatable_across_partitionings(spark):
 
 
 def test_prediction_jobs_accept_a_fitted_forest(spark):
-    from millwright.plans import analysis
-    from tests.conftest import AS_OF, data_root
-
     root = data_root("sf0.001")
     fitted = analysis.fit_maintenance_model(spark, root, num_trees=5, max_depth=4)
     risk = analysis.predict_risk(spark, root, model=fitted).collect()
@@ -67,3 +68,39 @@ def test_prediction_jobs_accept_a_fitted_forest(spark):
     assert all(r["risk_level"] in ("HIGH", "MEDIUM", "LOW") for r in risk)
     plan = analysis.maintenance_schedule(spark, root, AS_OF, model=fitted).collect()
     assert all(1 <= r["days_until_maintenance"] <= 30 for r in plan)
+
+
+def test_forecasts_cover_every_machine_and_beat_the_mean(spark):
+    root = data_root("sf0.01")
+    facts = read_table(spark, root, "job_records")
+    got = analysis.trained_forecast(spark, root, num_trees=10, max_depth=6).toPandas()
+    assert sorted(got["machine_id"]) == sorted(r[0] for r in facts.select("machine_id").distinct().collect())
+    low, high = facts.agg(F.min(F.coalesce("maintenance_time", F.lit(0))), F.max("maintenance_time")).collect()[0]
+    assert got["predicted_maintenance_time"].between(low, high).all()
+    assert (got["test_mae"] < got["baseline_mae"]).all() and got["test_mae"].nunique() == got["baseline_mae"].nunique() == 1
+    newest = {r["machine_id"]: r for r in analysis.latest_per_machine(spark, root).collect()}
+    for row in got.itertuples():
+        job, predicted = newest[row.machine_id], row.predicted_maintenance_time
+        assert np.isclose(row.recent_efficiency, 100 * (job["running_time"] or 0) / job["job_duration"] if job["job_duration"] and job["job_duration"] > 0 else 0)
+        assert row.risk_level == ("HIGH" if predicted > 3600 else "MEDIUM" if predicted > 1800 else "LOW")
+
+
+def test_script_forecasts_rank_raw_machines(spark):
+    root = data_root("sf0.01")
+    got = analysis.script_trained_forecast(spark, root, num_trees=10, max_depth=6).toPandas()
+    log = read_table(spark, root, "joblog").dropDuplicates(["log_id"]).where("machine is not null and start_time is not null").toPandas()
+    assert got["jobs"].is_monotonic_decreasing and got["jobs"].tolist() == log["machine"].value_counts()[got["machine"]].tolist()
+    assert np.allclose(got["average_maintenance"], log["maintenance_time"].mean())
+    assert (got["test_mae"] < got["baseline_mae"]).all()
+    average, predicted = got["average_maintenance"], got["predicted_maintenance"]
+    assert (got["risk_level"] == np.select([predicted > 2 * average, predicted > average], ["HIGH", "MEDIUM"], "LOW")).all()
+    for machine in got["machine"][:5]:
+        last = log[log["machine"] == machine].sort_values(["start_time", "log_id"]).tail(10)
+        eff = (last["running_time"] / last["job_duration"]).where(last["job_duration"] > 0, 0.0)
+        assert np.isclose(got.set_index("machine")["recent_efficiency"][machine], eff.mean())
+
+
+def test_too_few_rows_train_nothing(spark, tmp_path):
+    read_table(spark, data_root("sf0.001"), "job_records").limit(99).write.parquet(str(tmp_path / "job_records"))
+    with pytest.raises(model.InsufficientData):
+        analysis.trained_forecast(spark, str(tmp_path))
