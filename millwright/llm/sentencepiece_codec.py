@@ -24,6 +24,8 @@ from millwright.llm.text import mix, text_slices
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 BATCH_TEXT = 4 << 20
+# Characters of a word whose pieces are held at once.
+STRETCH = 1 << 14
 
 
 @dataclass
@@ -92,36 +94,47 @@ def segment_words(words: list[str], vocabulary: PieceVocabulary) -> list[list[in
     return out
 
 
-def _segment_equal(words: list[str], length: int, vocabulary: PieceVocabulary) -> Iterator[list[int]]:
-    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(words), length)
-    longest = min(length, vocabulary.longest)
-    score = np.full((longest + 1, length + 1, len(words)), -np.inf)  # by piece length and end
+def _pieces_between(codes: np.ndarray, first: int, last: int, vocabulary: PieceVocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and ids of all pieces that end after ``first`` and no later than ``last``: by piece length, end and word."""
+    longest = min(last, vocabulary.longest)
+    begin = max(0, first - longest + 1)
+    score = np.full((longest + 1, last - first + 1, len(codes)), -np.inf)
     piece = np.full(score.shape, -1, np.int32)
     score[1, 1:] = vocabulary.unknown
-    running = np.zeros((len(words), length), np.uint64)
+    part = codes[:, begin:last].astype(np.uint64) + np.uint64(1)
+    running = np.zeros(part.shape, np.uint64)
     for size in range(1, longest + 1):
-        running = (running[:, : length - size + 1] + codes[:, size - 1 :].astype(np.uint64) + np.uint64(1)) * _BASE
+        running = (running[:, : part.shape[1] - size + 1] + part[:, size - 1 :]) * _BASE
         keys = mix(running)
         row, start = np.nonzero(vocabulary.sieve[keys >> np.uint64(42)])
         wanted = keys[row, start]
         found = np.minimum(np.searchsorted(vocabulary.keys, wanted), len(vocabulary.keys) - 1)
-        hit = vocabulary.keys[found] == wanted
-        row, start, found = row[hit], start[hit], found[hit]
-        score[size, start + size, row] = vocabulary.scores[found]
-        piece[size, start + size, row] = vocabulary.ids[found]
+        end = begin + start + size - first
+        hit = (vocabulary.keys[found] == wanted) & (end > 0)
+        row, end, found = row[hit], end[hit], found[hit]
+        score[size, end, row] = vocabulary.scores[found]
+        piece[size, end, row] = vocabulary.ids[found]
+    return score, piece
+
+
+def _segment_equal(words: list[str], length: int, vocabulary: PieceVocabulary) -> Iterator[list[int]]:
+    """Best pieces of words of one length; a very long word is worked through in stretches."""
+    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(words), length)
     best = np.full((length + 1, len(words)), -np.inf)
     best[0] = 0
-    back = np.zeros((length + 1, len(words)), np.int64)
+    back = np.zeros((length + 1, len(words)), np.uint8 if vocabulary.longest < 256 else np.int32)
     last = np.zeros((length + 1, len(words)), np.int32)
     each = np.arange(len(words))
-    for end in range(1, length + 1):
-        sizes = np.arange(1, min(longest, end) + 1)
-        options = best[end - sizes] + score[sizes, end]
-        choice = options.argmax(0)
-        back[end], best[end] = sizes[choice], options[choice, each]
-        last[end] = piece[back[end], end, each]
-    for word, steps, pieces in zip(words, back.T.tolist(), last.T.tolist(), strict=True):
-        ids, end = [], length
+    for first in range(0, length, STRETCH):
+        score, piece = _pieces_between(codes, first, min(first + STRETCH, length), vocabulary)
+        for end in range(first + 1, min(first + STRETCH, length) + 1):
+            sizes = np.arange(1, min(len(score) - 1, end) + 1)
+            options = best[end - sizes] + score[sizes, end - first]
+            choice = options.argmax(0)
+            back[end], best[end] = sizes[choice], options[choice, each]
+            last[end] = piece[sizes[choice], end - first, each]
+    for word, steps, pieces in zip(words, np.ascontiguousarray(back.T), np.ascontiguousarray(last.T), strict=True):
+        ids, end, steps, pieces = [], length, memoryview(steps), memoryview(pieces)
         while end:
             if pieces[end] >= 0:
                 ids.append(pieces[end])

@@ -26,7 +26,7 @@ from millwright.llm.packing import best_fill, encode_text, pack_documents, paddi
 from millwright.llm.quality import fit_quality
 from millwright.llm.quality_rules import fit_references, judge_documents
 from millwright.llm.scoring import score_texts
-from millwright.llm.sentencepiece_codec import decode_ids, encode_texts, load_vocabulary, segment_words
+from millwright.llm.sentencepiece_codec import decode_documents, decode_ids, encode_documents, encode_texts, load_vocabulary, segment_words
 from millwright.llm.text import shingle_sets, text_slices
 from millwright.llm.toxicity import BUCKET_BITS, ToxicityModel, draw_labels, fit_toxicity
 from millwright.llm.url_filter import judge_urls, prefix_rule
@@ -184,6 +184,27 @@ def test_pieces_decode_to_the_text_and_are_the_most_probable():
         assert np.isclose(sum(score[vocabulary.pieces[i]] for i in ids), best(word))
 
 
+def test_long_words_are_segmented_in_stretches(monkeypatch):
+    vocabulary = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = random.Random(8)
+    words = ["".join(rng.choice(["ing", "able", "tion", "x", "é"]) for _ in range(40))[:90] for _ in range(5)] + ["a" * 90, "ab"]
+    whole = segment_words(words, vocabulary)
+    for stretch in (1, 7, 89):
+        monkeypatch.setattr("millwright.llm.sentencepiece_codec.STRETCH", stretch)
+        assert segment_words(words, vocabulary) == whole
+
+
+def test_codec_of_odd_rows(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = [(1, "Hello  world"), (1, "Hello  world"), (2, None), (3, ""), (None, "x" * 300_000), (4, "a\u2581b")]
+    frame = spark.createDataFrame([(*row, "clash") for row in texts], "doc_id long, text string, ids string")
+    encoded = encode_documents(frame, path)
+    assert sorted((r["doc_id"] or 0, r["exact"]) for r in encoded.collect()) == [(0, True), (1, True), (1, True), (2, True), (3, True), (4, False)]
+    decoded = sorted((r["doc_id"] or 0, r["text"]) for r in decode_documents(encoded, path).collect())
+    assert decoded == [(0, "x" * 300_000), (1, "Hello  world"), (1, "Hello  world"), (2, ""), (3, ""), (4, "a b")]
+    assert decode_documents(encode_documents(frame.limit(0), path), path).count() == 0
+
+
 def test_neighbours_reach_the_recall(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 16))
