@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.operators import audit as AU
+from millwright.operators import daily_profiles as DP
 from millwright.operators import rawlog as RL
 from millwright.operators import reports as R
 from millwright.operators import shifts as S
+from millwright.operators import survival
 from millwright.sources.tables import read_table, scratch_dir
 
 
@@ -112,6 +114,28 @@ def daily_active_machines_approx(spark: SparkSession, root: str) -> DataFrame:
     return R.daily_active_machines_approx(_facts(spark, root))
 
 
+def store_daily_profiles(job_records: DataFrame, path: str) -> DataFrame:
+    """Store the summaries of the dates in ``job_records``, replacing those of the same dates, and return all stored ones."""
+    profiles = DP.daily_profiles(job_records)
+    one_file = profiles.repartition("date")
+    one_file.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+    return job_records.sparkSession.read.schema(profiles.schema).parquet(path)
+
+
+def rolling_fleet_profile(spark: SparkSession, root: str, days: int = 30, warehouse: str | None = None) -> DataFrame:
+    """Jobs, active machines and maintenance quantiles of the ``days`` dates up to each date.
+
+    The summaries are stored as ``daily_profiles`` under ``warehouse``, by
+    default a new scratch folder, and the answer comes from them alone.
+    """
+    path = f"{warehouse or scratch_dir(spark, 'profiles')}/daily_profiles"
+    return DP.rolling_profiles(store_daily_profiles(_facts(spark, root), path), days)
+
+
+def time_to_maintenance(spark: SparkSession, root: str, as_of) -> DataFrame:
+    return survival.time_to_maintenance(_facts(spark, root), as_of)
+
+
 def maintenance_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return R.maintenance_quantiles_approx(_facts(spark, root))
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millwright.operators import conform, features, model, patterns, reports
+from millwright.operators import conform, features, model, patterns, quantiles, reports
 from millwright.operators.quantiles import exact_percentile
 from millwright.schemas import JOB_RECORDS_SCHEMA, JOBLOG_SCHEMA
 
@@ -212,3 +212,16 @@ def test_split_is_independent_of_partitioning(spark):
     assert a == b
     share = sum(v == "test" for v in a.values()) / len(a)
     assert 0.19 <= share <= 0.21
+
+
+def test_percentiles_of_many_distinct_values_narrow_in_steps(spark, monkeypatch):
+    """Few values are sorted at once, so the range is cut several times."""
+    monkeypatch.setattr(quantiles, "SORTED_AT_ONCE", 5)
+    rng = np.random.default_rng(3)
+    values = np.concatenate([rng.normal(size=3000), np.repeat(0.25, 500), [np.inf, -np.inf]])
+    frame = spark.createDataFrame([(float(v),) for v in values] + [(None,), (float("nan"),)], "v double")
+    for p in (0.0, 0.37, 0.6, 0.8, 0.999):
+        nearest = exact_percentile(frame, "v", p, buckets=8, method="nearest_rank").collect()[0][0]
+        assert nearest == np.sort(values)[max(int(np.ceil(p * len(values))) - 1, 0)]
+        if p:
+            assert exact_percentile(frame, "v", p, buckets=8).collect()[0][0] == pytest.approx(np.percentile(values, 100 * p))
