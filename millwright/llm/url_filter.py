@@ -2,13 +2,16 @@
 
 Each rule is filed under the rarest of its literal tokens, as counted over
 the URLs themselves.  A URL's own tokens fetch the few rules filed under
-them, and only those run their regular expressions.  The index is a constant
-of the query plan, so judging URLs takes no join, no shuffle and no Python.
+them, and only those run their regular expressions.  The index is a hash
+table in a single constant of the query plan, so judging URLs takes no join,
+no shuffle and no Python, and hardly more time with many rules than with few.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -84,25 +87,32 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], *, url_column: str = "url
     address = F.concat("host", "path")
 
     # One row per token that some rule has: bounded by the rules, not the URLs.
-    wanted = sorted({token for rule in rules for token in rule.tokens})
+    wanted = {token: [token] for rule in rules for token in rule.tokens}
     uses = {}
     if wanted:
-        known = F.array(*map(F.lit, wanted))
-        used = parts.select(F.explode(F.array_intersect(_tokens(address), known)).alias("token"))
+        used = parts.select(F.explode(_fetched(_tokens(address), wanted, "string")).alias("token"))
         uses = {row["token"]: row["count"] for row in used.groupBy("token").count().collect()}
 
-    filed: dict[str, list[UrlRule]] = {}
+    filed: dict[str, list[dict]] = {}
     for rule in rules:
-        filed.setdefault(min(rule.tokens, key=lambda token: (uses.get(token, 0), token), default=""), []).append(rule)
-
-    def entry(rule: UrlRule) -> Column:
-        return F.struct(F.lit(rule.weight).alias("weight"), F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict"), F.lit(rule.pattern).alias("pattern"))
-
-    none = F.lit(None).cast("array<struct<weight:int,rule:string,verdict:string,pattern:string>>")
-    if filed:
-        index = F.create_map(*(x for token, some in sorted(filed.items()) for x in (F.lit(token), F.array(*map(entry, some)))))
-        keys = F.array(*map(F.lit, sorted(filed)))
-        fetched = F.flatten(F.transform(F.array_intersect(F.array_append(_tokens(address), F.lit("")), keys), lambda token: index[token]))
-        none = F.filter(fetched, lambda rule: F.regexp_like(address, rule["pattern"]))
-    best = F.array_max(none)
-    return parts.withColumn("_best", best).withColumns({"rule": F.col("_best.rule"), "verdict": F.coalesce("_best.verdict", F.lit(default))}).drop("_best")
+        rarest = min(rule.tokens, key=lambda token: (uses.get(token, 0), token), default="")
+        filed.setdefault(rarest, []).append({"weight": rule.weight, "rule": rule.name, "verdict": rule.verdict, "pattern": rule.pattern})
+    candidates = _fetched(F.array_append(_tokens(address), F.lit("")), filed, "struct<weight:int,rule:string,verdict:string,pattern:string>")
+    best = F.array_max(F.filter(candidates, lambda rule: F.regexp_like(address, rule["pattern"])))
+    held = "_" + max(parts.columns, key=len)  # longer than every other name, so it clashes with none
+    judged = parts.select("*", best.alias(held))
+    return judged.withColumns({"rule": F.col(held)["rule"], "verdict": F.coalesce(F.col(held)["verdict"], F.lit(default))}).drop(held)
+
+
+def _fetched(tokens: Column, entries: dict[str, list], kind: str) -> Column:
+    """All entries filed under any of the tokens, from a hash table that is one constant however large it is."""
+    slots: list[list[dict]] = [[] for _ in range(1 << max(1, len(entries)).bit_length())]
+    for token, some in sorted(entries.items()):
+        slots[zlib.crc32(token.encode()) % len(slots)].append({"token": token, "entries": some})
+    table = F.from_json(F.lit(json.dumps(slots)), f"array<array<struct<token:string,entries:array<{kind}>>>>")
+
+    def under(token: Column) -> Column:
+        slot = F.get(table, (F.crc32(token.cast("binary")) % len(slots)).cast("int"))
+        return F.flatten(F.transform(F.filter(slot, lambda item: item["token"] == token), lambda item: item["entries"]))
+
+    return F.flatten(F.transform(F.array_distinct(tokens), under))

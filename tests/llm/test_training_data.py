@@ -29,7 +29,7 @@ from millwright.llm.scoring import score_texts
 from millwright.llm.sentencepiece_codec import decode_documents, decode_ids, encode_documents, encode_texts, load_vocabulary, segment_words
 from millwright.llm.text import shingle_sets, text_slices
 from millwright.llm.toxicity import BUCKET_BITS, ToxicityModel, draw_labels, fit_toxicity
-from millwright.llm.url_filter import judge_urls, prefix_rule
+from millwright.llm.url_filter import judge_urls, prefix_rule, word_rule
 from millwright.llm.vector_search import nearest_neighbours
 from tests.conftest import data_root
 
@@ -167,6 +167,23 @@ def test_url_rules_by_longest_match(spark):
     assert (out[0]["host"], out[0]["path"]) == ("a.example.com", "/en/x")
 
 
+def test_many_url_rules_equal_trying_each_one(spark):
+    rng = random.Random(9)
+    hosts = [f"{a}{i}.{b}" for i in range(40) for a in ("shop", "a-b") for b in ("com", "co.uk")]
+    rules = [prefix_rule(f"{host}/{rng.choice(['', 'en/', 'x.y'])}", rng.choice(["allow", "block"])) for host in hosts] + [prefix_rule("uk/", "block"), word_rule("shop7", "block")]
+    urls = [f"http://{rng.choice(['', 'www.', 'x'])}{rng.choice(hosts)}/{rng.choice(['', 'en/1', 'x.y/z', 'EN/'])}" for _ in range(300)] + [None, "", "no scheme", "://", urls_twice := "http://shop7.org", urls_twice]
+    frame = spark.createDataFrame([(i, u, "kept", "replaced") for i, u in enumerate(urls)], "page_id int, url string, _best string, rule string")
+    got = judge_urls(frame, rules, default="none").orderBy("page_id").collect()
+    for row, url in zip(got, urls, strict=True):
+        rest = url.split("://", 1)[1] if url and "://" in url else ""
+        host, slash, path = rest.partition("/")
+        fits = [r for r in rules if re.search(r.pattern.replace(r"\z", r"\Z"), host.lower() + slash + path)]
+        best = max(fits, key=lambda r: (r.weight, r.name), default=None)
+        assert (row["rule"], row["verdict"], row["_best"]) == (best and best.name, best.verdict if best else "none", "kept")
+    assert judge_urls(frame.limit(0), rules).count() == 0
+    assert judge_urls(frame, []).where("verdict = 'allow' and rule is null").count() == len(urls)
+
+
 def test_pieces_decode_to_the_text_and_are_the_most_probable():
     vocabulary = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["Hello  world \n\tx", "", " ", "naïve 漢字 \U0001f600", "a" * 3000]
