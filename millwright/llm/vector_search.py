@@ -2,9 +2,11 @@
 
 Vectors are cut into two halves, each with its own codebook, and filed in
 the cell of their centroid pair.  A query visits cells in the order of the
-summed distances of the two halves until it has seen its share of entries;
-what it finds is ranked by the exact inner product.  The share is the
-smallest that reaches the wanted recall on a bounded sample.
+summed distances of the two halves until it has seen enough entries; what it
+finds is ranked by the exact inner product.  How many entries are enough is
+measured: some trial queries are compared with every vector, and the number
+is the smallest that would have found the wanted part of their neighbours.
+Cells grow in number with the table, so that number grows far slower.
 """
 
 from __future__ import annotations
@@ -24,15 +26,20 @@ from millwright.llm.workspace import Workspace
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """``sample`` vectors fit the index; every vector is indexed.
+    """Settings of the index and the search.
 
-    ``centroids`` per half give ``centroids ** 2`` cells.  Vectors are
-    compared in blocks of about ``block`` entries and ``block`` queries.
+    A half has between ``fewest_centroids`` and ``most_centroids``, so that a
+    cell holds about ``cell`` vectors.  The codebooks are fitted on
+    ``sample`` vectors per centroid, at least 8000; every vector is indexed.
+    Vectors are compared in blocks of about ``block`` entries and at most
+    about ``block`` queries.
     """
 
     neighbours: int = 20
-    centroids: int = 24
-    sample: int = 8000
+    cell: int = 64
+    fewest_centroids: int = 24
+    most_centroids: int = 1024
+    sample: int = 32
     trial_queries: int = 300
     recall: float = 0.97
     block: int = 8192
@@ -91,19 +98,16 @@ class MultiIndex:
         return visited
 
 
-def _share_for_recall(index: MultiIndex, vectors: np.ndarray, settings: SearchSettings) -> float:
-    """Smallest share of entries to visit that finds the wanted part of the true neighbours, on the sample."""
-    cells, k = index.cell(vectors), min(settings.neighbours, len(vectors) - 1)
-    needed = []
-    for i in np.random.default_rng(6).permutation(len(vectors))[: settings.trial_queries]:
-        scores = vectors @ vectors[i]
-        scores[i] = -np.inf
-        best = np.argpartition(-scores, k - 1)[:k]
-        order = list(index.traverse(vectors[i]))
+def _entries_for_recall(index: MultiIndex, queries: np.ndarray, cells: list[np.ndarray], recall: float) -> int:
+    """Fewest entries to visit that find the wanted part of the true neighbours, which lie in ``cells`` per query."""
+    needed = [np.zeros(0)]
+    for query, own in zip(queries, cells, strict=True):
+        order = list(index.traverse(query))
         seen = np.empty(len(index.cells))
         seen[order] = np.cumsum(index.cells[order])
-        needed.append(seen[cells[best]] / len(vectors))
-    return float(np.quantile(np.concatenate(needed), settings.recall)) if k > 0 else 1.0
+        needed.append(seen[own])
+    found = np.concatenate(needed)
+    return int(np.quantile(found, recall)) if len(found) else 1
 
 
 def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int, float]]:
@@ -146,15 +150,14 @@ def nearest_neighbours(
         return spark.createDataFrame([], result)
     width, total = sizes[0]
     usable = usable.where(F.size("vector") == width)
-    share = int(min(1.0, settings.sample / total) * (1 << 20))
-    drawn = usable.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) <= share).select("vector").limit(2 * settings.sample).toPandas()
-    sample = np.stack(drawn["vector"]) if len(drawn) else np.zeros((0, width))
-    if len(sample) < 2:
-        sample = np.stack(usable.select("vector").limit(2).toPandas()["vector"])
-    cut = max(1, width // 2)
-    index = MultiIndex((fit_codebook(sample[:, :cut], settings.centroids), fit_codebook(sample[:, cut:], settings.centroids)), np.zeros(0))
-    index.cells = np.bincount(index.cell(sample), minlength=len(index.halves[0]) * len(index.halves[1]))
-    visit = _share_for_recall(index, sample, settings)
+    centroids = int(np.clip(np.sqrt(total / settings.cell), settings.fewest_centroids, settings.most_centroids))
+    wanted = max(8000, settings.sample * centroids)
+    share = int(min(1.0, wanted / total) * (1 << 20))
+    drawn = usable.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) <= share).select("id", "vector").limit(2 * wanted).toPandas()
+    if len(drawn) < 2:
+        drawn = usable.select("id", "vector").limit(2).toPandas()
+    sample, cut = np.stack(drawn["vector"]), max(1, width // 2)
+    index = MultiIndex((fit_codebook(sample[:, :cut], centroids), fit_codebook(sample[:, cut:], centroids)), np.zeros(0))
     books = spark.sparkContext.broadcast(index.halves)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,26 +168,43 @@ def nearest_neighbours(
                 yield pa.record_batch([*batch.columns, pa.array(codes.cell(rows), pa.int64())], ["id", "vector", "asks", "cell"])
 
     filed = space.save(usable.mapInArrow(file, "id long, vector array<double>, asks boolean, cell long"), "filed")
-    cells = np.zeros(len(index.cells), np.int64)
+    index.cells = np.zeros(len(index.halves[0]) * len(index.halves[1]), np.int64)
     for row in filed.groupBy("cell").count().collect():  # one row per cell of the index
-        cells[row["cell"]] = row["count"]
-    index.cells = cells
+        index.cells[row["cell"]] = row["count"]
+
+    trials = drawn.sort_values("id").sample(min(settings.trial_queries, len(drawn)), random_state=6)
+    trial_vectors, trial_ids = np.stack(trials["vector"]), trials["id"].to_numpy()
+    shared = spark.sparkContext.broadcast((trial_vectors, trial_ids))
+
+    def try_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The best of every batch for each trial query."""
+        queries, ids = shared.value
+        for batch in batches:
+            if batch.num_rows:
+                own, cells = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+                found = pd.DataFrame(_best(queries, ids, np.stack(batch.column(1).to_numpy(zero_copy_only=False)), own, settings.neighbours), columns=["query", "id", "score"])
+                order = np.argsort(own)
+                found["cell"] = cells[order[np.searchsorted(own[order], found["id"])]]
+                yield pa.RecordBatch.from_pandas(found.astype({"query": "int64", "id": "int64", "score": "float64"}), preserve_index=False)
+
+    best = filed.select("id", "vector", "cell").mapInArrow(try_all, "query long, id long, score double, cell long")
+    best = best.selectExpr("query", "cell", "row_number() over (partition by query order by score desc, id) as place")
+    true_cells = best.where(F.col("place") <= settings.neighbours).groupBy("query").agg(F.collect_list("cell").alias("cells")).collect()
+    true_cells = {row["query"]: np.array(row["cells"]) for row in true_cells}
+    visit = _entries_for_recall(index, trial_vectors, [true_cells.get(i, np.zeros(0, np.int64)) for i in trial_ids], settings.recall)
+
     # Neighbouring small cells share a block; a large cell is cut into several.
-    start = (np.cumsum(cells) - cells) // settings.block
-    parts = -(-cells // settings.block)
+    start = (np.cumsum(index.cells) - index.cells) // settings.block
+    parts = -(-index.cells // settings.block)
     full = spark.sparkContext.broadcast((index, start, parts))
-    crowds = int(filed.where("asks").count() // settings.block + 1)
-
-    def blocks(cells: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        _, start, parts = full.value
-        return start[cells] + ids % np.maximum(parts[cells], 1)
 
     def shelve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Entries go to their block, once per crowd of queries."""
+        """Entries go to their block."""
+        _, start, parts = full.value
         for batch in batches:
-            at = blocks(batch.column(3).to_numpy(), batch.column(0).to_numpy())
-            for crowd in range(crowds):
-                yield pa.record_batch([pa.array(at), pa.array(np.full(len(at), crowd)), batch.column(0), batch.column(1)], ["block", "crowd", "id", "vector"])
+            ids, cells = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+            at = start[cells] + ids % np.maximum(parts[cells], 1)
+            yield pa.record_batch([pa.array(at), *batch.columns[:2]], ["block", "id", "vector"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Queries go to the blocks of the cells that they visit."""
@@ -192,13 +212,10 @@ def nearest_neighbours(
         for batch in batches:
             to, row = [], []
             for i, query in enumerate(batch.column(1).to_numpy(zero_copy_only=False)):
-                visited = index.probe(query, visit * index.cells.sum())
-                mine = {int(start[c] + p) for c in visited for p in range(parts[c])}
+                mine = {int(start[c] + p) for c in index.probe(query, visit) for p in range(parts[c])}
                 to += sorted(mine)
                 row += [i] * len(mine)
-            ids = batch.column(0).take(pa.array(row, pa.int64()))
-            crowd = pa.array(ids.to_numpy() // 20 % crowds if len(row) else [], pa.int64())
-            yield pa.record_batch([pa.array(to, pa.int64()), crowd, ids, batch.column(1).take(pa.array(row, pa.int64()))], ["block", "crowd", "id", "vector"])
+            yield pa.record_batch([pa.array(to, pa.int64()), *(column.take(pa.array(row, pa.int64())) for column in batch.columns[:2])], ["block", "id", "vector"])
 
     def compare(queries: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or entries.empty:
@@ -206,11 +223,13 @@ def nearest_neighbours(
         found = _best(np.stack(queries["vector"]), queries["id"].to_numpy(), np.stack(entries["vector"]), entries["id"].to_numpy(), settings.neighbours)
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    shape = "block long, crowd long, id long, vector array<double>"
-    found = (
-        filed.where("asks").mapInArrow(send, shape).groupBy("block", "crowd")
-        .cogroup(filed.mapInArrow(shelve, shape).groupBy("block", "crowd"))
-        .applyInPandas(compare, "query_id long, vec_id long, score double")
-    )
+    shape = "block long, id long, vector array<double>"
+    rows = filed.select("id", "vector", "cell")
+    asked = space.save(filed.where("asks").select("id", "vector").mapInArrow(send, shape), "asked")
+    # A block that very many queries visit meets them in several crowds.
+    crowds = space.save(asked.groupBy("block").agg(F.ceil(F.count("*") / settings.block).cast("int").alias("crowds")), "crowds")
+    visitors = asked.join(crowds, "block").select("block", F.pmod(F.xxhash64("id"), F.col("crowds")).cast("int").alias("crowd"), "id", "vector")
+    entries = rows.mapInArrow(shelve, shape).join(crowds, "block").select("block", F.explode(F.expr("sequence(0, crowds - 1)")).alias("crowd"), "id", "vector")
+    found = visitors.groupBy("block", "crowd").cogroup(entries.groupBy("block", "crowd")).applyInPandas(compare, "query_id long, vec_id long, score double")
     ranked = found.selectExpr("query_id", "row_number() over (partition by query_id order by score desc, vec_id) as rank", "vec_id", "score")
     return ranked.where(F.col("rank") <= settings.neighbours)
