@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.metrics import as_datetime, cutoff, efficiency, r1, r2, wall_clock_trunc
+from millwright.functions.metrics import as_datetime, cutoff, efficiency, r1, r2, wall_clock_trunc, wall_micros
 from millwright.schemas import DOWNTIME_CATEGORIES, PLANNED_CATEGORIES
 
 # Alert thresholds: mean maintenance seconds and mean efficiency ratio.
@@ -417,6 +417,42 @@ def downtime_period_breakdown(job_records: DataFrame, period: str = "month") ->
     )
 
 
+def order_lead_times(job_records: DataFrame) -> DataFrame:
+    """Per work order: how long it took, how much of that some job of it ran, and its longest wait.
+
+    A wait lasts from the latest end of all earlier jobs to the next start;
+    ``waited_for`` is the machine of the job that ended the longest one (of
+    equal waits the earliest).  An order with a job whose end is missing,
+    from before 1970 or before its start keeps its machines and first start
+    only.  Rows whose job number is missing or the text 'None' are left out.
+    """
+    jobs = job_records.where("job_number <> 'None'").select(
+        "job_number", "machine_id", "start_time", "end_time", wall_micros("start_time").alias("_start"), wall_micros("end_time").alias("_end")
+    )
+    earlier = Window.partitionBy("job_number").orderBy("_start", "machine_id").rowsBetween(Window.unboundedPreceding, -1)
+    waits = jobs.withColumn("_wait", F.greatest(F.lit(0), F.col("_start") - F.max("_end").over(earlier)))
+    ended = F.coalesce((F.year("end_time") >= 1970) & (F.col("_end") >= F.col("_start")), F.lit(False))
+    longest = F.max(F.when(F.col("_wait") > 0, F.struct("_wait", (-F.col("_start")).alias("_at"), "machine_id")))
+    orders = waits.groupBy("job_number").agg(
+        F.count_distinct("machine_id").alias("machines"),
+        F.min("start_time").alias("first_start"),
+        F.max("end_time").alias("last_end"),
+        F.every(ended).alias("_known"),
+        (F.max("_end") - F.min("_start")).alias("_lead"),
+        F.coalesce(F.sum("_wait"), F.lit(0)).alias("_waited"),
+        longest.alias("_longest"),
+    )
+    known = {
+        "last_end": F.col("last_end"),
+        "lead_seconds": F.expr("_lead div 1000000"),
+        "worked_seconds": F.expr("(_lead - _waited) div 1000000"),
+        "waiting_seconds": F.expr("_lead div 1000000 - (_lead - _waited) div 1000000"),
+        "longest_wait_seconds": F.expr("coalesce(_longest._wait, 0) div 1000000"),
+        "waited_for": F.col("_longest.machine_id"),
+    }
+    return orders.select("job_number", "machines", "first_start", *(F.when(F.col("_known"), value).alias(name) for name, value in known.items()))
+
+
 def operator_performance(job_records: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Per operator (employee id) over jobs started in the look-back: jobs,
     machines run, parts, mean efficiency %, mean setup minutes and the share

@@ -216,3 +216,7 @@ def downtime_period_breakdown(spark: SparkSession, root: str, period: str = "mon
 
 def operator_performance(spark: SparkSession, root: str, as_of, days: int = 30) -> DataFrame:
     return R.operator_performance(_facts(spark, root), as_of, days)
+
+
+def order_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    return R.order_lead_times(_facts(spark, root))

@@ -225,3 +225,18 @@ def test_percentiles_of_many_distinct_values_narrow_in_steps(spark, monkeypatch)
         assert nearest == np.sort(values)[max(int(np.ceil(p * len(values))) - 1, 0)]
         if p:
             assert exact_percentile(frame, "v", p, buckets=8).collect()[0][0] == pytest.approx(np.percentile(values, 100 * p))
+
+
+def test_lead_time_of_an_order_that_waits(spark):
+    """Two overlapping jobs, a wait of 3 hours ended by a job without length, one of 3 hours and one of 1."""
+    hours = lambda h: T0 + dt.timedelta(hours=h)
+    spans = {"a": [("m1", 0, 4), ("m2", 1, 2), ("m9", 7, 7), ("m3", 10, 11), ("m3", 12, 13), ("m3", 12, 13)], "b": [("m1", 0, 4), ("m1", 5, None)], "c": [("m1", 3, 2)], "None": [("m1", 0, 1)]}
+    rows = [dict(job_number=j, machine_id=m, start_time=hours(a), end_time=None if b is None else hours(b)) for j, own in spans.items() for m, a, b in own]
+    names = JOB_RECORDS_SCHEMA.fieldNames()
+    table = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], JOB_RECORDS_SCHEMA)
+    got = {r["job_number"]: tuple(r)[1:] for r in reports.order_lead_times(table).collect()}
+    assert got == {
+        "a": (4, hours(0), hours(13), 13 * 3600, 6 * 3600, 7 * 3600, 3 * 3600, "m9"),
+        "b": (1, hours(0), *[None] * 6),
+        "c": (1, hours(3), *[None] * 6),
+    }
