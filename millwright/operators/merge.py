@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millwright.functions.cleaning import repair_end_time, seconds_between
 from millwright.operators.conform import downtime_rows
 from millwright.schemas import FACT_COLUMNS, JOB_BUSINESS_COLUMNS, JOB_KEY
 
@@ -216,3 +217,23 @@ def merge_latest(state: DataFrame, batch: DataFrame, key, version_col: str) -> D
     both = state.select(*key, *cols).unionByName(batch.select(*key, *cols))
     g = both.groupBy(*key).agg(F.max_by(F.struct(*cols), version_col).alias("_w"))
     return g.select(*key, *[F.col(f"_w.{c}").alias(c) for c in cols])
+
+
+def repaired_facts(facts: DataFrame) -> DataFrame:
+    """One row per job of a fact table that earlier loads left with repeated jobs and placeholders.
+
+    The text 'None' and end times before 1970 become NULL, and the duration
+    follows from the times.  Of a job's rows, the one created first gives
+    ``id``, ``created_at`` and ``synced_at``, and the one updated last
+    everything else; the smaller and the greater id break ties.
+    """
+    texts = {c: F.nullif(F.col(c), F.lit("None")) for c in ("job_number", "part_number", "emp_id", "operator_name")}
+    clean = facts.withColumns(texts | {"end_time": repair_end_time("end_time")})
+    clean = clean.withColumn("job_duration", seconds_between("start_time", "end_time"))
+    origin = ("id", "created_at", "synced_at")
+    content = [c for c in FACT_COLUMNS if c not in (*JOB_KEY, *origin)]
+    merged = clean.groupBy(*JOB_KEY).agg(
+        F.min_by(F.struct(*origin), F.struct(F.col("created_at").isNull(), "created_at", "id")).alias("_first"),
+        F.max_by(F.struct(*content), F.struct("updated_at", "id")).alias("_last"),
+    )
+    return merged.select(*JOB_KEY, "_first.*", "_last.*").select(*FACT_COLUMNS)

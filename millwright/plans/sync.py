@@ -529,3 +529,32 @@ def downtime_upsert(spark: SparkSession, root: str, warehouse: str | None = None
     wh.publish_partitions("downtime_records", M.replace_downtime(existing, facts, load_time), days=days)
     wh.drop_staged()
     return wh.read("downtime_records").select("job_id", "downtime_type", "duration", "percentage_of_job", "is_planned")
+
+
+def repair_facts(wh: Warehouse) -> None:
+    """Merge repeated jobs of the stored fact table and drop the downtime rows of ids that go.
+
+    The repaired rows are stored before any day is replaced.  A repair that
+    stopped halfway is made good by the next one, which reads its rows
+    together with the table as it is then.
+    """
+    facts, run = wh.facts(), 0
+    while wh.exists(f"_repairs/{run}/facts/_SUCCESS"):
+        run += 1
+    if run and not wh.exists(f"_repairs/{run - 1}/done"):
+        facts = facts.union(wh.spark.read.parquet(wh.path(f"_repairs/{run - 1}/facts")).select(*FACT_COLUMNS))
+    M.repaired_facts(facts).write.mode("overwrite").parquet(wh.path(f"_repairs/{run}/facts"))
+    repaired = wh.spark.read.parquet(wh.path(f"_repairs/{run}/facts"))
+    downtime = wh.read("downtime_records")
+    days = [r[0] for r in downtime.select("start_day").distinct().collect()]
+    wh.publish_partitions("downtime_records", downtime.join(repaired.select(F.col("id").alias("job_id")), "job_id", "left_semi"), days=days)
+    wh.store_facts(repaired, staged_input=True)
+    wh.spark.range(1).write.mode("overwrite").parquet(wh.path(f"_repairs/{run}/done"))
+    wh.drop_staged()
+
+
+def warehouse_repair(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Repair the stored fact table (``root``'s, if the warehouse is empty) and return it."""
+    wh = seeded_warehouse(spark, root, warehouse)
+    repair_facts(wh)
+    return wh.facts()

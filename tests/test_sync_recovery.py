@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.cleaning import truncated_number
 from millwright.operators import features
-from millwright.operators.merge import with_partitions
+from millwright.operators.merge import replace_downtime, with_partitions
 from millwright.plans import sync
 from millwright.plans.warehouse import Warehouse
 from millwright.schemas import JOB_BUSINESS_COLUMNS, JOB_RECORDS_SCHEMA, JOBLOG_SCHEMA
@@ -165,3 +165,33 @@ def test_moving_means_leave_missing_values_out(spark):
     )
     out = features.rolling_means(rows, {"mean": "v"}).orderBy("start_time").collect()
     assert [r["mean"] for r in out] == [10, 10, 15]
+
+
+def test_a_repair_that_stops_loses_no_job_and_leaves_no_old_downtime(spark, tmp_path, monkeypatch):
+    names = JOB_RECORDS_SCHEMA.fieldNames()
+    base = dict(machine_id="0007", state="CLOSED", job_number="J", job_duration=1, setup_time=60)
+    rows = [base | dict(id=f"{day}-{n}", start_time=T0 + dt.timedelta(days=day), running_time=n, created_at=T0 + dt.timedelta(hours=n), updated_at=T0 + dt.timedelta(hours=n)) for day in range(3) for n in range(2)]
+    wh = sync.open_warehouse(spark, str(tmp_path / "wh"))
+    wh.store_facts(spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], JOB_RECORDS_SCHEMA))
+    wh.publish_partitions("downtime_records", replace_downtime(wh.read("downtime_records"), wh.facts(), F.lit(T0)))
+    publish = Warehouse.publish_partitions
+
+    def stop(self, name, rows, **options):
+        if name == "job_records":
+            # Only one day gets through, and another one is lost.
+            publish(self, name, rows.filter(F.col("start_day") == F.lit(T0.date())), **options)
+            self._empty_days(name, [(T0 + dt.timedelta(days=1)).date()])
+            raise RuntimeError("stopped")
+        publish(self, name, rows, **options)
+
+    monkeypatch.setattr(Warehouse, "publish_partitions", stop)
+    with pytest.raises(RuntimeError):
+        sync.repair_facts(wh)
+    monkeypatch.undo()
+    # A sync in between adds a job, which the next repair keeps.
+    sync.sync_jobs(wh, log(spark, (9, 5, 60)))
+    for _ in range(2):
+        sync.repair_facts(wh)
+        facts = {r["id"]: r["running_time"] for r in wh.facts().where("job_number = 'J'").collect()}
+        assert facts == {"0-0": 1, "1-0": 1, "2-0": 1} and wh.facts().count() == 4
+        assert {r["job_id"] for r in wh.read("downtime_records").collect()} == {r["id"] for r in wh.facts().collect()}
