@@ -8,6 +8,9 @@ jobs); pass a fitted model to use the forest instead.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from millwright.operators import model as ML
 from millwright.operators import patterns as P
 from millwright.operators import rawlog as RL
 from millwright.operators import reports as R
+from millwright.operators import weekly_downtime as W
 from millwright.operators.quantiles import exact_percentile
 from millwright.sources.tables import read_table, scratch_dir
 
@@ -238,6 +242,37 @@ def script_trained_forecast(
     ).orderBy(F.desc("jobs"), "machine")
 
 
+def store_downtime_model(weeks: DataFrame, folder: str) -> str | None:
+    """Train the weekly downtime model on all past ``weeks`` and return its new path in ``folder`` (None without two weeks of any machine)."""
+    model = W.fit_weeks(weeks)
+    if model is None:
+        return None
+    path = f"{folder}/downtime-model-{uuid.uuid4().hex[:12]}"
+    model.save(path)
+    return path
+
+
+def downtime_forecast(spark: SparkSession, root: str, as_of, model_path: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Forecast every machine's downtime in the seven days from ``as_of``.
+
+    Uses the model stored at ``model_path``, or trains one and stores it under
+    ``warehouse`` (by default a new scratch folder).  ``test_mae`` is the mean
+    absolute error of a model that did not see the newest week in forecasting
+    it, ``baseline_mae`` that of repeating the week before.
+    """
+    _ensure_checkpoint_dir(spark)
+    weeks = W.weekly_downtime(_facts(spark, root), as_of).checkpoint()
+    path = model_path or store_downtime_model(weeks, warehouse or scratch_dir(spark, "models"))
+    coming = W.predict_weeks(weeks.filter("week = 0"), path and PipelineModel.load(path))
+    tested = W.predict_weeks(weeks.filter("week = 1"), W.fit_weeks(weeks.filter("week > 1")))
+    errors = tested.agg(
+        F.avg(F.abs(F.col("downtime") - F.col("predicted_seconds"))).alias("test_mae"),
+        F.avg(F.abs(F.col("downtime") - F.col("last_week"))).alias("baseline_mae"),
+    )
+    forecasts = coming.select("machine_id", F.col("last_week").cast("long").alias("last_week_seconds"), "predicted_seconds")
+    return forecasts.crossJoin(F.broadcast(errors))
+
+
 def _latest(spark, root, model):
     """Per-machine prediction inputs: the baseline, or ``model``'s prediction
     for the newest feature row when a fitted model is given."""
