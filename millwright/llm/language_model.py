@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.linear import segment_sums
-from millwright.llm.text import TextSlice, text_slices
+from millwright.llm.text import SMALL_SLICE_BYTES, TextSlice, text_slices
 from millwright.llm.workspace import Workspace
 
 ORDER = 5
@@ -93,6 +93,53 @@ def _lookup(table: pa.Table, values: str) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], found[order]
 
 
+class _Tally:
+    """Counts by 64-bit key; what was added is merged again and again, so memory follows the distinct keys."""
+
+    def __init__(self) -> None:
+        self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self._new: list[tuple[np.ndarray, np.ndarray]] = []
+        self._waiting = 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self._new.append((keys, counts))
+        self._waiting += len(keys)
+        if self._waiting > len(self.keys) // 2:
+            self.merge()
+
+    def merge(self) -> tuple[np.ndarray, np.ndarray]:
+        parts = [(self.keys, self.counts), *self._new]
+        self._new, self._waiting = [], 0
+        self.keys, self.counts = _merged(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+        return self.keys, self.counts
+
+
+def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, with the sums of their counts."""
+    if not len(keys):
+        return keys, counts
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[first], np.add.reduceat(counts, first)
+
+
+def _gram_counts(grams: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct byte sequences in order, and how often each is ``counted`` (0 or 1); a sequence leaves the highest bit free."""
+    both = np.sort(grams << np.uint64(1) | counted.astype(np.uint64))
+    keys = both >> np.uint64(1)
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[first], np.add.reduceat(both & np.uint64(1), first).astype(np.int64)
+
+
+def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The values of the ``wanted`` keys; looked up in order, neighbours share the memory that a search reads."""
+    order = np.argsort(wanted)
+    out = np.empty(len(wanted), values.dtype)
+    out[order] = values[np.searchsorted(keys, wanted[order])]
+    return out
+
+
 def score_corpus(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", training: F.Column | None = None) -> DataFrame:
     """Score every document by a model of the documents that ``training`` selects (all by default).
 
@@ -117,19 +164,16 @@ def score_corpus(documents: DataFrame, *, id_column: str = "doc_id", text_column
     def ask(table: pa.Table) -> pa.Table:
         """Distinct words and byte sequences of a chunk with their counts in its training texts."""
         learn = table["learn"].to_numpy()
-        found = {"word": ([], []), "gram": ([], [])}
-        for part in text_slices(table["text"]):
+        found = {"word": _Tally(), "gram": _Tally()}
+        for part in text_slices(table["text"], SMALL_SLICE_BYTES):
             part = part.lowered()
             words, (grams, bounds) = part.words(), byte_grams(part)
             used = learn[part.first : part.last].astype(np.int64)
-            for name, keys, edges in (("word", words.hash, words.bounds), ("gram", grams, bounds)):
-                distinct, at = np.unique(keys, return_inverse=True)
-                found[name][0].append(distinct)
-                found[name][1].append(np.bincount(at, np.repeat(used, np.diff(edges)), len(distinct)))
+            found["word"].add(*_merged(words.hash, np.repeat(used, np.diff(words.bounds))))
+            found["gram"].add(*_gram_counts(grams, np.repeat(used, np.diff(bounds))))
         parts = []
-        for name, (keys, counts) in found.items():
-            distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-            n = np.bincount(at, np.concatenate(counts), len(distinct)).astype(np.int64)
+        for name, tally in found.items():
+            distinct, n = tally.merge()
             parts.append((np.full(len(distinct), name == "gram"), distinct.view(np.int64), n))
         is_gram, keys, n = (np.concatenate(x) for x in zip(*parts, strict=True))
         chunk = pa.array(np.full(len(keys), table["chunk"][0].as_py()), pa.int64())
@@ -162,14 +206,14 @@ def score_corpus(documents: DataFrame, *, id_column: str = "doc_id", text_column
         word_keys, word_counts = _lookup(answers.filter(pc.invert(is_gram)), "value")
         gram_keys, gram_logs = _lookup(answers.filter(is_gram), "value")
         columns = [[], [], [], []]
-        for part in text_slices(texts["text"]):
+        for part in text_slices(texts["text"], SMALL_SLICE_BYTES):
             part = part.lowered()
             words, (grams, bounds) = part.words(), byte_grams(part)
             counts = word_counts[np.searchsorted(word_keys, words.hash)] if len(words.hash) else np.zeros(0)
             columns[0].append(np.diff(words.bounds) + 1)
             columns[1].append(segment_sums(counts > 0, words.bounds).astype(np.int64) + (ends > 0))
             columns[2].append(segment_sums(np.log10((counts + 1) / floor), words.bounds) + np.log10((ends + 1) / floor))
-            columns[3].append(segment_sums(gram_logs[np.searchsorted(gram_keys, grams)], bounds) / np.log(10))
+            columns[3].append(segment_sums(_found(gram_keys, gram_logs, grams), bounds) / np.log(10))
         n_tokens, n_known, base, score = (np.concatenate(c) for c in columns)
         return pa.table(
             {"id": texts["id"], "n_tokens": n_tokens, "n_known": n_known, "train_tokens": np.full(len(base), tokens, np.int64), "base_score": base, "score": score}

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.llm import queries
-from millwright.llm.language_model import _Tally, score_corpus
+from millwright.llm.language_model import _merged, _Tally, score_corpus
 from millwright.llm.quality_rules import fit_references, judge_documents
 from millwright.llm.vector_search import nearest_neighbours
 
@@ -86,7 +86,7 @@ def test_tallies_sum_every_key():
     tally, expected = _Tally(), Counter()
     for size in (0, 1, 500, 20, 3000, 0):
         keys, counts = rng.integers(0, 700, size).astype(np.uint64), rng.integers(0, 3, size)
-        tally.add(keys, counts)
+        tally.add(*_merged(keys, counts))
         for key, n in zip(keys.tolist(), counts.tolist(), strict=True):
             expected[key] += n
     keys, counts = tally.merge()
