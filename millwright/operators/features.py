@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.cleaning import repair_end_time, seconds_between
-from millwright.functions.metrics import efficiency, wall_clock_trunc
+from millwright.functions.cleaning import repair_end_time
+from millwright.functions.metrics import efficiency, wall_clock_trunc, wall_micros
 from millwright.operators.quantiles import exact_percentile
 
 MEASURES = ("job_duration", "running_time", "setup_time", "idle_time", "maintenance_time", "parts_produced")
@@ -234,7 +234,7 @@ def script_frame(joblog: DataFrame) -> DataFrame:
         guarded("running_time").alias("efficiency"),
         guarded("setup_time").alias("setup_ratio"),
         guarded("idle_time").alias("idle_ratio"),
-        seconds_between("start_time", end).cast("double").alias("actual_duration"),
+        ((wall_micros(end) - wall_micros("start_time")) / 1_000_000).alias("actual_duration"),
         *calendar_columns(),
     )
 

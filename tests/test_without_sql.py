@@ -3,15 +3,17 @@ force, exact round trips or their stated tolerances."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from millwright.operators.features import guarded_ratios
 from millwright.plans import analysis, catalog, reports, sync
 from millwright.plans import sql as reference
-from millwright.schemas import FACT_COLUMNS
+from millwright.schemas import FACT_COLUMNS, JOBLOG_SCHEMA
 from millwright.sources.tables import read_table
 from tests.conftest import data_root, duck_for, rows_of
 
@@ -162,3 +164,12 @@ def test_script_detector_refuses_too_few_rows(spark, tmp_path):
     log.write.parquet(str(tmp_path / "joblog.parquet"))
     with pytest.raises(InsufficientData):
         analysis.detect_anomalies_script(spark, str(tmp_path))
+
+
+def test_actual_duration_keeps_fractions_of_a_second(spark):
+    """One made-up job of 1.75 seconds, and one without an end."""
+    names = JOBLOG_SCHEMA.fieldNames()
+    start = dt.datetime(2024, 1, 1, 23, 59, 59, 500_000)
+    rows = [dict(log_id=1, start_time=start, end_time=start + dt.timedelta(seconds=1.75)), dict(log_id=2, start_time=start)]
+    got = guarded_ratios(spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], JOBLOG_SCHEMA)).collect()
+    assert {r["log_id"]: r["actual_duration"] for r in got} == {1: 1.75, 2: None}
