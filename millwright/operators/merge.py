@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.cleaning import repair_end_time, seconds_between
 from millwright.operators.conform import downtime_rows
-from millwright.schemas import FACT_COLUMNS, JOB_BUSINESS_COLUMNS, JOB_KEY
+from millwright.schemas import DOWNTIME_CATEGORIES, FACT_COLUMNS, JOB_BUSINESS_COLUMNS, JOB_KEY
 
 INSERT, UPDATE, FAIL = "insert", "update", "fail"
 
@@ -29,6 +29,13 @@ def key_id(*cols) -> Column:
     return F.sha2(F.concat_ws("\u0001", *parts), 256).substr(1, 32)
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """Group rows of a day before a partitioned write.  The rebalance hint
+    lets adaptive execution coalesce small days into few files and split a
+    large day over several tasks, instead of one file per task and day."""
+    return rows.hint("rebalance", *PARTITION_COLS)
+
+
 def start_month(col="start_time") -> Column:
     return F.trunc(F.col(col), "month")
 
@@ -46,19 +53,23 @@ def with_partitions(df: DataFrame, col: str = "start_time") -> DataFrame:
     return df.withColumn("start_month", start_month(col)).withColumn("start_day", start_day(col))
 
 
-def latest_per_key(rows: DataFrame, order_col: str = "log_id", weight_col: str | None = None) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, order_col: str = "log_id", weight_col: str | None = None, batch_col: str | None = None
+) -> DataFrame:
     """One row per job key: the row with the greatest ``order_col`` wins.
 
-    ``_versions`` counts the rows of the key (or sums ``weight_col``).  A
-    NULL job number is one key value.
+    ``_versions`` counts the rows of the key (or sums ``weight_col``), and
+    ``_first_batch`` is its smallest ``batch_col``.  A NULL job number is one
+    key value.
     """
     weight = F.count(F.lit(1)) if weight_col is None else F.sum(weight_col)
     g = rows.groupBy(*JOB_KEY).agg(
         F.max_by(F.struct(*JOB_BUSINESS_COLUMNS), order_col).alias("_w"),
         F.max(order_col).alias(order_col),
         weight.alias("_versions"),
+        (F.min(batch_col) if batch_col else F.lit(None).cast("long")).alias("_first_batch"),
     )
-    return g.select(*[F.col(f"_w.{c}").alias(c) for c in JOB_BUSINESS_COLUMNS], order_col, "_versions")
+    return g.select(*[F.col(f"_w.{c}").alias(c) for c in JOB_BUSINESS_COLUMNS], order_col, "_versions", "_first_batch")
 
 
 def resolve_jobs(target: DataFrame, batch: DataFrame, load_time: Column) -> DataFrame:
@@ -67,8 +78,9 @@ def resolve_jobs(target: DataFrame, batch: DataFrame, load_time: Column) -> Data
     ``target`` holds the fact rows that can match (the days the batch
     touches).  The result has one row per resulting fact row (``_kind`` =
     'row', ``_touched`` when inserted or overwritten), and every batch key's
-    row carries its ``_action`` and ``_versions``, so a caller can stage it
-    once and derive both; see ``merged_rows`` and ``batch_actions``.
+    row carries its ``_action``, ``_versions`` and ``_first_batch`` (if the
+    batch has it), so a caller can stage it once and derive both; see
+    ``merged_rows`` and ``batch_actions``.
 
     A key matching exactly one target row overwrites its business columns
     and ``updated_at`` (``id``, ``created_at`` and ``synced_at`` are kept);
@@ -76,13 +88,15 @@ def resolve_jobs(target: DataFrame, batch: DataFrame, load_time: Column) -> Data
     leaves them unchanged.
     """
     t = target.select(*FACT_COLUMNS).withColumn("_src", F.lit("t"))
-    u = t.withColumn("_versions", F.lit(None).cast("long")).unionByName(
+    none = F.lit(None).cast("long")
+    u = t.withColumns({"_versions": none, "_first_batch": none}).unionByName(
         batch.select(
             F.lit(None).cast("string").alias("id"),
             *JOB_BUSINESS_COLUMNS,
             *[F.lit(None).cast("timestamp_ntz").alias(c) for c in ("created_at", "updated_at", "synced_at")],
             F.lit("b").alias("_src"),
             F.col("_versions").cast("long").alias("_versions"),
+            (F.col("_first_batch").cast("long") if "_first_batch" in batch.columns else none).alias("_first_batch"),
         )
     )
     w = Window.partitionBy(*JOB_KEY)
@@ -112,6 +126,7 @@ def resolve_jobs(target: DataFrame, batch: DataFrame, load_time: Column) -> Data
         F.when(is_t | insert, F.lit("row")).otherwise(F.lit("action")).alias("_kind"),
         action.alias("_action"),
         "_versions",
+        "_first_batch",
     )
 
 
@@ -121,13 +136,13 @@ def merged_rows(resolved: DataFrame) -> DataFrame:
 
 
 def batch_actions(resolved: DataFrame) -> DataFrame:
-    """Per batch key: ``_action`` and ``_versions``."""
-    return resolved.filter(F.col("_action").isNotNull()).select("_action", "_versions")
+    """Per batch key: ``_action``, ``_versions`` and ``_first_batch``."""
+    return resolved.filter(F.col("_action").isNotNull()).select("_action", "_versions", "_first_batch")
 
 
-def action_counts(actions: DataFrame) -> DataFrame:
-    """One row: keys inserted and rows per action (weighted by versions)."""
-    return actions.agg(
+def action_counts(actions: DataFrame, *by: str) -> DataFrame:
+    """One row (per value of ``by``): keys inserted and rows per action (weighted by versions)."""
+    return actions.groupBy(*by).agg(
         F.count_if(F.col("_action") == INSERT).alias("inserted_keys"),
         F.coalesce(F.sum("_versions"), F.lit(0)).alias("accepted_rows"),
         F.coalesce(F.sum(F.when(F.col("_action") == FAIL, F.col("_versions"))), F.lit(0)).alias(
@@ -137,8 +152,12 @@ def action_counts(actions: DataFrame) -> DataFrame:
 
 
 def job_downtime(rows: DataFrame, load_time: Column) -> DataFrame:
-    """Downtime rows of fact rows, keyed by job id and category."""
+    """Downtime rows of fact rows, keyed by job id and category, grouped by day.
+
+    Jobs are grouped before they become one row per category, which are many more.
+    """
     jobs = with_partitions(rows.withColumn("job_id", F.col("id")))
+    jobs = by_day(jobs.select("job_id", "job_duration", *DOWNTIME_CATEGORIES, *PARTITION_COLS))
     d = downtime_rows(jobs, "job_id", carry=PARTITION_COLS)
     return d.select(
         key_id("job_id", "downtime_type").alias("id"),
@@ -153,13 +172,13 @@ def job_downtime(rows: DataFrame, load_time: Column) -> DataFrame:
 
 
 def replace_downtime(existing: DataFrame, touched_rows: DataFrame, load_time: Column) -> DataFrame:
-    """Downtime of the affected days with every touched job's rows replaced.
+    """Downtime of the affected days with every touched job's rows replaced, grouped by day.
 
     A category corrected to 0 loses its row, because all old rows of a
     touched job are dropped before its new rows are added.
     """
     keep = existing.join(touched_rows.select(F.col("id").alias("job_id")), "job_id", "left_anti")
-    return keep.unionByName(job_downtime(touched_rows, load_time))
+    return by_day(keep).unionByName(job_downtime(touched_rows, load_time))
 
 
 def merge_dimension(

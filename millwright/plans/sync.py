@@ -35,8 +35,8 @@ def open_warehouse(spark: SparkSession, location: str | None = None) -> Warehous
 
 
 def adopt_facts(wh: Warehouse, facts: DataFrame) -> None:
-    """Store an existing fact table in the warehouse layout (by start month)."""
-    wh.store_facts(facts)
+    """Store an existing fact table, kept outside the warehouse, in its layout (by start month and day)."""
+    wh.store_facts(facts, staged_input=True)
 
 
 def high_water_mark(wh: Warehouse, lookback: int = 0):
@@ -96,7 +96,8 @@ def merge_batch(
 
         touched = merged.filter("_touched").select(*FACT_COLUMNS)
         old_downtime = wh.read("downtime_records").filter(F.col("start_day").isin(days))
-        new_downtime = M.replace_downtime(old_downtime, touched, load_time)
+        first_load = old_downtime.isEmpty()
+        new_downtime = M.job_downtime(touched, load_time) if first_load else M.replace_downtime(old_downtime, touched, load_time)
         # placeholder dimensions for ids first seen in this batch
         machines = D.infer_machines(touched, wh.read("machines"))
         operators = D.infer_operators(accepted, wh.read("operators"), known_col="emp_id")
@@ -104,7 +105,7 @@ def merge_batch(
         # write, so they run as concurrent jobs; facts come last because they
         # move the high-water mark
         run_together(
-            lambda: wh.publish_partitions("downtime_records", new_downtime, days=days),
+            lambda: wh.publish_partitions("downtime_records", new_downtime, staged_input=first_load, days=None if first_load else days, grouped=True),
             lambda: _insert_dimension(wh, "machines", machines, "machine_id", load_time),
             lambda: _insert_dimension(wh, "operators", operators, "emp_id", load_time),
         )
@@ -526,7 +527,7 @@ def downtime_upsert(spark: SparkSession, root: str, warehouse: str | None = None
     facts = wh.facts()
     existing = wh.read("downtime_records")
     days = [r[0] for r in existing.select("start_day").distinct().collect()]
-    wh.publish_partitions("downtime_records", M.replace_downtime(existing, facts, load_time), days=days)
+    wh.publish_partitions("downtime_records", M.replace_downtime(existing, facts, load_time), days=days, grouped=True)
     wh.drop_staged()
     return wh.read("downtime_records").select("job_id", "downtime_type", "duration", "percentage_of_job", "is_planned")
 

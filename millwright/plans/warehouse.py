@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millwright.operators.merge import PARTITION_COLS, with_partitions
+from millwright.operators.merge import PARTITION_COLS, by_day, with_partitions
 from millwright.schemas import FACT_COLUMNS, REJECTS_SCHEMA, SYNC_LOGS_SCHEMA, WAREHOUSE_SCHEMAS
 from millwright.sources.tables import path_exists
 
@@ -46,13 +46,6 @@ def run_together(*steps) -> list:
         return [f.result() for f in futures]
 
 
-def _by_day(rows: DataFrame) -> DataFrame:
-    """Group rows of a day before a partitioned write.  The rebalance hint
-    lets adaptive execution coalesce small days into few files and split a
-    large day over several tasks, instead of one file per task and day."""
-    return rows.hint("rebalance", *PARTITION_COLS)
-
-
 class Warehouse:
     """Typed warehouse tables stored under ``root``."""
 
@@ -131,31 +124,44 @@ class Warehouse:
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     def publish_partitions(
-        self, name: str, rows: DataFrame, staged_input: bool = False, days: list[dt.date] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        staged_input: bool = False,
+        days: list[dt.date] | None = None,
+        grouped: bool = False,
     ) -> None:
         """Replace the days present in ``rows``; other days stay untouched,
         except that those of ``days`` without any row left become empty.
 
         Rows are first written to staging so the publish never reads the
-        table it overwrites; ``staged_input`` says ``rows`` already come from
-        a staged copy, which is then published directly.
+        table it overwrites; ``staged_input`` says ``rows`` do not read it,
+        and they are then published directly.  ``grouped`` says that they are
+        already grouped by day (see ``by_day``).
         """
-        if staged_input:
-            source = rows
-        else:
-            staged = self._staging(name)
-            _by_day(rows).write.mode("errorifexists").partitionBy(*PARTITION_COLS).parquet(staged)
-            source = self.spark.read.schema(self.schema(name)).parquet(staged)
+        columns = self.schema(name).fieldNames()
+        rows = rows.select(*columns) if grouped else by_day(rows.select(*columns))
+        if not staged_input:
+            rows = self._staged_days(name, rows, self.schema(name))
+        self._overwrite_days(name, rows)
+        if days:
+            filled = {r[0] for r in rows.select("start_day").distinct().collect()}
+            self._empty_days(name, [day for day in days if day is not None and day not in filled])
+
+    def _staged_days(self, name: str, rows: DataFrame, schema: T.StructType) -> DataFrame:
+        """A staged copy of ``rows``, stored by day: its files can be published without another shuffle."""
+        staged = self._staging(name)
+        rows.write.mode("errorifexists").option("compression", "zstd").partitionBy(*PARTITION_COLS).parquet(staged)
+        return self.spark.read.schema(schema).parquet(staged)
+
+    def _overwrite_days(self, name: str, rows: DataFrame) -> None:
         (
-            _by_day(source.select(*self.schema(name).fieldNames()))
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
             .partitionBy(*PARTITION_COLS)
             .parquet(self.path(name))
         )
-        if days:
-            filled = {r[0] for r in source.select("start_day").distinct().collect()}
-            self._empty_days(name, [day for day in days if day is not None and day not in filled])
 
     def _empty_days(self, name: str, days: list[dt.date]) -> None:
         """Overwrite stored days with no rows."""
@@ -174,7 +180,7 @@ class Warehouse:
         def write(month):
             value = "__HIVE_DEFAULT_PARTITION__" if month is None else month
             return lambda: (
-                _by_day(staged.filter(F.col("start_month").eqNullSafe(F.lit(month))))
+                by_day(staged.filter(F.col("start_month").eqNullSafe(F.lit(month))))
                 .drop("start_month")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "static")
@@ -184,17 +190,11 @@ class Warehouse:
 
         run_together(*[write(month) for month in months])
 
-    def publish_state(self, name: str, rows: DataFrame) -> None:
-        """Replace the days of a day-partitioned table of any schema."""
-        staged = self._staging(name)
-        _by_day(rows).write.mode("errorifexists").partitionBy(*PARTITION_COLS).parquet(staged)
-        (
-            _by_day(self.spark.read.parquet(staged))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITION_COLS)
-            .parquet(self.path(name))
-        )
+    def publish_state(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the days of a day-partitioned table of any schema; returns the staged copy of ``rows``."""
+        staged = self._staged_days(name, by_day(rows), rows.schema)
+        self._overwrite_days(name, staged)
+        return staged
 
     def read_state(self, name: str, schema: T.StructType) -> DataFrame:
         """A day-partitioned table of any schema; empty when absent."""
@@ -228,7 +228,7 @@ class Warehouse:
         the merge, even after an executor is lost.
         """
         staged = self._staging(name)
-        rows.write.mode("errorifexists").parquet(staged)
+        rows.write.mode("errorifexists").option("compression", "zstd").parquet(staged)
         return staged
 
     def read_rejects(self, run_id: str) -> DataFrame:
@@ -238,13 +238,12 @@ class Warehouse:
             .filter(F.col("run_id") == run_id)
         )
 
-    def quarantine(self, rejects: DataFrame, run_id: str) -> None:
-        """Store the rejected rows of a run; a repeated run replaces its own."""
-        out = rejects.select("log_id", "reject_reason", "machine", "state").withColumn(
-            "run_id", F.lit(run_id)
-        )
+    def quarantine(self, rejects: DataFrame, run_id: str | None = None) -> None:
+        """Store the rejected rows of a run, or of the runs in their ``run_id``; a repeated run replaces its own."""
+        out = rejects if run_id is None else rejects.withColumn("run_id", F.lit(run_id))
         (
             out.select(*REJECTS_SCHEMA.fieldNames())
+            .hint("rebalance", "run_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id")
@@ -278,12 +277,12 @@ class Warehouse:
         first = since.agg(F.count("*").alias("n"), F.count_if(F.col("mark").isNull()).alias("all"), F.min("mark").alias("mark")).collect()[0]
         return [] if not first["n"] else [None if first["all"] else first["mark"]]
 
-    def log_sync(self, audit: "SyncAudit") -> DataFrame:
-        """Append one audit row, a sync's last step, remove what the sync staged, and return the row."""
-        row = self.spark.createDataFrame([audit.as_row()], SYNC_LOGS_SCHEMA)
-        self.append("sync_logs", row)
+    def log_sync(self, *audits: "SyncAudit") -> DataFrame:
+        """Append one row per audit, a sync's last step, remove what the sync staged, and return the rows."""
+        rows = self.spark.createDataFrame([audit.as_row() for audit in audits], SYNC_LOGS_SCHEMA).coalesce(1)
+        self.append("sync_logs", rows)
         self.drop_staged()
-        return row
+        return rows
 
 
 class SyncAudit:

@@ -195,3 +195,11 @@ def test_a_repair_that_stops_loses_no_job_and_leaves_no_old_downtime(spark, tmp_
         facts = {r["id"]: r["running_time"] for r in wh.facts().where("job_number = 'J'").collect()}
         assert facts == {"0-0": 1, "1-0": 1, "2-0": 1} and wh.facts().count() == 4
         assert {r["job_id"] for r in wh.read("downtime_records").collect()} == {r["id"] for r in wh.facts().collect()}
+
+
+def test_an_outside_fact_table_is_stored_without_a_staged_copy(spark, tmp_path):
+    names = JOB_RECORDS_SCHEMA.fieldNames()
+    row = dict(id="a", machine_id="0007", job_number="J", state="CLOSED", start_time=T0)
+    wh = sync.open_warehouse(spark, str(tmp_path / "wh"))
+    sync.adopt_facts(wh, spark.createDataFrame([tuple(row.get(n) for n in names)], JOB_RECORDS_SCHEMA))
+    assert wh.facts().count() == 1 and not (tmp_path / "wh" / "_staging").exists()
