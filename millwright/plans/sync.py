@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ from millwright.schemas import FACT_COLUMNS
 from millwright.sources import discovery
 from millwright.sources.tables import read_table, scratch_dir, table_path
 
+# How many times more batches each merge of a backfill takes than the one before.
+MERGE_GROWTH = 100
+
 
 def open_warehouse(spark: SparkSession, location: str | None = None) -> Warehouse:
     """The warehouse at ``location``, or a new one in the shared scratch folder."""
@@ -55,44 +60,62 @@ def high_water_mark(wh: Warehouse, lookback: int = 0):
 
 
 def merge_batch(
-    wh: Warehouse, rows: DataFrame, audit: SyncAudit, weight_col: str | None = None
-) -> SyncAudit:
+    wh: Warehouse,
+    rows: DataFrame,
+    audit: SyncAudit | dict[int, SyncAudit],
+    weight_col: str | None = None,
+) -> None:
     """Merge distinct source rows (optionally weighted) into the warehouse.
 
     ``rows`` are raw job-log rows, one per ``log_id``; ``weight_col`` counts
     how many stored copies each stands for.  Updates ``audit``'s counters.
+
+    ``audit`` may hold the audits of several batches by number: ``rows`` then
+    have a ``batch_no``, with one row per ``log_id`` and batch, and batches go
+    by increasing ``log_id``.  Tables and counters end as if the batches had
+    been merged one after the other.
     """
     spark = wh.spark
-    load_time = ts_literal(audit.start_time)
-    conformed = C.conform_rows(rows, carry=(weight_col,) if weight_col else ())
+    audits = audit if isinstance(audit, dict) else {0: audit}
+    if not isinstance(audit, dict):
+        rows = rows.withColumn("batch_no", F.lit(0).cast("long"))
+    load_time = ts_literal(next(iter(audits.values())).start_time)
+    conformed = C.conform_rows(rows, carry=("batch_no", weight_col) if weight_col else ("batch_no",))
     # Conform once into a written table; every later step reads that copy.
     conformed = spark.read.parquet(wh.stage("conformed", conformed))
     weight = F.lit(1) if weight_col is None else F.col(weight_col)
     rejected = F.col("reject_reason").isNotNull()
-    stats = conformed.agg(
+    stats = conformed.groupBy("batch_no").agg(
+        F.sum(weight).alias("rows"),
         F.coalesce(F.sum(F.when(rejected, weight)), F.lit(0)).alias("rejected"),
         F.collect_set(F.when(~rejected, M.start_day())).alias("days"),
-    ).collect()[0]
-    n_rejected, days = stats["rejected"], sorted(stats["days"])
+    ).collect()
+    days = sorted({day for batch in stats for day in batch["days"]})
+    runs = spark.createDataFrame([(number, a.sync_id) for number, a in audits.items()], "batch_no long, run_id string")
     wh.quarantine(
-        conformed.filter(rejected).select(
+        conformed.filter(rejected).join(F.broadcast(runs), "batch_no").select(
+            "run_id",
             "log_id",
             "reject_reason",
             F.col("_raw_machine").alias("machine"),
             F.col("_raw_state").alias("state"),
-        ),
-        audit.sync_id,
+        )
     )
 
     accepted = conformed.filter(F.col("reject_reason").isNull())
-    latest = M.latest_per_key(accepted, "log_id", weight_col)
+    latest = M.latest_per_key(accepted, "log_id", weight_col, "batch_no")
+    inserted, failed = {}, {}
     if days:
         target = wh.read("job_records").filter(F.col("start_day").isin(days))
         resolved = M.resolve_jobs(target, latest, load_time)
         staged_path = wh.stage("resolved_jobs", resolved)
         staged = spark.read.parquet(staged_path)
         merged = M.merged_rows(staged)
-        counts = M.action_counts(M.batch_actions(staged)).collect()[0]
+        counts = M.action_counts(M.batch_actions(staged), "_first_batch").collect()
+        inserted = {r["_first_batch"]: r["inserted_keys"] for r in counts}
+        failed = {r["_first_batch"]: r["failed_rows"] for r in counts}
+        if len(audits) > 1 and any(failed.values()):
+            failed = _failed_rows(staged, accepted, weight)
 
         touched = merged.filter("_touched").select(*FACT_COLUMNS)
         old_downtime = wh.read("downtime_records").filter(F.col("start_day").isin(days))
@@ -100,7 +123,7 @@ def merge_batch(
         new_downtime = M.job_downtime(touched, load_time) if first_load else M.replace_downtime(old_downtime, touched, load_time)
         # placeholder dimensions for ids first seen in this batch
         machines = D.infer_machines(touched, wh.read("machines"))
-        operators = D.infer_operators(accepted, wh.read("operators"), known_col="emp_id")
+        operators = D.infer_operators(_first_batches(accepted) if len(audits) > 1 else accepted, wh.read("operators"), known_col="emp_id")
         # independent writes: each reads staged rows or a table it does not
         # write, so they run as concurrent jobs; facts come last because they
         # move the high-water mark
@@ -110,19 +133,27 @@ def merge_batch(
             lambda: _insert_dimension(wh, "operators", operators, "emp_id", load_time),
         )
         wh.store_facts(merged.drop("_touched"), staged_input=True)
-        inserted, accepted_rows, failed_rows = (
-            counts["inserted_keys"],
-            counts["accepted_rows"],
-            counts["failed_rows"],
-        )
-    else:
-        inserted = accepted_rows = failed_rows = 0
 
-    audit.processed += int(n_rejected) + int(accepted_rows)
-    audit.inserted += int(inserted)
-    audit.failed += int(n_rejected) + int(failed_rows)
-    audit.updated = audit.processed - audit.failed - audit.inserted
-    return audit
+    for batch in stats:
+        number, a = batch["batch_no"], audits[batch["batch_no"]]
+        a.processed += int(batch["rows"])
+        a.inserted += int(inserted.get(number, 0))
+        a.failed += int(batch["rejected"]) + int(failed.get(number, 0))
+        a.updated = a.processed - a.failed - a.inserted
+
+
+def _failed_rows(resolved: DataFrame, accepted: DataFrame, weight) -> dict[int, int]:
+    """Per batch, the rows of keys that match several stored jobs."""
+    keys = resolved.filter(F.col("_action") == M.FAIL).select(*[F.col(c).alias(f"_f_{c}") for c in M.JOB_KEY])
+    same = [accepted[c].eqNullSafe(keys[f"_f_{c}"]) for c in M.JOB_KEY]
+    counts = accepted.join(keys, same, "left_semi").groupBy("batch_no").agg(F.sum(weight).alias("n"))
+    return {r["batch_no"]: r["n"] for r in counts.collect()}
+
+
+def _first_batches(accepted: DataFrame) -> DataFrame:
+    """Each employee's rows of the first batch that has any: later batches find the employee known."""
+    rows = accepted.select("emp_id", "start_time", "log_id", "operator_name", "op_number", "batch_no")
+    return rows.join(rows.groupBy("emp_id").agg(F.min("batch_no").alias("batch_no")), ["emp_id", "batch_no"])
 
 
 def _insert_dimension(wh: Warehouse, name: str, rows: DataFrame, key: str, load_time) -> None:
@@ -460,23 +491,41 @@ def _plan_backfill(wh: Warehouse, joblog: DataFrame, batch_size: int, run_name:
     return batches
 
 
-def _batch_rows(joblog: DataFrame, batch) -> DataFrame:
-    """The distinct rows of a batch, with the number of stored copies that it counts."""
-    low, high = (0, -1) if batch["low"] is None else (batch["low"], batch["high"])
-    stored = joblog.filter(F.col("log_id").between(low, high))
-    copies = stored.groupBy("log_id").agg(F.count("*").alias("stored"))
-    ends = F.when(F.col("log_id") == low, F.lit(batch["low_copies"])).when(F.col("log_id") == high, F.lit(batch["high_copies"]))
-    return stored.dropDuplicates(["log_id"]).join(copies.select("log_id", F.coalesce(ends, "stored").alias("_copies")), "log_id")
+def _batch_rows(joblog: DataFrame, batches: list) -> DataFrame:
+    """The distinct rows of each of ``batches`` (in order), with ``batch_no`` and the number of stored copies that it counts."""
+    filled = [batch for batch in batches if batch["low"] is not None]
+    lows, highs = [np.array([batch[end] for batch in filled], dtype="int64") for end in ("low", "high")]
+
+    # A row whose copies fill up one batch belongs to the next one as well.
+    @F.pandas_udf("first long, last long")
+    def places(ids: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"first": np.searchsorted(highs, ids), "last": np.searchsorted(lows, ids, side="right") - 1})
+
+    between = F.col("log_id").between(int(lows[0]), int(highs[-1])) if filled else F.lit(False)
+    others = [c for c in joblog.columns if c != "log_id"]
+    distinct = joblog.filter(between).groupBy("log_id").agg(F.first(F.struct(*others)).alias("_row"), F.count("*").alias("_stored"))
+    placed = distinct.withColumn("_at", places("log_id")).filter("_at.first <= _at.last")
+    placed = placed.withColumn("_place", F.explode(F.sequence("_at.first", "_at.last")))
+    ends = joblog.sparkSession.createDataFrame(
+        [(place, b["batch_no"], b["low"], b["high"], b["low_copies"], b["high_copies"]) for place, b in enumerate(filled)],
+        "_place long, batch_no long, low long, high long, low_copies long, high_copies long",
+    )
+    copies = F.when(F.col("log_id") == F.col("low"), F.col("low_copies")).when(F.col("log_id") == F.col("high"), F.col("high_copies"))
+    rows = placed.join(F.broadcast(ends), "_place")
+    return rows.select("log_id", "_row.*", "batch_no", F.coalesce(copies, "_stored").alias("_copies"))
 
 
 def backfill(
     wh: Warehouse, joblog: DataFrame, batch_size: int = 5000, run_name: str = "backfill"
 ) -> DataFrame:
     """Drain the whole job log in batches of at most ``batch_size`` stored
-    rows by increasing ``log_id``, merging each batch and logging one audit
-    row per batch.  A rerun with the same ``run_name`` resumes after the
-    last completed batch and also takes rows logged since.  Returns one row
-    of totals.
+    rows by increasing ``log_id``, logging one audit row per batch.  A rerun
+    with the same ``run_name`` resumes after the last completed batch and also
+    takes rows logged since.  Returns one row of totals.
+
+    The first batch is merged alone, and every later merge takes up to
+    ``MERGE_GROWTH`` times as many batches as the one before: a fault shows
+    early, and a long log needs few merges.
     """
     batches = _plan_backfill(wh, joblog, batch_size, run_name)
     prefix = f"{run_name}:"
@@ -487,20 +536,19 @@ def backfill(
         .select("sync_id")
         .collect()
     }
-    for batch in batches:
-        sync_id = f"{prefix}{batch['batch_no']:06d}"
-        if sync_id in done:
-            continue
-        audit = SyncAudit("jobs", "joblog", sync_id=sync_id)
-        rows = _batch_rows(joblog, batch)
+    waiting = [batch for batch in batches if f"{prefix}{batch['batch_no']:06d}" not in done]
+    size = 1
+    while waiting:
+        group, waiting = waiting[:size], waiting[size:]
+        size *= MERGE_GROWTH
+        started = SyncAudit("jobs", "joblog").start_time
+        audits = {b["batch_no"]: SyncAudit("jobs", "joblog", sync_id=f"{prefix}{b['batch_no']:06d}", started=started) for b in group}
         try:
-            merge_batch(wh, rows, audit, weight_col="_copies")
-            audit.finish()
+            merge_batch(wh, _batch_rows(joblog, group), audits, weight_col="_copies")
         except Exception as exc:
-            audit.finish(error=f"{type(exc).__name__}: {exc}"[:2000])
-            wh.log_sync(audit)
+            wh.log_sync(*[audit.finish(error=f"{type(exc).__name__}: {exc}"[:2000]) for audit in audits.values()])
             raise
-        wh.log_sync(audit)
+        wh.log_sync(*[audit.finish() for audit in audits.values()])
     logs = wh.read("sync_logs").filter(F.col("sync_id").startswith(prefix) & (F.col("status") == "completed"))
     return logs.agg(
         F.lit(len(batches)).cast("long").alias("batches"),

@@ -203,3 +203,28 @@ def test_an_outside_fact_table_is_stored_without_a_staged_copy(spark, tmp_path):
     wh = sync.open_warehouse(spark, str(tmp_path / "wh"))
     sync.adopt_facts(wh, spark.createDataFrame([tuple(row.get(n) for n in names)], JOB_RECORDS_SCHEMA))
     assert wh.facts().count() == 1 and not (tmp_path / "wh" / "_staging").exists()
+
+
+def test_a_backfill_merges_many_batches_at_once_and_counts_each_in_turn(spark, tmp_path, monkeypatch):
+    """The made-up log opens jobs in one batch and corrects them in later ones; one job is stored twice."""
+    names = JOB_RECORDS_SCHEMA.fieldNames()
+    stored = [dict(id=i, machine_id="0007", job_number=f"J{day}", state="OPENED", start_time=T0 + dt.timedelta(days=day)) for i, day in (("a", 1), ("b", 2), ("c", 2))]
+    facts = spark.createDataFrame([tuple(r.get(n) for n in names) for r in stored], JOB_RECORDS_SCHEMA)
+    rows = log(spark, *[(i, i % 5, 10 + i) for i in range(12)], *[(12, 2, 5)] * 4, (13, 7, 5))
+    rows = rows.withColumn("state", F.when(F.col("log_id") == 6, F.lit(None)).otherwise(F.col("state")))
+    rows = rows.withColumns({"emp_id": F.lit("E1"), "operator_name": F.concat(F.lit("N"), F.col("log_id").cast("string"))})
+    merge, results = sync.merge_batch, []
+    for growth in (1, 100):
+        calls = []
+        monkeypatch.setattr(sync, "MERGE_GROWTH", growth)
+        monkeypatch.setattr(sync, "merge_batch", lambda *args, **options: (calls.append(1), merge(*args, **options)))
+        wh = sync.open_warehouse(spark, str(tmp_path / str(growth)))
+        sync.adopt_facts(wh, facts)
+        sync.backfill(wh, rows, batch_size=5)
+        logs = wh.read("sync_logs").select("sync_id", "records_processed", "records_inserted", "records_updated", "records_failed")
+        rejects = spark.read.parquet(wh.path("rejected_jobs")).select("run_id", "log_id")
+        operators = wh.read("operators").select("emp_id", "operator_name")
+        results.append((content(wh), *[sorted(map(tuple, df.collect())) for df in (logs, rejects, operators)]))
+        assert len(calls) == {1: 4, 100: 2}[growth]
+    assert results[0] == results[1]
+    assert len(results[1][1]) == 4 and results[1][3] == [("E1", "N4")]
