@@ -12,7 +12,7 @@ version of each key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,11 @@ from millwright.operators import merge as M
 from millwright.plans.sync import merge_batch
 from millwright.plans.warehouse import SyncAudit, Warehouse
 from millwright.schemas import EXPORT_SCHEMA, JOB_BUSINESS_COLUMNS, JOB_KEY, JOBLOG_SCHEMA
+from millwright.sources.tables import stored_files
+
+# A backlog of any length is drained in about so many micro-batches at most.
+MICRO_BATCHES = 8
+
 
 def _already_done(wh: Warehouse, sync_id: str) -> bool:
     done = wh.read("sync_logs").filter((F.col("sync_id") == sync_id) & (F.col("status") == "completed"))
@@ -33,7 +38,13 @@ def _batch_id(name: str, batch_id: int) -> str:
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_trigger: int) -> DataFrame:
-    """Files of ``folder`` in arrival (modification time) order."""
+    """Files of ``folder`` in arrival (modification time) order.
+
+    A micro-batch takes ``files_per_trigger`` files, or more if that many
+    would need over ``MICRO_BATCHES`` micro-batches for the files in place:
+    every merge has a fixed cost, so a long backlog needs larger ones.
+    """
+    files_per_trigger = max(files_per_trigger, -(-stored_files(spark, folder) // MICRO_BATCHES))
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -69,16 +80,18 @@ def merge_export_batch(wh: Warehouse, lines: DataFrame, sync_id: str, state_name
         return
     audit = SyncAudit("jobs", "joblog_export", sync_id=sync_id)
     load_time = ts_literal(audit.start_time)
-    conformed = M.with_partitions(C.conform_export_lines(C.distinct_lines(lines)))
+    # The files of a batch are opened once: their lines are counted while they are conformed.
+    seen = Observation()
+    distinct = C.distinct_lines(lines).observe(seen, F.count(F.lit(1)).alias("lines"))
+    conformed = M.with_partitions(C.conform_export_lines(distinct))
     conformed = spark.read.parquet(wh.stage("export_batch", conformed))
     days = sorted(r[0] for r in conformed.select("start_day").distinct().collect() if r[0] is not None)
-    total = lines.select("line_id").distinct().count()
+    total = seen.get["lines"]
     if days:
         schema = conformed.schema
         state = wh.read_state(state_name, schema).filter(F.col("start_day").isin(days))
         newest = M.merge_latest(state, conformed, list(JOB_KEY), "line_id")
-        staged = spark.read.parquet(wh.stage(state_name, newest))
-        wh.publish_state(state_name, staged)
+        staged = wh.publish_state(state_name, newest)
         # upsert this batch's winning lines into the fact table
         batch_keys = conformed.select(*[F.col(c).alias(f"_b_{c}") for c in (*JOB_KEY, "line_id")])
         same = [staged[c].eqNullSafe(batch_keys[f"_b_{c}"]) for c in (*JOB_KEY, "line_id")]
