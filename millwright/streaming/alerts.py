@@ -58,7 +58,7 @@ def update_alerts(wh: Warehouse, batch: DataFrame, sync_id: str, as_of, days: in
     if touched_days:
         state = wh.read_state("alert_facts", accepted.schema).filter(F.col("start_day").isin(touched_days))
         newest = M.merge_latest(state, accepted, list(JOB_KEY), "log_id")
-        wh.publish_state("alert_facts", spark.read.parquet(wh.stage("alert_facts", newest)))
+        wh.publish_state("alert_facts", newest)
     facts = wh.read_state("alert_facts", accepted.schema)
     fresh = spark.read.schema(ALERTS_SCHEMA).parquet(wh.stage("machine_alerts", alert_levels(facts, as_of, days, min_jobs)))
     fresh.write.mode("overwrite").parquet(wh.path("machine_alerts"))
