@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.operators import anomaly, model
+from millwright.operators.deep_forest import forest_predictions
 from millwright.plans import analysis
 from millwright.sources.tables import read_table
 from tests.conftest import AS_OF, data_root
@@ -35,6 +36,16 @@ def test_forest_beats_the_mean_on_planted_signal(spark):
     assert top[0]["feature"] == "x" and top[0]["importance"] >= top[1]["importance"]
 
 
+@pytest.mark.parametrize("branch_rows", [10_000, 200])
+def test_deep_trees_part_every_value(spark, branch_rows):
+    # Each split parts only the largest value from the others, so a tree needs 44 levels.
+    rows = spark.range(900).selectExpr("id", "double(id % 45) as x", "0D as z", "pow(3D, id % 45) as y")
+    got, nodes = forest_predictions(rows, rows.filter("id < 45"), ["x", "z"], "y", "id", 900, num_trees=3, branch_rows=branch_rows)
+    got = got.toPandas().sort_values("id")
+    assert got["id"].tolist() == list(range(45)) and nodes == 3 * 89
+    assert np.allclose(got["prediction"], 3.0 ** np.arange(45), rtol=1e-9)
+
+
 def test_isolation_forest_finds_planted_outliers(spark):
     rng = np.random.default_rng(5)
     normal = rng.normal(0.0, 1.0, size=(3000, 3))
