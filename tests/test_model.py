@@ -36,6 +36,14 @@ def test_forest_beats_the_mean_on_planted_signal(spark):
     assert top[0]["feature"] == "x" and top[0]["importance"] >= top[1]["importance"]
 
 
+def test_training_uses_no_more_partitions_than_needed(spark):
+    rows = spark.range(0, 1000, 1, 64)
+    cores = spark.sparkContext.defaultParallelism
+    assert model.training_partitions(rows).rdd.getNumPartitions() == cores
+    assert model.training_partitions(rows, rows_each=25).rdd.getNumPartitions() == 40
+    assert model.training_partitions(rows).count() == 1000
+
+
 @pytest.mark.parametrize("branch_rows", [10_000, 200])
 def test_deep_trees_part_every_value(spark, branch_rows):
     # Each split parts only the largest value from the others, so a tree needs 44 levels.
