@@ -54,6 +54,19 @@ def test_deep_trees_part_every_value(spark, branch_rows):
     assert np.allclose(got["prediction"], 3.0 ** np.arange(45), rtol=1e-9)
 
 
+def test_trees_that_share_upper_levels_keep_their_own_samples(spark):
+    # Many rows of one label, and others whose label follows x; few copies of the rows are allowed.
+    rows = spark.range(6000).selectExpr("id", "double(id % 2000) as x", "double(id % 7) as z", "if(id % 2000 < 1500, 5D, double(id % 2000)) as y")
+    asked = rows.filter("id < 2000")
+    got, nodes = forest_predictions(rows, asked, ["x", "z"], "y", "id", 6000, num_trees=10, branch_rows=500, copied_rows=1)
+    got = got.toPandas().sort_values("id")
+    assert got["id"].tolist() == list(range(2000)) and (got["prediction"][got["id"] < 1500] == 5).all()
+    late = got[got["id"] >= 1500]
+    assert np.abs(late["prediction"] - late["id"]).max() < 5 and 10 * 700 < nodes < 10 * 1001
+    # Ten samples leave out other rows each: with fewer of them, means of ten would be rarer.
+    assert ((10 * late["prediction"]) % 5 > 0.01).mean() > 0.2
+
+
 def test_isolation_forest_finds_planted_outliers(spark):
     rng = np.random.default_rng(5)
     normal = rng.normal(0.0, 1.0, size=(3000, 3))
