@@ -22,6 +22,9 @@ from millwright.schemas import DOWNTIME_CATEGORIES, FACT_COLUMNS, JOB_BUSINESS_C
 
 INSERT, UPDATE, FAIL = "insert", "update", "fail"
 
+# Rows that one task sorts or aggregates at once.
+TASK_ROWS = 250_000
+
 
 def key_id(*cols) -> Column:
     """Stable surrogate id from key columns: a retry produces the same id."""
@@ -36,6 +39,19 @@ def by_day(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *PARTITION_COLS)
 
 
+def spread(rows: DataFrame, *key: str, rows_each: int = TASK_ROWS) -> DataFrame:
+    """``rows`` by ``key`` in tasks of some ``rows_each`` rows at most.
+
+    A task that reads compressed files of few columns may get many millions
+    of rows, too many to sort or aggregate in its memory.  Few rows stay as
+    they are.
+    """
+    count = rows.count()
+    if count <= rows_each:
+        return rows
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // rows_each)), *key)
+
+
 def start_month(col="start_time") -> Column:
     return F.trunc(F.col(col), "month")
 
@@ -229,12 +245,12 @@ def merge_latest(state: DataFrame, batch: DataFrame, key, version_col: str) -> D
     stored state and the incoming batch.
 
     Replaying a batch, or receiving an older version late, never replaces a
-    newer row.  ``max_by`` is a partial aggregate, so no key's rows are
-    gathered before the shuffle.
+    newer row.  ``max_by`` keeps one row per key, so no key's rows are
+    gathered.
     """
     cols = [c for c in state.columns if c not in key]
     both = state.select(*key, *cols).unionByName(batch.select(*key, *cols))
-    g = both.groupBy(*key).agg(F.max_by(F.struct(*cols), version_col).alias("_w"))
+    g = spread(both, *key).groupBy(*key).agg(F.max_by(F.struct(*cols), version_col).alias("_w"))
     return g.select(*key, *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 

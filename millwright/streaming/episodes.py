@@ -40,7 +40,7 @@ def update_episodes(wh: Warehouse, batch: DataFrame, sync_id: str, days: int = 7
         return
     spark = wh.spark
     audit = SyncAudit("alert_history", "joblog", sync_id=sync_id)
-    accepted = C.conform_rows(C.distinct_log(batch)).filter(F.col("reject_reason").isNull())
+    accepted = C.conform_rows(C.distinct_log(M.spread(batch, "log_id"))).filter(F.col("reject_reason").isNull())
     jobs = M.with_partitions(accepted.select(*JOB_KEY, "log_id", "maintenance_time", "running_time", "job_duration"))
     jobs = spark.read.schema(jobs.schema).parquet(wh.stage("history_batch", jobs))
     started = [row[0] for row in jobs.select("start_day").distinct().collect()]
@@ -50,7 +50,8 @@ def update_episodes(wh: Warehouse, batch: DataFrame, sync_id: str, days: int = 7
         machines = jobs.select("machine_id").distinct()
         counting = _shifted(started, 0, days)
         near = wh.read_state("history_jobs", jobs.schema).filter(F.col("start_day").isin(_shifted(counting, -days, 0)))
-        fresh = M.with_partitions(A.alert_changes(near.join(machines, "machine_id", "left_semi"), days, min_jobs), "at")
+        near = M.spread(near, "machine_id", "start_time").join(machines, "machine_id", "left_semi")
+        fresh = M.with_partitions(A.alert_changes(near, days, min_jobs), "at")
         others = _changes(wh).join(machines, "machine_id", "left_anti")
         wh.publish_state("alert_changes", fresh.unionByName(others).filter(F.col("start_day").isin(counting)))
     audit.processed = batch.select("log_id").distinct().count()

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from millwright.operators import merge as M
 from millwright.plans.sync import open_warehouse
 from millwright.schemas import JOBLOG_SCHEMA
 from millwright.streaming import episodes
@@ -99,3 +100,10 @@ def test_alerts_end_without_new_rows_and_streams_resume(spark, tmp_path):
     assert stored(wh, T0 + WEEK) == [("a", hours[2], T0 + WEEK, "HIGH_MAINTENANCE")]
     arrive()
     assert stored(wh, T0 + 9 * WEEK) == [("a", hours[2], T0 + WEEK, "HIGH_MAINTENANCE")]
+
+
+def test_no_task_takes_more_than_its_share_of_rows(spark):
+    rows = spark.range(0, 5000, 1, 1)
+    assert M.spread(rows, "id").rdd.getNumPartitions() == 1
+    sizes = M.spread(rows, "id", rows_each=100).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert len(sizes) == 50 and sum(sizes) == 5000 and max(sizes) < 200
