@@ -44,6 +44,16 @@ def test_training_uses_no_more_partitions_than_needed(spark):
     assert model.training_partitions(rows).count() == 1000
 
 
+def test_alike_training_rows_follow_each_other(spark):
+    # The label has four values, dealt over the rows in turn.
+    rows = spark.range(0, 2000, 1, 2).selectExpr("double(id % 4) as x", "double(id) as z", "100D * (id % 4) as y", "id")
+    parts = model.grouped_by_leaf(rows, ["x", "z"], "y").rdd.glom().collect()
+    assert [len(part) for part in parts] == [1000, 1000]
+    assert sorted(row["z"] for part in parts for row in part) == list(range(2000))
+    for part in parts:
+        assert sum(a["y"] != b["y"] for a, b in zip(part, part[1:])) == 3
+
+
 @pytest.mark.parametrize("branch_rows", [10_000, 200])
 def test_deep_trees_part_every_value(spark, branch_rows):
     # Each split parts only the largest value from the others, so a tree needs 44 levels.
