@@ -24,6 +24,8 @@ INSERT, UPDATE, FAIL = "insert", "update", "fail"
 
 # Rows that one task sorts or aggregates at once.
 TASK_ROWS = 250_000
+# Rows of a day that stay together.
+DAY_PART_ROWS = 100_000
 
 
 def key_id(*cols) -> Column:
@@ -52,6 +54,19 @@ def spread(rows: DataFrame, *key: str, rows_each: int = TASK_ROWS) -> DataFrame:
     return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // rows_each)), *key)
 
 
+def day_parts(rows: DataFrame, counted: DataFrame, *key: str, rows_each: int = DAY_PART_ROWS) -> DataFrame:
+    """``rows`` grouped by ``start_day`` and ``_part``, where a day's rows with one ``key`` share their part.
+
+    What a window over these columns and ``key`` gives is still grouped by
+    day, so it can be stored without another shuffle.  A day with more than
+    ``rows_each`` rows in ``counted`` has several parts.
+    """
+    days = counted.groupBy("start_day").agg(F.ceil(F.count("*") / rows_each).alias("_parts")).filter("_parts > 1")
+    placed = rows.join(F.broadcast(days), "start_day", "left")
+    part = F.pmod(F.xxhash64(*key), F.coalesce("_parts", F.lit(1)))
+    return placed.withColumn("_part", part).drop("_parts").repartition("start_day", "_part")
+
+
 def start_month(col="start_time") -> Column:
     return F.trunc(F.col(col), "month")
 
@@ -88,7 +103,7 @@ def latest_per_key(
     return g.select(*[F.col(f"_w.{c}").alias(c) for c in JOB_BUSINESS_COLUMNS], order_col, "_versions", "_first_batch")
 
 
-def resolve_jobs(target: DataFrame, batch: DataFrame, load_time: Column) -> DataFrame:
+def resolve_jobs(target: DataFrame, batch: DataFrame, load_time: Column, arrived: DataFrame | None = None) -> DataFrame:
     """Upsert ``batch`` (one row per key, with ``_versions``) into ``target``.
 
     ``target`` holds the fact rows that can match (the days the batch
@@ -102,6 +117,9 @@ def resolve_jobs(target: DataFrame, batch: DataFrame, load_time: Column) -> Data
     and ``updated_at`` (``id``, ``created_at`` and ``synced_at`` are kept);
     a key matching none is inserted; a key matching several fails and
     leaves them unchanged.
+
+    The result is grouped by day.  ``arrived`` are the rows that ``batch``
+    was made from, if they are quicker to count.
     """
     t = target.select(*FACT_COLUMNS).withColumn("_src", F.lit("t"))
     none = F.lit(None).cast("long")
@@ -115,7 +133,10 @@ def resolve_jobs(target: DataFrame, batch: DataFrame, load_time: Column) -> Data
             (F.col("_first_batch").cast("long") if "_first_batch" in batch.columns else none).alias("_first_batch"),
         )
     )
-    w = Window.partitionBy(*JOB_KEY)
+    arrived = batch if arrived is None else arrived
+    counted = target.select(start_day().alias("start_day")).unionAll(arrived.select(start_day()))
+    u = day_parts(u.withColumn("start_day", start_day()), counted, *JOB_KEY)
+    w = Window.partitionBy("start_day", "_part", *JOB_KEY)
     is_t = F.col("_src") == "t"
     u = u.withColumn("_nt", F.count_if(is_t).over(w)).withColumn(
         "_bv", F.max(F.when(~is_t, F.struct(*JOB_BUSINESS_COLUMNS))).over(w)
@@ -168,12 +189,8 @@ def action_counts(actions: DataFrame, *by: str) -> DataFrame:
 
 
 def job_downtime(rows: DataFrame, load_time: Column) -> DataFrame:
-    """Downtime rows of fact rows, keyed by job id and category, grouped by day.
-
-    Jobs are grouped before they become one row per category, which are many more.
-    """
+    """Downtime rows of fact rows, keyed by job id and category; grouped by day if ``rows`` are."""
     jobs = with_partitions(rows.withColumn("job_id", F.col("id")))
-    jobs = by_day(jobs.select("job_id", "job_duration", *DOWNTIME_CATEGORIES, *PARTITION_COLS))
     d = downtime_rows(jobs, "job_id", carry=PARTITION_COLS)
     return d.select(
         key_id("job_id", "downtime_type").alias("id"),
@@ -188,13 +205,17 @@ def job_downtime(rows: DataFrame, load_time: Column) -> DataFrame:
 
 
 def replace_downtime(existing: DataFrame, touched_rows: DataFrame, load_time: Column) -> DataFrame:
-    """Downtime of the affected days with every touched job's rows replaced, grouped by day.
+    """Downtime of the affected days with every touched job's rows replaced, grouped by day if ``touched_rows`` are.
 
     A category corrected to 0 loses its row, because all old rows of a
-    touched job are dropped before its new rows are added.
+    touched job are dropped before its new rows are added.  A job and its
+    downtime have the same day.
     """
-    keep = existing.join(touched_rows.select(F.col("id").alias("job_id")), "job_id", "left_anti")
-    return by_day(keep).unionByName(job_downtime(touched_rows, load_time))
+    touched = touched_rows.filter("id is not null").select(F.col("id").alias("job_id"), start_day().alias("start_day"), F.lit(True).alias("_touched"))
+    both = existing.withColumn("_touched", F.lit(False)).unionByName(touched, allowMissingColumns=True)
+    job = Window.partitionBy("start_day", "_part", "job_id")
+    both = day_parts(both, existing, "job_id").withColumn("_replaced", F.max("_touched").over(job))
+    return both.filter("not _replaced").select(*existing.columns).unionByName(job_downtime(touched_rows, load_time))
 
 
 def merge_dimension(

@@ -107,7 +107,7 @@ def merge_batch(
     inserted, failed = {}, {}
     if days:
         target = wh.read("job_records").filter(F.col("start_day").isin(days))
-        resolved = M.resolve_jobs(target, latest, load_time)
+        resolved = M.resolve_jobs(target, latest, load_time, accepted)
         staged_path = wh.stage("resolved_jobs", resolved)
         staged = spark.read.parquet(staged_path)
         merged = M.merged_rows(staged)
@@ -132,7 +132,7 @@ def merge_batch(
             lambda: _insert_dimension(wh, "machines", machines, "machine_id", load_time),
             lambda: _insert_dimension(wh, "operators", operators, "emp_id", load_time),
         )
-        wh.store_facts(merged.drop("_touched"), staged_input=True)
+        wh.store_facts(merged.drop("_touched"), staged_input=True, grouped=True)
 
     for batch in stats:
         number, a = batch["batch_no"], audits[batch["batch_no"]]

@@ -213,12 +213,13 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame) -> None:
         rows.select(*self.schema(name).fieldNames()).write.mode("append").parquet(self.path(name))
 
-    def store_facts(self, rows: DataFrame, staged_input: bool = False) -> None:
-        """Store fact rows partitioned by start month and day, replacing only their days."""
+    def store_facts(self, rows: DataFrame, staged_input: bool = False, grouped: bool = False) -> None:
+        """Store fact rows partitioned by start month and day, replacing only their days (see ``publish_partitions``)."""
         self.publish_partitions(
             "job_records",
             with_partitions(rows.select(*FACT_COLUMNS)),
             staged_input=staged_input,
+            grouped=grouped,
         )
 
     def stage(self, name: str, rows: DataFrame) -> str:

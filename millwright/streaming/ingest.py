@@ -98,9 +98,9 @@ def merge_export_batch(wh: Warehouse, lines: DataFrame, sync_id: str, state_name
         winners = staged.join(batch_keys, same, "left_semi")
         batch = winners.select(*JOB_BUSINESS_COLUMNS, F.lit(1).cast("long").alias("_versions"))
         target = wh.read("job_records").filter(F.col("start_day").isin(days))
-        resolved = spark.read.parquet(wh.stage("resolved_jobs", M.resolve_jobs(target, batch, load_time)))
+        resolved = spark.read.parquet(wh.stage("resolved_jobs", M.resolve_jobs(target, batch, load_time, conformed)))
         counts = M.action_counts(M.batch_actions(resolved)).collect()[0]
-        wh.store_facts(M.merged_rows(resolved).drop("_touched"), staged_input=True)
+        wh.store_facts(M.merged_rows(resolved).drop("_touched"), staged_input=True, grouped=True)
         audit.inserted = int(counts["inserted_keys"])
         audit.failed = int(counts["failed_rows"])
     audit.processed = int(total)

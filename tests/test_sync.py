@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from millwright.operators import merge
 from millwright.plans import sync
 from millwright.plans.warehouse import SyncAudit
 from millwright.schemas import JOB_BUSINESS_COLUMNS, JOB_RECORDS_SCHEMA, JOBLOG_SCHEMA
@@ -170,3 +171,25 @@ def test_incremental_sync_matches_merge_semantics(spark, tmp_path):
            break_shift_change_time, idle_time FROM bn WHERE n IS NULL OR n = 1
     """
     assert business(facts) == _expected_business(duck_for(root), expected_sql)
+
+
+def test_merged_jobs_stay_grouped_by_day(spark):
+    # Made-up jobs: ten days with forty jobs each, of which every second one is stored.
+    known = {"id": "string(id)", "machine_id": "'0007'", "job_number": "string(id)", "start_time": "timestamp_ntz '2024-01-10 08:00:00' + make_dt_interval(int(id % 10))"}
+    columns = [f"cast({known.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}" for f in JOB_RECORDS_SCHEMA]
+    jobs = spark.range(400).selectExpr(*columns)
+    batch = jobs.select(*JOB_BUSINESS_COLUMNS, F.lit(1).alias("_versions"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        merged = merge.merged_rows(merge.resolve_jobs(jobs.filter("id < 200"), batch, F.lit(T0)))
+        places = merged.select(merge.start_day().alias("day"), F.spark_partition_id().alias("place")).groupBy("day").agg(F.countDistinct("place").alias("n"), F.count("*").alias("jobs"))
+        assert [(r["n"], r["jobs"]) for r in places.collect()] == [(1, 40)] * 10
+    finally:
+        spark.conf.set(coalesce, before)
+    # A large day is split, but not the rows of one key.
+    days = merge.with_partitions(jobs.unionAll(jobs))
+    parts = merge.day_parts(days, days, "id", rows_each=20)
+    assert parts.groupBy("start_day").agg(F.countDistinct("_part").alias("n")).filter("n not between 2 and 4").isEmpty()
+    assert parts.groupBy("id").agg(F.countDistinct("_part").alias("n"), F.count("*").alias("rows")).filter("n != 1 or rows != 2").isEmpty()
